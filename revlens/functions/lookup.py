@@ -20,14 +20,42 @@ class TableTooLarge(ValueError):
     """A reference table exceeds the size allowed for an in-task lookup."""
 
 
+# Reference tables collected in this process, keyed by plan: (plan hash, limit) -> [(df, rows)].
+_COLLECTED: dict[tuple[int, int], list] = {}
+
+
+def clear_cache() -> None:
+    """Forget collected reference tables (for instance after they were rewritten)."""
+    _COLLECTED.clear()
+
+
+def _cached(df: DataFrame, limit: int, compute):
+    key = (df.semanticHash(), limit)
+    for other, value in _COLLECTED.get(key, []):
+        if other.sameSemantics(df):
+            return value
+    value = compute()
+    _COLLECTED.setdefault(key, []).append((df, value))
+    return value
+
+
 def collect_bounded(df: DataFrame, max_rows: int) -> list:
-    """Collect at most ``max_rows`` rows; raise ``TableTooLarge`` when there are more."""
-    rows = df.limit(max_rows + 1).collect()
+    """Collect at most ``max_rows`` rows; raise ``TableTooLarge`` when there are more.
+
+    A reference table collected once is reused for plans that read the same data the
+    same way.
+    """
+    rows = _cached(df, max_rows, lambda: df.limit(max_rows + 1).collect())
     if len(rows) > max_rows:
         raise TableTooLarge(f"reference table has more than {max_rows} rows")
     return rows
 
 
+def bounded_count(df: DataFrame, max_rows: int) -> int:
+    """Row count of ``df``, counting no further than ``max_rows + 1``."""
+    return _cached(df, -max_rows - 1, lambda: df.limit(max_rows + 1).count())
+
+
 def literal_map(df: DataFrame, key: str, value: str,
                 max_entries: int = DEFAULT_MAX_ENTRIES) -> Column:
     """A map literal ``key -> value`` built from a small two-column table.
@@ -62,5 +90,51 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     Counting a small reference table is cheap; for a large one the check stops after
     ``max_rows + 1`` rows and the planner picks a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if bounded_count(df, max_rows) <= max_rows else df
+
+
+class TokenTable:
+    """A small ``key -> value`` table for per-token lookups inside array functions.
+
+    Spark map lookups scan the keys one by one, so testing every token against a map
+    of a few hundred words costs hundreds of comparisons. Membership is tested with
+    ``isin`` instead, which the optimizer turns into a hash-set probe (``InSet``); only
+    tokens that are keys pay for the map lookup of their value.
+    """
+
+    def __init__(self, keys: list, values: list | None, key_type: str, value_type: str | None):
+        self.keys = keys
+        self.key_type = key_type
+        if values is None or not keys:
+            self.mapping = None
+        else:
+            self.mapping = F.map_from_arrays(F.lit(keys).cast(f"array<{key_type}>"),
+                                             F.lit(values).cast(f"array<{value_type}>"))
+
+    @classmethod
+    def of(cls, df: DataFrame, key: str, value: str | None = None,
+           max_entries: int = DEFAULT_MAX_ENTRIES) -> "TokenTable":
+        """Collect ``df`` (size-checked); duplicate keys keep their first value."""
+        cols = [key] if value is None else [key, value]
+        rows = collect_bounded(df.select(*cols).where(F.col(key).isNotNull()), max_entries)
+        mapping: dict = {}
+        for r in sorted(rows, key=lambda r: tuple("" if x is None else str(x) for x in r)):
+            mapping.setdefault(r[0], None if value is None else r[1])
+        keys = sorted(mapping)
+        key_type = df.schema[key].dataType.simpleString()
+        if value is None:
+            return cls(keys, None, key_type, None)
+        return cls(keys, [mapping[k] for k in keys], key_type, df.schema[value].dataType.simpleString())
+
+    def contains(self, token: Column) -> Column:
+        """True when ``token`` is a key (false for null)."""
+        if not self.keys:
+            return F.lit(False)
+        return F.coalesce(token.isin(self.keys), F.lit(False))
+
+    def get(self, token: Column, default: Column | None = None) -> Column:
+        """The value of ``token``, or ``default`` (null if not given) when it is not a key."""
+        if self.mapping is None:
+            return default if default is not None else F.lit(None)
+        hit = F.when(token.isin(self.keys), F.try_element_at(self.mapping, token))
+        return hit if default is None else F.coalesce(hit, default)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.lookup import BROADCAST_MAX_ROWS
+from revlens.functions.lookup import BROADCAST_MAX_ROWS, bounded_count
 from revlens.functions.text import has_ethiopic
 
 # ---------------------------------------------------------------- banks of apps
@@ -26,7 +26,7 @@ def app_banks(bank_apps: DataFrame) -> DataFrame:
 
 def _small(df: DataFrame, bound: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` when the reference table ``bound`` that limits its size is small."""
-    return F.broadcast(df) if bound.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if bounded_count(bound, max_rows) <= max_rows else df
 
 
 def with_bank(store: DataFrame, bank_apps: DataFrame) -> DataFrame:

@@ -285,16 +285,25 @@ def _rank_themes(counts: DataFrame, part: list[str], k: int) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def drivers_and_pain_points(enriched: DataFrame, k: int = 2) -> DataFrame:
-    """Per bank, the k themes most common among positive (drivers) and negative reviews."""
-    lab = normalize_label(F.col("lexicon_label"))
-    kind = F.when(lab == "positive", "driver").when(lab == "negative", "pain_point")
-    counts = (_trimmed_bank(enriched).withColumn("kind", kind).where(F.col("kind").isNotNull())
-              .groupBy("bank", "kind", F.col("identified_theme").alias("theme"))
+def rank_label_themes(df: DataFrame, k: int = 2, label: str = "lexicon_label",
+                      theme: str = "identified_theme") -> DataFrame:
+    """Per bank (as given, null left out), the k themes most common among rows labelled
+    ``positive`` (kind ``driver``) and ``negative`` (kind ``pain_point``)."""
+    kind = (F.when(F.col(label) == "positive", "driver")
+            .when(F.col(label) == "negative", "pain_point"))
+    counts = (df.where(F.col("bank").isNotNull()).withColumn("kind", kind).where(F.col("kind").isNotNull())
+              .groupBy("bank", "kind", F.col(theme).alias("theme"))
               .agg(F.count(F.lit(1)).alias("count")))
     return _rank_themes(counts, ["bank", "kind"], k).select("bank", "kind", "rank", "theme", "count")
 
 
+def drivers_and_pain_points(enriched: DataFrame, k: int = 2) -> DataFrame:
+    """Per bank (trimmed), the k themes most common among positive (drivers) and negative
+    (pain points) lexicon labels, after normalising the labels."""
+    df = _trimmed_bank(enriched).withColumn("lexicon_label", normalize_label(F.col("lexicon_label")))
+    return rank_label_themes(df, k)
+
+
 DRIVERS_AND_PAIN_POINTS_SQL = f"""
 WITH c AS (
   SELECT {trim_sql('bank')} AS bank,
