@@ -9,7 +9,7 @@ from __future__ import annotations
 
 def units_sql(col: str, scale: int = 8) -> str:
     """A double as a whole number of ``10**-scale`` units."""
-    return f"CAST(round({col} * {10 ** scale}) AS HUGEINT)"
+    return f"TRY_CAST(round({col} * {10 ** scale}) AS HUGEINT)"
 
 
 def round_ratio_sql(num: str, den: str, places: int, half_even: bool = True) -> str:

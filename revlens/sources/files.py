@@ -1,9 +1,10 @@
 """Parquet and CSV writers and readers for stage tables.
 
-Stage tables travel as Parquet. CSV is for hand-off at the edges; it is written with a
-header, every string quoted and escaped, and an explicit marker for null, so that commas,
-quotes, newlines, edge spaces, empty strings and words such as ``None`` survive a round
-trip when read back with the table's declared schema.
+Stage tables travel as Parquet. CSV is for hand-off at the edges. It is written with a
+header; null is an empty unquoted field and the empty string a quoted one, so null and
+'' never meet and no text (``None``, ``nan``, ...) is mistaken for null. Commas,
+quotes, newlines and edge spaces survive a round trip when read back with the table's
+declared schema.
 """
 
 from __future__ import annotations
@@ -14,47 +15,46 @@ from pyspark.sql import types as T
 
 from revlens.functions.text import bank_slug
 
-# A value that no review text holds: it stands for SQL NULL inside CSV files.
-CSV_NULL = "\\N"
-
-
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path``, replacing an earlier table, and return the table read back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# On reading, the parser reports an unquoted empty field as this marker, which then
+# becomes null; a quoted empty field stays the empty string.
+_READ_NULL_MARKER = "\u0000null\u0000"
+
+
 def csv_options() -> dict[str, str]:
     return {
         "header": "true",
         "quote": '"',
         "escape": '"',
-        "quoteAll": "true",
         "multiLine": "true",
-        "nullValue": CSV_NULL,
-        "emptyValue": "",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "encoding": "UTF-8",
-        "lineSep": "\n",
     }
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write headed CSV, overwriting ``path``. Doubles are written at full precision."""
+    """Write headed CSV, overwriting ``path``; null is an empty unquoted field, '' is quoted.
+
+    Doubles are written as their shortest exact text (``NaN`` for NaN).
+    """
     out = df.select(*[
         F.when(F.isnan(F.col(f.name)), F.lit("NaN")).otherwise(F.col(f.name).cast("string")).alias(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
         for f in df.schema.fields])
-    out.write.mode("overwrite").options(**csv_options()).csv(path)
+    out.write.mode("overwrite").options(**csv_options(), nullValue="", emptyValue='""', lineSep="\n").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV with a declared schema; no type inference."""
-    opts = csv_options()
-    opts.pop("quoteAll")
-    opts["mode"] = "FAILFAST"
-    return spark.read.schema(schema).options(**opts).csv(path)
+    """Read headed CSV with a declared schema (no type inference); fail on malformed rows."""
+    return (spark.read.schema(schema)
+            .options(**csv_options(), nullValue=_READ_NULL_MARKER, mode="FAILFAST")
+            .csv(path))
 
 
 def sink_by_bank(clean: DataFrame, path: str) -> DataFrame:
