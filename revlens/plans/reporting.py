@@ -119,3 +119,7 @@ def approx_score_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.approx_distinct_reviews(read_table(spark, data_dir, "store_reviews"))
+
+
+def bank_short_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.bank_short_names(_enriched(spark, data_dir), read_table(spark, data_dir, "bank_apps"))

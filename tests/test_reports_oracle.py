@@ -30,6 +30,7 @@ CASES = {
     "score_histogram": (reporting.score_histogram, stats.SCORE_HISTOGRAM_SQL),
     "score_pair_grid": (reporting.score_pair_grid, stats.SCORE_PAIR_GRID_SQL),
     "score_correlation": (reporting.score_correlation, stats.SCORE_CORRELATION_SQL),
+    "bank_short_names": (reporting.bank_short_names, reports.BANK_SHORT_NAMES_SQL),
 }
 
 
