@@ -288,13 +288,21 @@ def _rank_themes(counts: DataFrame, part: list[str], k: int) -> DataFrame:
 def rank_label_themes(df: DataFrame, k: int = 2, label: str = "lexicon_label",
                       theme: str = "identified_theme") -> DataFrame:
     """Per bank (as given, null left out), the k themes most common among rows labelled
-    ``positive`` (kind ``driver``) and ``negative`` (kind ``pain_point``)."""
-    kind = (F.when(F.col(label) == "positive", "driver")
-            .when(F.col(label) == "negative", "pain_point"))
-    counts = (df.where(F.col("bank").isNotNull()).withColumn("kind", kind).where(F.col("kind").isNotNull())
-              .groupBy("bank", "kind", F.col(theme).alias("theme"))
-              .agg(F.count(F.lit(1)).alias("count")))
-    return _rank_themes(counts, ["bank", "kind"], k).select("bank", "kind", "rank", "theme", "count")
+    ``positive`` (kind ``driver``) and ``negative`` (kind ``pain_point``).
+
+    Both kinds are counted with ``count_if`` in one aggregation rather than by filtering
+    rows on the label: a filter on a computed label would be pushed below the
+    projections and evaluate the (costly) label expression again.
+    """
+    counts = (df.where(F.col("bank").isNotNull())
+              .groupBy("bank", F.col(theme).alias("theme"))
+              .agg(F.count_if(F.col(label) == "positive").alias("driver"),
+                   F.count_if(F.col(label) == "negative").alias("pain_point")))
+    kinds = F.explode(F.array(
+        F.struct(F.lit("driver").alias("kind"), F.col("driver").alias("count")),
+        F.struct(F.lit("pain_point").alias("kind"), F.col("pain_point").alias("count"))))
+    long = counts.select("bank", "theme", kinds.alias("x")).select("bank", "theme", "x.*").where(F.col("count") > 0)
+    return _rank_themes(long, ["bank", "kind"], k).select("bank", "kind", "rank", "theme", "count")
 
 
 def drivers_and_pain_points(enriched: DataFrame, k: int = 2) -> DataFrame:

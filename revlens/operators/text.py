@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.lookup import TokenTable
+from revlens.session import ensure_checkpoint_dir
 
 # Whole tokens that the word tokenizer splits in two: can+not, gim+me, gon+na, got+ta, lem+me, wan+na.
 SPLIT_WORDS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
@@ -109,8 +110,13 @@ def tfidf_keywords(docs: DataFrame, extended: TokenTable, features: int = 200, t
     """
     d = _with_terms(docs.where(F.col(group).isNotNull()).select(group, doc, text), text, extended)
     n_docs = d.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
-    tf = (d.select(group, doc, F.explode("terms").alias("term"))
+    # explode_outer: an inner explode makes the optimizer add a non-empty-array filter
+    # that repeats the whole token pipeline below it.
+    tf = (d.select(group, doc, F.explode_outer("terms").alias("term")).where(F.col("term").isNotNull())
           .groupBy(group, doc, "term").agg(F.count(F.lit(1)).alias("tf")))
+    # Two consumers read the term frequencies; checkpoint them once to the shared folder.
+    ensure_checkpoint_dir(docs.sparkSession)
+    tf = tf.checkpoint(eager=True)
     totals = tf.groupBy(group, "term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
     by_total = Window.partitionBy(group).orderBy(F.col("total").desc(), F.col("term").asc())
     vocab = (totals.withColumn("_r", F.row_number().over(by_total)).where(F.col("_r") <= features)
@@ -137,7 +143,8 @@ def noun_keywords(reviews: DataFrame, lemmas: TokenTable, stops: TokenTable, top
     """
     words = F.transform(F.regexp_extract_all(F.col(text), F.lit("[A-Za-z]+"), 0), lambda w: F.lower(w))
     hits = (reviews.where(F.col(group).isNotNull())
-            .select(group, order, F.posexplode(words).alias("pos", "word"))
+            .select(group, order, F.posexplode_outer(words).alias("pos", "word"))
+            .where(F.col("word").isNotNull())
             .where((F.length("word") > 2) & ~stops.contains(F.col("word")))
             .withColumn("lemma", lemmas.get(F.col("word")))
             .where(F.col("lemma").isNotNull()))
@@ -159,7 +166,8 @@ def frequent_terms(tokens: DataFrame, support: float = 0.01,
     ``support * T`` is returned, where ``T`` is the group's number of tokens. The table of
     per-group totals joins by group; adaptive execution broadcasts it when it is small.
     """
-    exploded = tokens.where(F.col(group).isNotNull()).select(group, F.explode(col).alias("term"))
+    exploded = (tokens.where(F.col(group).isNotNull()).select(group, F.explode_outer(col).alias("term"))
+                .where(F.col("term").isNotNull()))
     counts = exploded.groupBy(group, "term").agg(F.count(F.lit(1)).alias("count"))
     totals = tokens.where(F.col(group).isNotNull()).groupBy(group).agg(F.sum(F.size(col)).alias("_t"))
     return (counts.join(totals, group)
