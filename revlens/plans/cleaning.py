@@ -118,3 +118,23 @@ def sink_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 def finalize_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.gapless_ids(clean_reviews_table(spark, data_dir).select("ingest_seq")) \
         .select("ingest_seq", "review_id")
+
+
+def translate_via_backend(spark: SparkSession, data_dir: str, factory=None) -> DataFrame:
+    """Translate uncovered flagged texts through a backend, cache the results, apply them.
+
+    The cache starts as the stored translations and grows by the backend's results;
+    rows whose text the backend could not translate keep the original.
+    """
+    from revlens.operators import translation
+    from revlens.session import fresh_work_path
+    factory = factory or translation.marking_translator
+    store = _t(spark, data_dir, "store_reviews")
+    cache_path = fresh_work_path(spark, "tables", "translation_cache")
+    cache = write_parquet(translation.translation_pairs(_t(spark, data_dir, "translations")), cache_path)
+    new = translation.translate_texts(translation.uncovered_texts(store, cache), factory)
+    new.write.mode("append").parquet(cache_path)
+    cache = spark.read.schema(cache.schema).parquet(cache_path)
+    out = write_parquet(translation.apply_translations(store, cache), work_path(spark, "tables", "backend_translated"))
+    log.info("texts translated: %d", out.where(F.col("translated")).count())
+    return out

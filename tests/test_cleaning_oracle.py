@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from revlens.operators import clean
@@ -37,3 +39,42 @@ def test_cleaning_matches_sql(spark, data_root, name, folder):
     got = rows_of_spark(job(spark, data_dir))
     want = rows_of_duck(duck(data_dir), sql)
     assert_same_rows(got, want)
+
+
+def test_translate_via_backend(spark, data_root):
+    from revlens.operators import translation
+    d = f"{data_root}/sf0.01"
+    out = {r["ingest_seq"]: r for r in cleaning.translate_via_backend(spark, d).collect()}
+    con = duck(d)
+    stored = dict(con.execute("SELECT source_text, min(translated_text) FROM translations GROUP BY 1").fetchall())
+    rows = con.execute("SELECT ingest_seq, content FROM store_reviews").fetchall()
+    flagged = re.compile("[\u1200-\u137f]")
+    for seq, content in rows:
+        r = out[seq]
+        if content is not None and flagged.search(content):
+            if content in stored:
+                assert r["review"] == stored[content] and r["translated"]
+            elif len(content) <= 120:
+                assert r["review"] == "[en] " + content and r["translated"]
+            else:
+                assert r["review"] == content and not r["translated"]
+        else:
+            assert r["review"] == content and not r["translated"]
+    # Each uncovered text reaches the backend once.
+    calls = []
+
+    def counting():
+        def run(texts):
+            calls.extend(texts)
+            return list(texts)
+        return run
+    texts = translation.uncovered_texts(read_store(spark, d), spark.createDataFrame([], translation.PAIRS))
+    texts = texts.coalesce(1)
+    pairs = translation.translate_texts(texts, counting).collect()
+    assert len(pairs) == texts.count() == len({p["source_text"] for p in pairs})
+    assert sorted(calls) == sorted(p["source_text"] for p in pairs)
+
+
+def read_store(spark, d):
+    from revlens.sources.tables import read_table
+    return read_table(spark, d, "store_reviews")
