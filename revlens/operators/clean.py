@@ -320,30 +320,23 @@ FROM r GROUP BY bank
 
 # ---------------------------------------------------------------- gapless ids
 
-MAX_BUCKETS = 200_000
-
-
 def gapless_ids(df: DataFrame, order: str = "ingest_seq", id_col: str = "review_id",
                 bucket_width: int = 1 << 20) -> DataFrame:
     """Number the rows 1..n in ``order`` without gaps, independent of partitioning.
 
     ``order`` is unique, so a range bucket ``order div bucket_width`` holds at most
     ``bucket_width`` rows: rows are numbered within their bucket (a bounded sort per
-    bucket) and shifted by the number of rows in all earlier buckets. The width grows
-    with the key range so that there are at most ``MAX_BUCKETS`` buckets; the table of
-    bucket offsets therefore has at most that many rows and is broadcast.
+    bucket) and shifted by the number of rows in all earlier buckets. The offsets table
+    has one row per non-empty bucket; adaptive execution broadcasts it when it is small.
+    The input is read twice (bucket counts, then numbering), so pass a written table.
     """
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    if bounds is not None and bounds["lo"] is not None:
-        span = int(bounds["hi"]) - int(bounds["lo"]) + 1
-        bucket_width = max(bucket_width, -(-span // MAX_BUCKETS))
     bucket = F.call_function("div", F.col(order), F.lit(bucket_width))
     b = df.withColumn("_bucket", bucket)
     counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.select("_bucket", (F.sum("_c").over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy(order))
-    numbered = b.withColumn("_rn", within).join(F.broadcast(offsets), "_bucket")
+    numbered = b.withColumn("_rn", within).join(offsets, "_bucket")
     return (numbered.withColumn(id_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn")).cast("long"))
             .drop("_bucket", "_rn", "_off"))
 

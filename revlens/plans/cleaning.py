@@ -41,7 +41,8 @@ def ethiopic_share_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.dedup_by_id(_t(spark, data_dir, "store_reviews")).select("ingest_seq", "review_id")
+    store = _t(spark, data_dir, "store_reviews").select("ingest_seq", "review_id")
+    return clean.dedup_by_id(store)
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +117,9 @@ def sink_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finalize_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.gapless_ids(clean_reviews_table(spark, data_dir).select("ingest_seq")) \
-        .select("ingest_seq", "review_id")
+    """Gapless 1-based ids in landing order for the clean reviews (written, then numbered)."""
+    table = write_parquet(clean_reviews_table(spark, data_dir), work_path(spark, "tables", "clean_for_ids"))
+    return clean.gapless_ids(table.select("ingest_seq")).select("ingest_seq", "review_id")
 
 
 def translate_via_backend(spark: SparkSession, data_dir: str, factory=None) -> DataFrame:

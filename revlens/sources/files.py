@@ -64,6 +64,9 @@ def sink_by_bank(clean: DataFrame, path: str) -> DataFrame:
     bank column and rows without a bank are not written. Returns the rows read back.
     """
     out = clean.where(F.col("bank").isNotNull()).withColumn("bank_slug", bank_slug(F.col("bank")))
+    # Rebalance by bank: few files per bank instead of one per bank and task, while
+    # adaptive execution splits the partition of a bank that holds a large share.
+    out = out.hint("rebalance", "bank_slug")
     out.write.mode("overwrite").partitionBy("bank_slug").parquet(path)
     schema = T.StructType([*clean.schema.fields, T.StructField("bank_slug", T.StringType())])
     return clean.sparkSession.read.schema(schema).parquet(path)
