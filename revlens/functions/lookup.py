@@ -56,34 +56,6 @@ def bounded_count(df: DataFrame, max_rows: int) -> int:
     return _cached(df, -max_rows - 1, lambda: df.limit(max_rows + 1).count())
 
 
-def literal_map(df: DataFrame, key: str, value: str,
-                max_entries: int = DEFAULT_MAX_ENTRIES) -> Column:
-    """A map literal ``key -> value`` built from a small two-column table.
-
-    Keys must be unique (the caller deduplicates); null keys are skipped.
-    """
-    rows = collect_bounded(df.select(key, value).where(F.col(key).isNotNull()), max_entries)
-    mapping: dict = {}
-    for r in rows:
-        mapping.setdefault(r[0], r[1])
-    keys = list(mapping.keys())
-    vals = [mapping[k] for k in keys]
-    key_type = df.schema[key].dataType.simpleString()
-    val_type = df.schema[value].dataType.simpleString()
-    if not keys:
-        return F.create_map().cast(f"map<{key_type},{val_type}>")
-    return F.map_from_arrays(F.lit(keys).cast(f"array<{key_type}>"),
-                             F.lit(vals).cast(f"array<{val_type}>"))
-
-
-def literal_set(df: DataFrame, key: str, max_entries: int = DEFAULT_MAX_ENTRIES) -> Column:
-    """An array literal of the distinct non-null values of ``key``."""
-    rows = collect_bounded(df.select(key).where(F.col(key).isNotNull()).distinct(), max_entries)
-    values = sorted({r[0] for r in rows})
-    key_type = df.schema[key].dataType.simpleString()
-    return F.lit(values).cast(f"array<{key_type}>") if values else F.array().cast(f"array<{key_type}>")
-
-
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else leave it to the planner.
 
@@ -94,17 +66,21 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
 
 
 class TokenTable:
-    """A small ``key -> value`` table for per-token lookups inside array functions.
+    """A ``key -> value`` reference table for per-token lookups.
 
-    Spark map lookups scan the keys one by one, so testing every token against a map
-    of a few hundred words costs hundreds of comparisons. Membership is tested with
-    ``isin`` instead, which the optimizer turns into a hash-set probe (``InSet``); only
-    tokens that are keys pay for the map lookup of their value.
+    A table of at most ``max_entries`` keys is held in every task: membership is tested
+    with ``isin``, which the optimizer turns into a hash-set probe (``InSet``), and only
+    tokens that are keys pay for the map lookup of their value (Spark map lookups scan
+    keys one by one). A larger table stays a DataFrame and token arrays are looked up by
+    a join: explode with positions, join, regroup per row (see :meth:`aligned`).
     """
 
-    def __init__(self, keys: list, values: list | None, key_type: str, value_type: str | None):
+    def __init__(self, keys: list, values: list | None, key_type: str, value_type: str | None,
+                 frame: DataFrame | None = None):
         self.keys = keys
         self.key_type = key_type
+        self.value_type = value_type
+        self.frame = frame
         if values is None or not keys:
             self.mapping = None
         else:
@@ -113,28 +89,74 @@ class TokenTable:
 
     @classmethod
     def of(cls, df: DataFrame, key: str, value: str | None = None,
-           max_entries: int = DEFAULT_MAX_ENTRIES) -> "TokenTable":
-        """Collect ``df`` (size-checked); duplicate keys keep their first value."""
+           max_entries: int | None = None) -> "TokenTable":
+        """Collect ``df`` when it has at most ``max_entries`` rows (default
+        ``DEFAULT_MAX_ENTRIES`` of this module), else keep it for joins.
+
+        Duplicate keys keep one value (the smallest).
+        """
+        if max_entries is None:
+            max_entries = DEFAULT_MAX_ENTRIES
         cols = [key] if value is None else [key, value]
-        rows = collect_bounded(df.select(*cols).where(F.col(key).isNotNull()), max_entries)
+        src = df.select(*cols).where(F.col(key).isNotNull())
+        key_type = df.schema[key].dataType.simpleString()
+        value_type = None if value is None else df.schema[value].dataType.simpleString()
+        try:
+            rows = collect_bounded(src, max_entries)
+        except TableTooLarge:
+            val = F.lit(True) if value is None else F.col(value)
+            frame = src.groupBy(F.col(key).alias("_k")).agg(F.min(val).alias("_v"))
+            return cls([], None, key_type, value_type or "boolean", frame=frame)
         mapping: dict = {}
         for r in sorted(rows, key=lambda r: tuple("" if x is None else str(x) for x in r)):
             mapping.setdefault(r[0], None if value is None else r[1])
         keys = sorted(mapping)
-        key_type = df.schema[key].dataType.simpleString()
         if value is None:
             return cls(keys, None, key_type, None)
-        return cls(keys, [mapping[k] for k in keys], key_type, df.schema[value].dataType.simpleString())
+        return cls(keys, [mapping[k] for k in keys], key_type, value_type)
+
+    @property
+    def in_task(self) -> bool:
+        """True when the table is held in every task (no join needed)."""
+        return self.frame is None
 
     def contains(self, token: Column) -> Column:
-        """True when ``token`` is a key (false for null)."""
+        """True when ``token`` is a key (false for null). Only for tables held in tasks."""
+        self._require_in_task()
         if not self.keys:
             return F.lit(False)
         return F.coalesce(token.isin(self.keys), F.lit(False))
 
     def get(self, token: Column, default: Column | None = None) -> Column:
-        """The value of ``token``, or ``default`` (null if not given) when it is not a key."""
+        """The value of ``token``, or ``default`` (null if not given) when it is not a key.
+
+        Only for tables held in tasks.
+        """
+        self._require_in_task()
         if self.mapping is None:
             return default if default is not None else F.lit(None)
         hit = F.when(token.isin(self.keys), F.try_element_at(self.mapping, token))
         return hit if default is None else F.coalesce(hit, default)
+
+    def _require_in_task(self) -> None:
+        if not self.in_task:
+            raise TableTooLarge("table is looked up by a join; use TokenTable.aligned")
+
+    def aligned(self, df: DataFrame, tokens: str, out: str, row_key: str = "ingest_seq",
+                present: bool = False) -> DataFrame:
+        """Add ``out``: for each token of the array ``tokens``, its value (or, with
+        ``present``, whether it is a key), aligned position by position.
+
+        ``row_key`` must identify rows uniquely; it is only used by the join path.
+        """
+        if self.in_task:
+            if present:
+                return df.withColumn(out, F.transform(F.col(tokens), lambda t: self.contains(t)))
+            return df.withColumn(out, F.transform(F.col(tokens), lambda t: self.get(t)))
+        exploded = df.select(row_key, F.posexplode_outer(tokens).alias("_p", "_k"))
+        hits = exploded.join(self.frame, "_k", "left")
+        val = F.col("_v").isNotNull() if present else F.col("_v")
+        regrouped = (hits.groupBy(row_key)
+                     .agg(F.array_sort(F.collect_list(F.struct(F.col("_p"), val.alias("_v")))).alias("_a")))
+        values = F.transform(F.filter(F.col("_a"), lambda x: x["_p"].isNotNull()), lambda x: x["_v"])
+        return df.join(regrouped.select(row_key, values.alias(out)), row_key, "left")

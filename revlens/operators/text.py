@@ -70,33 +70,65 @@ def lemmatize(tokens: Column, lemmas: TokenTable) -> Column:
     return F.transform(tokens, lambda t: lemmas.get(t, t))
 
 
+def drop_stop_words(df: DataFrame, tokens: str, stops: TokenTable, out: str,
+                    row_key: str = "ingest_seq") -> DataFrame:
+    """Add ``out``: ``tokens`` without stop words and tokens under three characters."""
+    if stops.in_task:
+        return df.withColumn(out, remove_stopwords(F.col(tokens), stops))
+    flagged = stops.aligned(df, tokens, "_stop", row_key, present=True)
+    pairs = F.zip_with(F.col(tokens), F.col("_stop"), lambda t, f: F.struct(t.alias("t"), f.alias("f")))
+    kept = F.filter(pairs, lambda z: (F.length(z["t"]) >= 3) & ~F.coalesce(z["f"], F.lit(False)))
+    return flagged.withColumn(out, F.transform(kept, lambda z: z["t"])).drop("_stop")
+
+
+def lemmatize_tokens(df: DataFrame, tokens: str, lemmas: TokenTable, out: str,
+                     row_key: str = "ingest_seq") -> DataFrame:
+    """Add ``out``: ``tokens`` with listed noun forms replaced by their lemma."""
+    if lemmas.in_task:
+        return df.withColumn(out, lemmatize(F.col(tokens), lemmas))
+    looked = lemmas.aligned(df, tokens, "_lemma", row_key)
+    return looked.withColumn(out, F.zip_with(F.col(tokens), F.col("_lemma"),
+                                             lambda t, m: F.coalesce(m, t))).drop("_lemma")
+
+
+def with_lemma_tokens(df: DataFrame, stop_words: DataFrame, word_forms: DataFrame, text: str = "review",
+                      out: str = "tokens", row_key: str = "ingest_seq") -> DataFrame:
+    """Add ``out``: the tokens of ``text`` without stop words, lemmatised; each list computed once."""
+    staged = df.withColumn("_tokens", tokenize(F.col(text)))
+    staged = drop_stop_words(staged, "_tokens", stop_word_table(stop_words), "_kept", row_key)
+    staged = lemmatize_tokens(staged, "_kept", noun_lemma_table(word_forms), out, row_key)
+    return staged.drop("_tokens", "_kept")
+
+
 def with_clean_text(df: DataFrame, stop_words: DataFrame, word_forms: DataFrame,
-                    text: str = "review") -> DataFrame:
-    """Add ``clean_text``, computing the token list once per row."""
-    toks = tokenize(F.col(text))
-    return (df.withColumn("_tokens", toks)
-            .withColumn("clean_text", F.array_join(lemmatize(remove_stopwords(F.col("_tokens"),
-                                                                                stop_word_table(stop_words)),
-                                                             noun_lemma_table(word_forms)), " "))
-            .drop("_tokens"))
+                    text: str = "review", row_key: str = "ingest_seq") -> DataFrame:
+    """Add ``clean_text``: lemmatised tokens without stop words, joined by single spaces."""
+    staged = with_lemma_tokens(df, stop_words, word_forms, text, "_lemmas", row_key)
+    return staged.withColumn("clean_text", F.array_join(F.col("_lemmas"), " ")).drop("_lemmas")
 
 
 # ---------------------------------------------------------------- TF-IDF keywords
 
-def _with_terms(df: DataFrame, text: str, extended: TokenTable) -> DataFrame:
+def _with_terms(df: DataFrame, text: str, extended: TokenTable, row_key: str) -> DataFrame:
     """Add ``terms``: unigrams and adjacent bigrams of the words left after the extended stop list.
 
     The word list is materialised as its own column first, so that it is computed once
     per row rather than once per reference.
     """
-    words = F.filter(F.regexp_extract_all(F.col(text), F.lit("[a-z0-9_]{2,}"), 0),
-                     lambda w: ~extended.contains(w))
+    words = F.regexp_extract_all(F.col(text), F.lit("[a-z0-9_]{2,}"), 0)
+    if extended.in_task:
+        staged = df.withColumn("_words", F.filter(words, lambda w: ~extended.contains(w)))
+    else:
+        staged = extended.aligned(df.withColumn("_all", words), "_all", "_stop", row_key, present=True)
+        pairs = F.zip_with(F.col("_all"), F.col("_stop"), lambda t, f: F.struct(t.alias("t"), f.alias("f")))
+        kept = F.transform(F.filter(pairs, lambda z: ~F.coalesce(z["f"], F.lit(False))), lambda z: z["t"])
+        staged = staged.withColumn("_words", kept).drop("_all", "_stop")
     w = F.col("_words")
     n = F.size(w)
     bigrams = F.when(n >= 2, F.zip_with(F.slice(w, 1, n - 1), F.slice(w, 2, n - 1),
                                         lambda a, b: F.concat(a, F.lit(" "), b))
                      ).otherwise(F.array().cast("array<string>"))
-    return df.withColumn("_words", words).withColumn("terms", F.concat(w, bigrams)).drop("_words")
+    return staged.withColumn("terms", F.concat(w, bigrams)).drop("_words")
 
 
 def tfidf_keywords(docs: DataFrame, extended: TokenTable, features: int = 200, top_n: int = 30,
@@ -108,7 +140,7 @@ def tfidf_keywords(docs: DataFrame, extended: TokenTable, features: int = 200, t
     document is normalised over vocabulary terms; the score is the sum of weights over
     ``n``. Returns ``(group, rank, term, score)`` for ranks ``1..top_n``.
     """
-    d = _with_terms(docs.where(F.col(group).isNotNull()).select(group, doc, text), text, extended)
+    d = _with_terms(docs.where(F.col(group).isNotNull()).select(group, doc, text), text, extended, doc)
     n_docs = d.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
     # explode_outer: an inner explode makes the optimizer add a non-empty-array filter
     # that repeats the whole token pipeline below it.
@@ -142,12 +174,18 @@ def noun_keywords(reviews: DataFrame, lemmas: TokenTable, stops: TokenTable, top
     to the lemma seen first (smallest ``order``, then position in the text).
     """
     words = F.transform(F.regexp_extract_all(F.col(text), F.lit("[A-Za-z]+"), 0), lambda w: F.lower(w))
-    hits = (reviews.where(F.col(group).isNotNull())
-            .select(group, order, F.posexplode_outer(words).alias("pos", "word"))
-            .where(F.col("word").isNotNull())
-            .where((F.length("word") > 2) & ~stops.contains(F.col("word")))
-            .withColumn("lemma", lemmas.get(F.col("word")))
-            .where(F.col("lemma").isNotNull()))
+    exploded = (reviews.where(F.col(group).isNotNull())
+                .select(group, order, F.posexplode_outer(words).alias("pos", "word"))
+                .where(F.col("word").isNotNull() & (F.length("word") > 2)))
+    if stops.in_task:
+        exploded = exploded.where(~stops.contains(F.col("word")))
+    else:
+        exploded = exploded.join(stops.frame.select(F.col("_k").alias("word")), "word", "left_anti")
+    if lemmas.in_task:
+        hits = exploded.withColumn("lemma", lemmas.get(F.col("word")))
+    else:
+        hits = exploded.join(lemmas.frame.select(F.col("_k").alias("word"), F.col("_v").alias("lemma")), "word")
+    hits = hits.where(F.col("lemma").isNotNull())
     counts = hits.groupBy(group, "lemma").agg(F.count(F.lit(1)).alias("count"),
                                               F.min(F.struct(order, "pos")).alias("_first"))
     w = Window.partitionBy(group).orderBy(F.col("count").desc(), F.col("_first").asc())
