@@ -1,6 +1,6 @@
-"""Small reference tables as lookups.
+"""Small lookup tables as lookups.
 
-Theme rules, lexicons, stop words and word forms are reference tables of fixed size.
+Theme rules, lexicons, stop words and word forms are lookup tables of fixed size.
 Rather than exploding every review's tokens and shuffling them back together, a small
 table is turned into a literal map (or set) that each task holds; every lookup is then
 a narrow, per-row expression. The size is checked first: a table above ``max_entries``
@@ -17,15 +17,15 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 class TableTooLarge(ValueError):
-    """A reference table exceeds the size allowed for an in-task lookup."""
+    """A lookup table exceeds the size allowed for an in-task lookup."""
 
 
-# Reference tables collected in this process, keyed by plan: (plan hash, limit) -> [(df, rows)].
+# Lookup tables collected in this process, keyed by plan: (plan hash, limit) -> [(df, rows)].
 _COLLECTED: dict[tuple[int, int], list] = {}
 
 
 def clear_cache() -> None:
-    """Forget collected reference tables (for instance after they were rewritten)."""
+    """Forget collected lookup tables (for instance after they were rewritten)."""
     _COLLECTED.clear()
 
 
@@ -42,12 +42,12 @@ def _cached(df: DataFrame, limit: int, compute):
 def collect_bounded(df: DataFrame, max_rows: int) -> list:
     """Collect at most ``max_rows`` rows; raise ``TableTooLarge`` when there are more.
 
-    A reference table collected once is reused for plans that read the same data the
+    A lookup table collected once is reused for plans that read the same data the
     same way.
     """
     rows = _cached(df, max_rows, lambda: df.limit(max_rows + 1).collect())
     if len(rows) > max_rows:
-        raise TableTooLarge(f"reference table has more than {max_rows} rows")
+        raise TableTooLarge(f"lookup table has more than {max_rows} rows")
     return rows
 
 
@@ -59,14 +59,14 @@ def bounded_count(df: DataFrame, max_rows: int) -> int:
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else leave it to the planner.
 
-    Counting a small reference table is cheap; for a large one the check stops after
+    Counting a small lookup table is cheap; for a large one the check stops after
     ``max_rows + 1`` rows and the planner picks a shuffle join.
     """
     return F.broadcast(df) if bounded_count(df, max_rows) <= max_rows else df
 
 
 class TokenTable:
-    """A ``key -> value`` reference table for per-token lookups.
+    """A ``key -> value`` lookup table for per-token lookups.
 
     A table of at most ``max_entries`` keys is held in every task: membership is tested
     with ``isin``, which the optimizer turns into a hash-set probe (``InSet``), and only

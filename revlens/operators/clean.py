@@ -25,7 +25,7 @@ def app_banks(bank_apps: DataFrame) -> DataFrame:
 
 
 def _small(df: DataFrame, bound: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when the reference table ``bound`` that limits its size is small."""
+    """Broadcast ``df`` when the lookup table ``bound`` that limits its size is small."""
     return F.broadcast(df) if bounded_count(bound, max_rows) <= max_rows else df
 
 

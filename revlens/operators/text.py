@@ -1,7 +1,7 @@
 """Token-level text operators for keyword work.
 
 Token lists stay inside each row as arrays and are transformed with higher-order
-functions; stop-word and lemma tables are small reference tables turned into in-task
+functions; stop-word and lemma tables are small lookup tables turned into in-task
 lookups (see :mod:`revlens.functions.lookup`). Keyword rankings explode tokens and
 aggregate them by ``(bank, term)``; the partial aggregation inside each task keeps the
 shuffle at one row per distinct term and task, and top-k ranks are taken over the
@@ -24,7 +24,7 @@ BASIC_LIST = "basic"
 EXTENDED_LIST = "extended"
 
 
-# ---------------------------------------------------------------- lookups from reference tables
+# ---------------------------------------------------------------- lookup tables
 
 def stop_word_table(stop_words: DataFrame, which: str = BASIC_LIST) -> TokenTable:
     """The words of one stop-word list."""

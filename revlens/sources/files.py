@@ -70,3 +70,28 @@ def sink_by_bank(clean: DataFrame, path: str) -> DataFrame:
     out.write.mode("overwrite").partitionBy("bank_slug").parquet(path)
     schema = T.StructType([*clean.schema.fields, T.StructField("bank_slug", T.StringType())])
     return clean.sparkSession.read.schema(schema).parquet(path)
+
+
+# Landed store payloads as JSON lines, in the collector's field names.
+PAYLOAD_JSON = T.StructType([
+    T.StructField("ingest_seq", T.LongType()),
+    T.StructField("reviewId", T.StringType()),
+    T.StructField("app_id", T.StringType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("score", T.IntegerType()),
+    T.StructField("at", T.TimestampNTZType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
+    T.StructField("source", T.StringType()),
+])
+
+
+def read_json_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Read landed JSON-lines payloads with a declared schema, in the ``store_reviews`` layout.
+
+    A missing field reads as null; no type is inferred. Malformed lines fail the read.
+    """
+    raw = (spark.read.schema(PAYLOAD_JSON)
+           .options(mode="FAILFAST", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+           .json(path))
+    return raw.select("ingest_seq", F.col("reviewId").alias("review_id"), "app_id", "content", "score", "at",
+                      "landed_at", "source")

@@ -2,7 +2,7 @@
 
 Landed payloads (``store_reviews``), the enriched stage table (``enriched_reviews``) and
 the warehouse table (``warehouse_reviews``) grow with the data; the rest are small
-reference tables (banks, theme rules, lexicon, stop words, word forms, translations).
+lookup tables (banks, theme rules, lexicon, stop words, word forms, translations).
 """
 
 from __future__ import annotations

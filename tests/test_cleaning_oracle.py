@@ -72,3 +72,27 @@ def test_translate_via_backend(spark, data_root):
 def read_store(spark, d):
     from revlens.sources.tables import read_table
     return read_table(spark, d, "store_reviews")
+
+
+def test_cleaning_handworked_cases(spark):
+    from pyspark.sql import functions as F
+
+    from revlens.operators import clean as ops
+    from revlens.sources.tables import BANK_APPS, STORE_REVIEWS, TRANSLATIONS
+    # Made-up payloads: a repeated id whose first copy has no text, null ids, an
+    # Ethiopic text, and the word "None" as a text.
+    rows = [(1, "a", "Great app", 5), (2, "a", "Changed my mind", 1), (3, "b", None, 4), (4, "b", "Second copy", 4),
+            (5, "c", "No stars", None), (6, None, "First without id", 3), (7, None, "Second without id", 3),
+            (8, "d", "ጥሩ ነው 👍", 5), (9, "e", "None", 2)]
+    store = spark.createDataFrame(
+        [(s, i, "app.x", t, r, None, None, "Google Play") for s, i, t, r in rows], STORE_REVIEWS)
+    banks = spark.createDataFrame([(1, "Bank X", "app.x", None)], BANK_APPS)
+    none = spark.createDataFrame([], TRANSLATIONS)
+    kept = {r["ingest_seq"] for r in ops.clean_reviews(store, banks, none).collect()}
+    assert kept == {1, 6, 8, 9}
+    audit = ops.cleaning_audit(store).first()
+    assert tuple(audit) == (9, 3, 2, 4)
+    assert ops.duplicate_id_count(store).first()["duplicates"] == 3
+    flags = {r["ingest_seq"]: r["has_ethiopic"] for r in ops.detect_ethiopic(store).collect()}
+    assert flags[8] and not flags[3] and not flags[1]
+    assert ops.dedup_by_id(store).where(F.col("review_id").isNull()).first()["ingest_seq"] == 6

@@ -1,4 +1,4 @@
-"""Reference tables looked up by a join give the same results as in-task lookups."""
+"""Lookup tables looked up by a join give the same results as in-task lookups."""
 
 from __future__ import annotations
 

@@ -126,3 +126,14 @@ def test_delete_cascade_keeps_other_banks(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     left = jobs.delete_bank_cascade(spark, data_dir, ids=[1, 41])
     assert left.where(F.col("bank_id").isin(1, 41)).count() == 0
+
+
+def test_json_payloads_round_trip(spark, data_root):
+    from revlens.sources.files import read_json_payloads
+    store = read_table(spark, f"{data_root}/odd", "store_reviews")
+    path = fresh_work_path(spark, "test", "payloads_json")
+    store.withColumnRenamed("review_id", "reviewId").write.mode("overwrite") \
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
+    back = read_json_payloads(spark, path)
+    assert back.schema == store.schema
+    assert sorted(repr(tuple(r)) for r in back.collect()) == sorted(repr(tuple(r)) for r in store.collect())
