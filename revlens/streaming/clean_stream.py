@@ -7,8 +7,10 @@ stream checkpoint records source progress; the versioned state, with its commit
 is the deduplication state. A replayed epoch finds its version committed and does
 nothing, so a restart from the checkpoint neither loses nor double-counts rows.
 
-After each merge the job also writes, as the same version, the running counts per
-(bank, rating) and the event-time monthly aggregates per (bank, month of the review).
+After each merge the job writes, as the same version, the clean table (the previous
+version with the rows of every changed review id replaced or removed), the running
+counts per (bank, rating) and the event-time monthly aggregates per (bank, month of the
+review).
 Because they are recomputed from the state, a late row updates its own (possibly old)
 month and a replaced first row moves out of its old group; nothing is dropped for
 lateness, unlike a watermark-bounded window.
@@ -48,7 +50,7 @@ class CleanStream:
         # State and aggregates are written first and committed last, so a committed
         # version always has both; a replay rewrites them identically.
         state = self.table.write_version(rows, version)
-        clean_rows = clean_from_state(state)
+        clean_rows = write_parquet(clean_from_state(state), self._aggregate_path("clean_reviews", version))
         write_parquet(bank_rating_counts(clean_rows), self._aggregate_path("bank_rating_counts", version))
         write_parquet(monthly_ratings(clean_rows), self._aggregate_path("monthly_ratings", version))
         self.table.commit(version)
@@ -70,7 +72,8 @@ class CleanStream:
             raise query.exception()
 
     def clean(self) -> DataFrame:
-        return self.table.clean()
+        """The clean table as of the last committed micro-batch."""
+        return self._latest_aggregate("clean_reviews")
 
     def _latest_aggregate(self, name: str) -> DataFrame:
         version = self.table.latest()
