@@ -253,6 +253,25 @@ SELECT (SELECT count(*) FROM store_reviews) AS original,
 """
 
 
+def cleaning_counts(translated: DataFrame) -> DataFrame:
+    """Row accounting plus the number of texts replaced, in one pass.
+
+    ``translated`` is the raw review table after :func:`translate_flagged` (columns
+    ``id``, ``ingest_seq``, ``review``, ``rating``, ``translated``).
+    """
+    incomplete = F.col("review").isNull() | F.col("rating").isNull()
+    per_id = translated.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("translated")).alias("t"),
+        F.min(F.struct(F.col("ingest_seq"), incomplete.alias("incomplete"))).alias("w"))
+    return (per_id.agg(F.sum("n").alias("original"), F.count(F.lit(1)).alias("groups"),
+                       F.count_if(F.col("w.incomplete")).alias("nulls"), F.sum("t").alias("translated"))
+            .select(F.coalesce("original", F.lit(0)).cast("long").alias("original"),
+                    (F.coalesce("original", F.lit(0)) - F.col("groups")).cast("long").alias("duplicates"),
+                    F.col("nulls").cast("long").alias("nulls"),
+                    (F.col("groups") - F.col("nulls")).cast("long").alias("final"),
+                    F.coalesce("translated", F.lit(0)).cast("long").alias("translated")))
+
+
 def duplicate_id_count(store: DataFrame) -> DataFrame:
     """Rows beyond the first per review id (null ids as one group)."""
     groups = store.groupBy("review_id").agg(F.count(F.lit(1)).alias("n"))

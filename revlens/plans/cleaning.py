@@ -103,10 +103,10 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     translations = _t(spark, data_dir, "translations")
     table = write_parquet(clean_reviews_table(spark, data_dir), work_path(spark, "tables", "clean_reviews"))
     write_by_bank(table, work_path(spark, "tables", "clean_reviews_by_bank"))
-    translated = clean.translate_store(store, translations).where(F.col("translated")).count()
-    audit = clean.cleaning_audit(store).first()
+    raw = clean.translate_flagged(clean.ingest_store_reviews(store, _t(spark, data_dir, "bank_apps")), translations)
+    counts = clean.cleaning_counts(raw).first()
     log.info("texts translated: %d; original %d, duplicates %d, nulls %d, final %d",
-             translated, audit["original"], audit["duplicates"], audit["nulls"], audit["final"])
+             counts["translated"], counts["original"], counts["duplicates"], counts["nulls"], counts["final"])
     return table
 
 

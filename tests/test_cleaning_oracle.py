@@ -96,3 +96,18 @@ def test_cleaning_handworked_cases(spark):
     flags = {r["ingest_seq"]: r["has_ethiopic"] for r in ops.detect_ethiopic(store).collect()}
     assert flags[8] and not flags[3] and not flags[1]
     assert ops.dedup_by_id(store).where(F.col("review_id").isNull()).first()["ingest_seq"] == 6
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cleaning_counts_agree(spark, data_root, folder):
+    from revlens.operators import clean as ops
+    from revlens.sources.tables import read_table
+    d = f"{data_root}/{folder}"
+    store = read_table(spark, d, "store_reviews")
+    raw = ops.translate_flagged(ops.ingest_store_reviews(store, read_table(spark, d, "bank_apps")),
+                                read_table(spark, d, "translations"))
+    counts = ops.cleaning_counts(raw).first()
+    audit = rows_of_duck(duck(d), clean.CLEANING_AUDIT_SQL)[0]
+    assert tuple(counts)[:4] == audit
+    translated = rows_of_duck(duck(d), f"SELECT count(*) FROM ({clean.TRANSLATE_FLAGGED_SQL}) WHERE translated")[0][0]
+    assert counts["translated"] == translated
