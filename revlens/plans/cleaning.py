@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import clean, stats
-from revlens.session import work_path
+from revlens.operators import clean, stats, translation
+from revlens.session import fresh_work_path, work_path
 from revlens.sources.files import sink_by_bank as write_by_bank
-from revlens.sources.files import write_parquet
+from revlens.sources.files import new_version_path, write_parquet, write_version
 from revlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ def detect_ethiopic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def translate_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     out = clean.translate_store(_t(spark, data_dir, "store_reviews"), _t(spark, data_dir, "translations"))
-    out = write_parquet(out, work_path(spark, "tables", "translated_reviews"))
+    out = write_version(out, work_path(spark, "tables", "translated_reviews"))
     log.info("texts translated: %d", out.where(F.col("translated")).count())
     return out
 
@@ -82,9 +82,9 @@ def approx_distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_store_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw review table written below the work folder (replacing an earlier one) and read back."""
+    """Raw review table written as the newest version below the work folder and read back."""
     raw = clean.ingest_store_reviews(_t(spark, data_dir, "store_reviews"), _t(spark, data_dir, "bank_apps"))
-    return write_parquet(raw, work_path(spark, "tables", "raw_reviews"))
+    return write_version(raw, work_path(spark, "tables", "raw_reviews"))
 
 
 def clean_reviews_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +101,8 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = _t(spark, data_dir, "store_reviews")
     translations = _t(spark, data_dir, "translations")
-    table = write_parquet(clean_reviews_table(spark, data_dir), work_path(spark, "tables", "clean_reviews"))
-    write_by_bank(table, work_path(spark, "tables", "clean_reviews_by_bank"))
+    table = write_version(clean_reviews_table(spark, data_dir), work_path(spark, "tables", "clean_reviews"))
+    write_by_bank(table, new_version_path(work_path(spark, "tables", "clean_reviews_by_bank")))
     raw = clean.translate_flagged(clean.ingest_store_reviews(store, _t(spark, data_dir, "bank_apps")), translations)
     counts = clean.cleaning_counts(raw).first()
     log.info("texts translated: %d; original %d, duplicates %d, nulls %d, final %d",
@@ -112,13 +112,14 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean reviews per bank and count the rows read back from each output."""
-    back = write_by_bank(clean_reviews_table(spark, data_dir), work_path(spark, "tables", "clean_by_bank"))
+    back = write_by_bank(clean_reviews_table(spark, data_dir),
+                         new_version_path(work_path(spark, "tables", "clean_by_bank")))
     return back.groupBy("bank_slug").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def finalize_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gapless 1-based ids in landing order for the clean reviews (written, then numbered)."""
-    table = write_parquet(clean_reviews_table(spark, data_dir), work_path(spark, "tables", "clean_for_ids"))
+    table = write_parquet(clean_reviews_table(spark, data_dir), fresh_work_path(spark, "tables", "clean_for_ids"))
     return clean.gapless_ids(table.select("ingest_seq")).select("ingest_seq", "review_id")
 
 
@@ -128,8 +129,6 @@ def translate_via_backend(spark: SparkSession, data_dir: str, factory=None) -> D
     The cache starts as the stored translations and grows by the backend's results;
     rows whose text the backend could not translate keep the original.
     """
-    from revlens.operators import translation
-    from revlens.session import fresh_work_path
     factory = factory or translation.marking_translator
     store = _t(spark, data_dir, "store_reviews")
     cache_path = fresh_work_path(spark, "tables", "translation_cache")
@@ -137,6 +136,6 @@ def translate_via_backend(spark: SparkSession, data_dir: str, factory=None) -> D
     new = translation.translate_texts(translation.uncovered_texts(store, cache), factory)
     new.write.mode("append").parquet(cache_path)
     cache = spark.read.schema(cache.schema).parquet(cache_path)
-    out = write_parquet(translation.apply_translations(store, cache), work_path(spark, "tables", "backend_translated"))
+    out = write_version(translation.apply_translations(store, cache), work_path(spark, "tables", "backend_translated"))
     log.info("texts translated: %d", out.where(F.col("translated")).count())
     return out

@@ -17,7 +17,7 @@ from revlens.functions.text import trim_space
 from revlens.operators import clean, model, reports, sentiment, stats, text, themes
 from revlens.plans.cleaning import clean_reviews_table
 from revlens.session import work_path
-from revlens.sources.files import write_parquet
+from revlens.sources.files import write_version
 from revlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -56,9 +56,9 @@ def score_sentiment(spark: SparkSession, data_dir: str,
     """Clean the payloads, score them both ways, write the scored table and its summaries."""
     scored = score_reviews(clean_reviews_table(spark, data_dir), _t(spark, data_dir, "sentiment_lexicon"),
                            classifier)
-    table = write_parquet(scored, work_path(spark, "tables", "scored_reviews"))
-    write_parquet(reports.sentiment_by_bank(table), work_path(spark, "reports", "scored_by_bank"))
-    write_parquet(reports.sentiment_by_rating(table), work_path(spark, "reports", "scored_by_rating"))
+    table = write_version(scored, work_path(spark, "tables", "scored_reviews"))
+    write_version(reports.sentiment_by_bank(table), work_path(spark, "reports", "scored_by_bank"))
+    write_version(reports.sentiment_by_rating(table), work_path(spark, "reports", "scored_by_rating"))
     return table
 
 
@@ -68,8 +68,8 @@ def keyword_reports(spark: SparkSession, data_dir: str, final: DataFrame) -> Non
     docs = text.with_clean_text(final, stop_words, word_forms)
     tfidf = text.tfidf_keywords(docs, text.stop_word_table(stop_words, text.EXTENDED_LIST))
     nouns = text.noun_keywords(final, text.noun_or_name_lemma_table(word_forms), text.stop_word_table(stop_words))
-    write_parquet(tfidf, work_path(spark, "reports", "tfidf_keywords"))
-    write_parquet(nouns, work_path(spark, "reports", "noun_keywords"))
+    write_version(tfidf, work_path(spark, "reports", "tfidf_keywords"))
+    write_version(nouns, work_path(spark, "reports", "noun_keywords"))
 
 
 def theme_and_number(scored: DataFrame, theme_rules: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def theme_and_number(scored: DataFrame, theme_rules: DataFrame) -> DataFrame:
 def theme_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-theme and renumber the scored reviews, write the final table and keyword lists."""
     final = theme_and_number(_t(spark, data_dir, "enriched_reviews"), _t(spark, data_dir, "theme_rules"))
-    table = write_parquet(final, work_path(spark, "tables", "final_reviews"))
+    table = write_version(final, work_path(spark, "tables", "final_reviews"))
     keyword_reports(spark, data_dir, table)
     return table
 
@@ -102,11 +102,11 @@ FROM enriched_reviews e LEFT JOIN hits h ON e.ingest_seq = h.ingest_seq
 def enrich_reviews(spark: SparkSession, data_dir: str,
                    classifier: model.ClassifierFactory = model.keyword_classifier) -> DataFrame:
     """Landed payloads to the final table: ingest, translate, clean, score, theme, number, write."""
-    cleaned = write_parquet(clean_reviews_table(spark, data_dir), work_path(spark, "tables", "enrich_clean"))
-    scored = write_parquet(score_reviews(cleaned, _t(spark, data_dir, "sentiment_lexicon"), classifier),
+    cleaned = write_version(clean_reviews_table(spark, data_dir), work_path(spark, "tables", "enrich_clean"))
+    scored = write_version(score_reviews(cleaned, _t(spark, data_dir, "sentiment_lexicon"), classifier),
                            work_path(spark, "tables", "enrich_scored"))
     final = theme_and_number(scored, _t(spark, data_dir, "theme_rules"))
-    return write_parquet(final, work_path(spark, "tables", "enriched_reviews"))
+    return write_version(final, work_path(spark, "tables", "enriched_reviews"))
 
 
 def insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "top_themes": reports.top_themes(normalized, n=7),
         "monthly_sentiment": reports.monthly_sentiment(normalized),
     }
-    written = {name: write_parquet(df, work_path(spark, "reports", "insights", name)) for name, df in sections.items()}
+    written = {name: write_version(df, work_path(spark, "reports", "insights", name)) for name, df in sections.items()}
     dp = written["drivers_and_pain_points"].where(F.col("rank") == 1)
     top = dp.groupBy("bank").agg(
         F.max(F.when(F.col("kind") == "driver", F.col("theme"))).alias("top_driver"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import reports, stats
 from revlens.session import work_path
+from revlens.sources.files import write_version
 from revlens.sources.tables import read_table
 
 
@@ -19,10 +20,8 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write a summary with its group keys as Parquet and read it back."""
-    path = work_path(spark, "reports", name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    """Write a summary with its group keys as a new version and read it back."""
+    return write_version(df, work_path(spark, "reports", name))
 
 
 def sentiment_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import warehouse as wh
 from revlens.session import fresh_work_path, work_path
-from revlens.sources.files import read_csv, write_csv, write_parquet
+from revlens.sources.files import new_version_path, read_csv, write_csv, write_parquet
 from revlens.sources.tables import ENRICHED_REVIEWS, read_table
 from revlens.sources.warehouse import Warehouse
 
@@ -176,6 +176,6 @@ def run_sql(spark: SparkSession, data_dir: str, sql: str = EXAMPLE_ANALYST_SQL)
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched table as headed CSV and read it back with its declared schema."""
-    path = work_path(spark, "csv", "enriched_reviews")
+    path = new_version_path(work_path(spark, "csv", "enriched_reviews"))
     write_csv(_t(spark, data_dir, "enriched_reviews"), path)
     return read_csv(spark, path, ENRICHED_REVIEWS)

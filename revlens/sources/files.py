@@ -9,6 +9,9 @@ declared schema.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,11 +19,42 @@ from pyspark.sql import types as T
 from revlens.functions.text import bank_slug
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path``, replacing an earlier table, and return the table read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to the new folder ``path`` and return the table read back.
+
+    The folder must not exist yet: nothing that is already stored is removed.
+    """
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def new_version_path(base: str) -> str:
+    """A new version folder below ``base``; names sort in the order they were made."""
+    return f"{base.rstrip('/')}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, base: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``base`` and return it read back.
+
+    Earlier versions stay where they are; readers take the newest complete version
+    (:func:`latest_version`), so a new version replaces the earlier ones for them.
+    """
+    return write_parquet(df, new_version_path(base))
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """Path of the newest complete version below ``base`` (None when there is none)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(root)), reverse=True)
+    for name in names:
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}/_SUCCESS")):
+            return f"{base.rstrip('/')}/{name}"
+    return None
+
+
 # On reading, the parser reports an unquoted empty field as this marker, which then
 # becomes null; a quoted empty field stays the empty string.
 _READ_NULL_MARKER = "\u0000null\u0000"
@@ -39,7 +73,7 @@ def csv_options() -> dict[str, str]:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write headed CSV, overwriting ``path``; null is an empty unquoted field, '' is quoted.
+    """Write headed CSV to the new folder ``path``; null is an empty unquoted field, '' is quoted.
 
     Doubles are written as their shortest exact text (``NaN`` for NaN).
     """
@@ -47,7 +81,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         F.when(F.isnan(F.col(f.name)), F.lit("NaN")).otherwise(F.col(f.name).cast("string")).alias(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
         for f in df.schema.fields])
-    out.write.mode("overwrite").options(**csv_options(), nullValue="", emptyValue='""', lineSep="\n").csv(path)
+    out.write.mode("errorifexists").options(**csv_options(), nullValue="", emptyValue='""', lineSep="\n").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -58,7 +92,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def sink_by_bank(clean: DataFrame, path: str) -> DataFrame:
-    """Write one output per bank below ``path`` (folder ``bank_slug=<slug>``), replacing earlier ones.
+    """Write one output per bank below the new folder ``path`` (folder ``bank_slug=<slug>``).
 
     The slug is the lower-cased bank name with spaces as underscores; rows keep their
     bank column and rows without a bank are not written. Returns the rows read back.
@@ -67,7 +101,7 @@ def sink_by_bank(clean: DataFrame, path: str) -> DataFrame:
     # Rebalance by bank: few files per bank instead of one per bank and task, while
     # adaptive execution splits the partition of a bank that holds a large share.
     out = out.hint("rebalance", "bank_slug")
-    out.write.mode("overwrite").partitionBy("bank_slug").parquet(path)
+    out.write.mode("errorifexists").partitionBy("bank_slug").parquet(path)
     schema = T.StructType([*clean.schema.fields, T.StructField("bank_slug", T.StringType())])
     return clean.sparkSession.read.schema(schema).parquet(path)
 

@@ -39,21 +39,21 @@ class CleanStream:
         self.translations = translations
         self.files_per_trigger = files_per_trigger
 
-    def _aggregate_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v={version:010d}"
+    def _aggregate_path(self, name: str, version: int, attempt: str) -> str:
+        return f"{self.root}/{name}/v={version:010d}/attempt={attempt}"
 
     def _on_batch(self, batch: DataFrame, epoch: int) -> None:
         version = epoch + 1
         if self.table.is_committed(version):
             return
         rows = prepare_payloads(batch.select(*STORE_REVIEWS.fieldNames()), self.bank_apps, self.translations)
-        # State and aggregates are written first and committed last, so a committed
-        # version always has both; a replay rewrites them identically.
-        state = self.table.write_version(rows, version)
-        clean_rows = write_parquet(clean_from_state(state), self._aggregate_path("clean_reviews", version))
-        write_parquet(bank_rating_counts(clean_rows), self._aggregate_path("bank_rating_counts", version))
-        write_parquet(monthly_ratings(clean_rows), self._aggregate_path("monthly_ratings", version))
-        self.table.commit(version)
+        # State and aggregates are written first (into a new attempt folder) and committed
+        # last, so a committed version always has both; a replay writes a new attempt.
+        state, attempt = self.table.write_version(rows, version)
+        clean_rows = write_parquet(clean_from_state(state), self._aggregate_path("clean_reviews", version, attempt))
+        write_parquet(bank_rating_counts(clean_rows), self._aggregate_path("bank_rating_counts", version, attempt))
+        write_parquet(monthly_ratings(clean_rows), self._aggregate_path("monthly_ratings", version, attempt))
+        self.table.commit(version, attempt)
 
     def run_available(self, timeout_s: float | None = None) -> None:
         """Process every file landed so far, then stop (the checkpoint keeps the position)."""
@@ -79,7 +79,7 @@ class CleanStream:
         version = self.table.latest()
         if version is None:
             raise ValueError("nothing has been processed yet")
-        return self.spark.read.parquet(self._aggregate_path(name, version))
+        return self.spark.read.parquet(self._aggregate_path(name, version, self.table.attempt_of(version)))
 
     def bank_rating_counts(self) -> DataFrame:
         return self._latest_aggregate("bank_rating_counts")
