@@ -31,7 +31,7 @@ def build_session(master: str | None = None, app_name: str = "revlens",
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
 
     Jobs that write intermediate or final tables put them below this folder, which on a
     cluster must be shared storage visible to every executor.
