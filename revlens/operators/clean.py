@@ -103,6 +103,20 @@ def translate_flagged(df: DataFrame, translations: DataFrame, text: str = "revie
             .drop("source_text", "translated_text"))
 
 
+def translate_each(df: DataFrame, translations: DataFrame, text: str = "review") -> DataFrame:
+    """Like :func:`translate_flagged`, but each row probes the translation table directly.
+
+    For streams, where the distinct flagged texts of the whole input are not known; the
+    table of pairs is broadcast when the translation table is small.
+    """
+    pairs = translation_pairs(translations)
+    hit = (F.col(text) == F.col("source_text")) & has_ethiopic(F.col(text))
+    out = df.join(_small(pairs, translations), hit, "left")
+    return (out.withColumn("translated", F.col("translated_text").isNotNull())
+            .withColumn(text, F.coalesce(F.col("translated_text"), F.col(text)))
+            .drop("source_text", "translated_text"))
+
+
 def translate_store(store: DataFrame, translations: DataFrame) -> DataFrame:
     return (translate_flagged(store.select("ingest_seq", F.col("content").alias("review")), translations)
             .select("ingest_seq", "review", "translated"))

@@ -1,67 +1,177 @@
 """Structured Streaming cleaning of payloads as they land.
 
-The stream reads new Parquet files from a landing folder (oldest first) and hands each
-micro-batch to ``foreachBatch``, which merges it into a
-:class:`~revlens.streaming.first_landed.FirstLandedTable` as version ``epoch + 1``. The
-stream checkpoint records source progress; the versioned state, with its commit markers,
-is the deduplication state. A replayed epoch finds its version committed and does
-nothing, so a restart from the checkpoint neither loses nor double-counts rows.
-
-After each merge the job writes, as the same version, the clean table (the previous
-version with the rows of every changed review id replaced or removed), the running
-counts per (bank, rating) and the event-time monthly aggregates per (bank, month of the
-review).
-Because they are recomputed from the state, a late row updates its own (possibly old)
-month and a replaced first row moves out of its old group; nothing is dropped for
-lateness, unlike a watermark-bounded window.
+Payload files are read from a landing folder (oldest first). Each row gets its bank and,
+for flagged texts, its stored translation (stream-static joins). Deduplication is a
+stateful operator keyed by review id (``applyInPandasWithState``): the state holds the
+first landed row of the id so far, complete or not. When a micro-batch brings a row that
+landed earlier than the kept one, the operator emits changes to the clean table: ``-1``
+for the old row if it was clean, ``+1`` for the new row if it is clean. State lives in
+Spark's checkpointed state store, so the work per micro-batch grows with the batch, not
+with everything seen so far.
+
+``foreachBatch`` appends each micro-batch's changes to a change log and folds them into
+two small running aggregates: reviews per (bank, rating), and count and rating sum per
+(bank, calendar month of the review). A late row moves its own (possibly old) month; no
+row is dropped for lateness, unlike a watermark-bounded window. Each micro-batch's
+outputs go to a new attempt folder and become visible through a commit marker, so a
+replayed micro-batch (after a restart from the checkpoint) neither loses nor
+double-counts rows. The clean table is read from the change log: the rows whose changes
+sum to one.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from revlens.operators import clean as ops
 from revlens.sources.files import write_parquet
 from revlens.sources.tables import STORE_REVIEWS
-from revlens.streaming.first_landed import (FirstLandedTable, bank_rating_counts, clean_from_state,
-                                            monthly_ratings, prepare_payloads)
+from revlens.sources.warehouse import path_exists
+from revlens.streaming.first_landed import list_names, read_marker, write_marker
+
+# The kept row of a review id.
+KEPT = T.StructType([
+    T.StructField("ingest_seq", T.LongType()),
+    T.StructField("review", T.StringType()),
+    T.StructField("rating", T.IntegerType()),
+    T.StructField("date", T.TimestampNTZType()),
+    T.StructField("bank", T.StringType()),
+    T.StructField("source", T.StringType()),
+])
+
+# A change to the clean table: +1 adds a row, -1 removes it.
+CHANGE = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("sign", T.IntegerType()),
+    *KEPT.fields,
+])
+
+# Group key standing for the null review id (all null ids form one group).
+NULL_ID_KEY = "\u0000null-id"
+
+
+def _value(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and pd.isna(v):
+        return None
+    if v is pd.NaT:
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    return v
+
+
+def _complete(row: tuple) -> bool:
+    return row[1] is not None and row[2] is not None
+
+
+def first_landed_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per review id: keep the earliest landed row; emit clean-table changes when it moves."""
+    kept = tuple(state.get) if state.exists else None
+    best = None
+    review_id = None
+    for frame in frames:
+        if frame.empty:
+            continue
+        row = frame.loc[frame["ingest_seq"].idxmin()]
+        cand = tuple(_value(row[c]) for c in KEPT.fieldNames())
+        # pandas holds a nullable integer column as floats; keep the stars an integer.
+        cand = cand[:2] + (None if cand[2] is None else int(cand[2]),) + cand[3:]
+        review_id = _value(row["id"])
+        if best is None or cand[0] < best[0]:
+            best = cand
+    if best is None or (kept is not None and kept[0] <= best[0]):
+        return
+    changes = []
+    if kept is not None and _complete(kept):
+        changes.append((review_id, -1, *kept))
+    if _complete(best):
+        changes.append((review_id, 1, *best))
+    state.update(best)
+    if changes:
+        yield pd.DataFrame(changes, columns=CHANGE.fieldNames())
 
 
 class CleanStream:
-    """A restartable cleaning stream from ``landing`` with its state below ``root``."""
+    """A restartable cleaning stream from ``landing`` with its outputs below ``root``."""
 
     def __init__(self, spark: SparkSession, landing: str, root: str, bank_apps: DataFrame,
                  translations: DataFrame, files_per_trigger: int = 1):
         self.spark = spark
         self.landing = landing
         self.root = root.rstrip("/")
-        self.table = FirstLandedTable(spark, f"{self.root}/first_landed")
         self.bank_apps = bank_apps
         self.translations = translations
         self.files_per_trigger = files_per_trigger
 
-    def _aggregate_path(self, name: str, version: int, attempt: str) -> str:
+    # ------------------------------------------------------------ versions
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:010d}"
+
+    def _path(self, name: str, version: int, attempt: str) -> str:
         return f"{self.root}/{name}/v={version:010d}/attempt={attempt}"
 
-    def _on_batch(self, batch: DataFrame, epoch: int) -> None:
+    def committed(self) -> list[int]:
+        return sorted(int(n) for n in list_names(self.spark, f"{self.root}/_commits") if n.isdigit())
+
+    def _attempt(self, version: int) -> str:
+        return read_marker(self.spark, self._commit_path(version)).strip()
+
+    # ------------------------------------------------------------ the stream
+
+    def changes_stream(self) -> DataFrame:
+        source = (self.spark.readStream.schema(STORE_REVIEWS)
+                  .option("maxFilesPerTrigger", str(self.files_per_trigger))
+                  .option("recursiveFileLookup", "true")
+                  .parquet(self.landing))
+        raw = ops.ingest_store_reviews(source, self.bank_apps)
+        rows = ops.translate_each(raw, self.translations).drop("translated")
+        keyed = rows.withColumn("_key", F.coalesce(F.col("id"), F.lit(NULL_ID_KEY)))
+        return (keyed.select("_key", "id", *KEPT.fieldNames())
+                .groupBy("_key")
+                .applyInPandasWithState(first_landed_changes, CHANGE, KEPT, "append",
+                                        GroupStateTimeout.NoTimeout))
+
+    def _on_batch(self, changes: DataFrame, epoch: int) -> None:
         version = epoch + 1
-        if self.table.is_committed(version):
+        if path_exists(self.spark, self._commit_path(version)):
             return
-        rows = prepare_payloads(batch.select(*STORE_REVIEWS.fieldNames()), self.bank_apps, self.translations)
-        # State and aggregates are written first (into a new attempt folder) and committed
-        # last, so a committed version always has both; a replay writes a new attempt.
-        state, attempt = self.table.write_version(rows, version)
-        clean_rows = write_parquet(clean_from_state(state), self._aggregate_path("clean_reviews", version, attempt))
-        write_parquet(bank_rating_counts(clean_rows), self._aggregate_path("bank_rating_counts", version, attempt))
-        write_parquet(monthly_ratings(clean_rows), self._aggregate_path("monthly_ratings", version, attempt))
-        self.table.commit(version, attempt)
+        attempt = uuid.uuid4().hex
+        written = write_parquet(changes, self._path("changes", version, attempt))
+        prev = max((v for v in self.committed() if v < version), default=None)
+        counts = written.groupBy("bank", "rating").agg(F.sum("sign").cast("long").alias("reviews"))
+        dated = written.where(F.col("date").isNotNull() & F.col("bank").isNotNull())
+        months = (dated.groupBy("bank", F.trunc("date", "month").alias("month"))
+                  .agg(F.sum("sign").cast("long").alias("reviews"),
+                       F.sum(F.col("sign") * F.col("rating")).cast("long").alias("rating_sum")))
+        if prev is not None:
+            counts = self._read("bank_rating_counts", prev).unionByName(counts)
+            months = self._read("monthly_sums", prev).unionByName(months)
+        counts = (counts.groupBy("bank", "rating").agg(F.sum("reviews").cast("long").alias("reviews"))
+                  .where(F.col("reviews") != 0))
+        months = (months.groupBy("bank", "month")
+                  .agg(F.sum("reviews").cast("long").alias("reviews"),
+                       F.sum("rating_sum").cast("long").alias("rating_sum"))
+                  .where(F.col("reviews") != 0))
+        write_parquet(counts, self._path("bank_rating_counts", version, attempt))
+        write_parquet(months, self._path("monthly_sums", version, attempt))
+        write_marker(self.spark, self._commit_path(version), attempt)
+
+    def _read(self, name: str, version: int) -> DataFrame:
+        return self.spark.read.parquet(self._path(name, version, self._attempt(version)))
 
     def run_available(self, timeout_s: float | None = None) -> None:
         """Process every file landed so far, then stop (the checkpoint keeps the position)."""
-        stream = (self.spark.readStream.schema(STORE_REVIEWS)
-                  .option("maxFilesPerTrigger", str(self.files_per_trigger))
-                  .option("recursiveFileLookup", "true")
-                  .parquet(self.landing))
-        query = (stream.writeStream.foreachBatch(self._on_batch)
+        query = (self.changes_stream().writeStream.foreachBatch(self._on_batch)
                  .option("checkpointLocation", f"{self.root}/_checkpoint")
                  .trigger(availableNow=True)
                  .start())
@@ -71,18 +181,35 @@ class CleanStream:
         if query.exception() is not None:
             raise query.exception()
 
+    # ------------------------------------------------------------ results
+
+    def changes(self) -> DataFrame:
+        """All committed changes to the clean table."""
+        versions = self.committed()
+        if not versions:
+            return self.spark.createDataFrame([], CHANGE)
+        paths = [self._path("changes", v, self._attempt(v)) for v in versions]
+        return self.spark.read.schema(CHANGE).parquet(*paths)
+
     def clean(self) -> DataFrame:
-        """The clean table as of the last committed micro-batch."""
-        return self._latest_aggregate("clean_reviews")
+        """The clean table: rows whose changes sum to one (each row is keyed by ``ingest_seq``)."""
+        net = (self.changes().groupBy("ingest_seq")
+               .agg(F.sum("sign").alias("_n"),
+                    F.max_by(F.struct("id", *[c for c in KEPT.fieldNames() if c != "ingest_seq"]), "sign")
+                    .alias("_r")))
+        return (net.where(F.col("_n") == 1)
+                .select("ingest_seq", "_r.id", "_r.review", "_r.rating", ops.review_day(F.col("_r.date")).alias("date"),
+                        "_r.bank", "_r.source"))
 
-    def _latest_aggregate(self, name: str) -> DataFrame:
-        version = self.table.latest()
-        if version is None:
+    def _latest(self, name: str) -> DataFrame:
+        versions = self.committed()
+        if not versions:
             raise ValueError("nothing has been processed yet")
-        return self.spark.read.parquet(self._aggregate_path(name, version, self.table.attempt_of(version)))
+        return self._read(name, versions[-1])
 
     def bank_rating_counts(self) -> DataFrame:
-        return self._latest_aggregate("bank_rating_counts")
+        return self._latest("bank_rating_counts")
 
     def monthly_ratings(self) -> DataFrame:
-        return self._latest_aggregate("monthly_ratings")
+        sums = self._latest("monthly_sums")
+        return sums.select("bank", "month", "reviews", (F.col("rating_sum") / F.col("reviews")).alias("avg_rating"))
