@@ -271,6 +271,15 @@ def score_rating_pivot(enriched: DataFrame) -> DataFrame:
     return wide.select("bank", rows.alias("x")).select("bank", "x.*")
 
 
+def rating_bank_score_pivot(enriched: DataFrame, score: str = "lexicon_score") -> DataFrame:
+    """The transposed view: one row per rating 1..5, one column per bank, mean ``score``.
+
+    The bank columns are the distinct non-null banks found in the table.
+    """
+    rated = enriched.where(F.col("bank").isNotNull() & F.col("rating").between(1, 5))
+    return rated.groupBy("rating").pivot("bank").agg(F.avg(score)).orderBy("rating")
+
+
 SCORE_RATING_PIVOT_SQL = " UNION ALL ".join(
     f"SELECT bank, '{name}' AS scorer, "
     + ", ".join(f"avg({col}) FILTER (WHERE rating = {r}) AS r{r}" for r in range(1, 6))

@@ -84,11 +84,27 @@ def write_csv(df: DataFrame, path: str) -> None:
     out.write.mode("errorifexists").options(**csv_options(), nullValue="", emptyValue='""', lineSep="\n").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV with a declared schema (no type inference); fail on malformed rows."""
-    return (spark.read.schema(schema)
-            .options(**csv_options(), nullValue=_READ_NULL_MARKER, mode="FAILFAST")
-            .csv(path))
+# Placeholder words that pandas-style writers and readers treat as missing values.
+PANDAS_NA_VALUES = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+                    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType,
+             na_values: tuple[str, ...] | None = None) -> DataFrame:
+    """Read headed CSV with a declared schema (no type inference); fail on malformed rows.
+
+    With ``na_values`` (for files from pandas-style tools, e.g. ``PANDAS_NA_VALUES``),
+    string fields holding one of those words become null.
+    """
+    df = (spark.read.schema(schema)
+          .options(**csv_options(), nullValue=_READ_NULL_MARKER, mode="FAILFAST")
+          .csv(path))
+    if not na_values:
+        return df
+    return df.select(*[
+        F.when(F.col(f.name).isin(list(na_values)), F.lit(None).cast("string")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields])
 
 
 def sink_by_bank(clean: DataFrame, path: str) -> DataFrame:

@@ -42,3 +42,15 @@ def test_report_matches_sql(spark, data_root, name, folder):
     got = rows_of_spark(job(spark, data_dir))
     want = rows_of_duck(duck(data_dir), sql)
     assert_same_rows(got, want)
+
+
+def test_transposed_score_pivot(spark, data_root):
+    from revlens.sources.tables import read_table
+    d = f"{data_root}/sf0.01"
+    e = read_table(spark, d, "enriched_reviews")
+    wide = {r["bank"]: r for r in reports.score_rating_pivot(e).where("scorer = 'lexicon'").collect()}
+    for row in reports.rating_bank_score_pivot(e).collect():
+        values = row.asDict()
+        rating = values.pop("rating")
+        for bank, v in values.items():
+            assert v == wide[bank][f"r{rating}"]

@@ -137,3 +137,13 @@ def test_json_payloads_round_trip(spark, data_root):
     back = read_json_payloads(spark, path)
     assert back.schema == store.schema
     assert sorted(repr(tuple(r)) for r in back.collect()) == sorted(repr(tuple(r)) for r in store.collect())
+
+
+def test_csv_na_values_for_pandas_files(spark):
+    from revlens.sources.files import PANDAS_NA_VALUES, read_csv, write_csv
+    # Made-up texts, some of them placeholder words.
+    df = spark.createDataFrame([(1, "None"), (2, "fine"), (3, "N/A"), (4, None)], "k long, t string")
+    path = fresh_work_path(spark, "test", "csv_na")
+    write_csv(df, path)
+    back = {r["k"]: r["t"] for r in read_csv(spark, path, df.schema, na_values=PANDAS_NA_VALUES).collect()}
+    assert back == {1: None, 2: "fine", 3: None, 4: None}
