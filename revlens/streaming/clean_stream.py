@@ -34,7 +34,7 @@ from revlens.operators import clean as ops
 from revlens.sources.files import write_parquet
 from revlens.sources.tables import STORE_REVIEWS
 from revlens.sources.warehouse import path_exists
-from revlens.streaming.first_landed import list_names, read_marker, write_marker
+from revlens.streaming.markers import list_names, read_marker, write_marker
 
 # The kept row of a review id.
 KEPT = T.StructType([

@@ -1,63 +1,31 @@
 """Batch-by-batch cleaning of landed payloads that resumes after a stop.
 
-Payload batches land as folders ``<landing>/batch=<n>`` (``n`` increasing in landing
-order). Each run merges every landed batch that is not yet committed, in order, into a
-:class:`~revlens.streaming.first_landed.FirstLandedTable`; the commit marker of batch
-``n`` is the durable record of progress. After every batch the clean table equals the
-cleaning of everything landed so far; running again over processed batches changes
-nothing.
+Payload batches land as folders below a landing folder, in landing order. A run
+processes every file landed since the last run, oldest first, one file per step, with
+the cleaning stream of :mod:`revlens.streaming.clean_stream` under an ``availableNow``
+trigger: the per-id first landed rows stay in Spark's state store, the stream checkpoint
+is the durable record of progress, and each step's changes are committed by a marker.
+After every step the clean table equals the cleaning of everything processed so far;
+running again with nothing new landed changes nothing.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.sources.tables import STORE_REVIEWS
-from revlens.streaming.first_landed import FirstLandedTable, list_names, prepare_payloads
-
-log = logging.getLogger(__name__)
+from revlens.streaming.clean_stream import CleanStream
 
 
-def landed_batches(spark: SparkSession, landing: str) -> list[int]:
-    """Batch numbers present in the landing folder, in order."""
-    out = []
-    for name in list_names(spark, landing):
-        if name.startswith("batch=") and name[6:].isdigit():
-            out.append(int(name[6:]))
-    return sorted(out)
+class IncrementalCleaner:
+    """Cleans the payload batches landed below ``landing``; state and outputs below ``root``."""
 
+    def __init__(self, spark: SparkSession, landing: str, root: str, bank_apps: DataFrame,
+                 translations: DataFrame, files_per_step: int = 1):
+        self.stream = CleanStream(spark, landing, root, bank_apps, translations, files_per_step)
 
-class IncrementalCleaner:
-    """Merges landed payload batches into a first-landed state below ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, bank_apps: DataFrame, translations: DataFrame):
-        self.spark = spark
-        self.table = FirstLandedTable(spark, root)
-        self.bank_apps = bank_apps
-        self.translations = translations
-
-    def read_batch(self, landing: str, batch: int) -> DataFrame:
-        return self.spark.read.schema(STORE_REVIEWS).parquet(f"{landing.rstrip('/')}/batch={batch}")
-
-    def process(self, landing: str, batch: int) -> bool:
-        """Merge one batch (version ``batch + 1``); False when it was already merged."""
-        rows = prepare_payloads(self.read_batch(landing, batch), self.bank_apps, self.translations)
-        done = self.table.merge(rows, batch + 1)
-        log.info("batch %d %s", batch, "merged" if done else "already merged")
-        return done
-
-    def run(self, landing: str, limit: int | None = None) -> int:
-        """Merge the pending batches in order (at most ``limit``); returns how many were merged."""
-        merged = 0
-        for batch in landed_batches(self.spark, landing):
-            if limit is not None and merged >= limit:
-                break
-            if self.table.is_committed(batch + 1):
-                continue
-            merged += int(self.process(landing, batch))
-        return merged
+    def run(self, timeout_s: float | None = None) -> None:
+        """Process everything landed since the last run, then stop."""
+        self.stream.run_available(timeout_s)
 
     def clean(self) -> DataFrame:
-        return self.table.clean()
+        return self.stream.clean()
