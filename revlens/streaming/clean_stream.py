@@ -16,7 +16,8 @@ row is dropped for lateness, unlike a watermark-bounded window. Each micro-batch
 outputs go to a new attempt folder and become visible through a commit marker, so a
 replayed micro-batch (after a restart from the checkpoint) neither loses nor
 double-counts rows. The clean table is read from the change log: the rows whose changes
-sum to one.
+sum to one. :meth:`CleanStream.compact` writes the current clean table as a base, so
+later reads apply only the changes committed after it.
 """
 
 from __future__ import annotations
@@ -183,24 +184,65 @@ class CleanStream:
 
     # ------------------------------------------------------------ results
 
-    def changes(self) -> DataFrame:
-        """All committed changes to the clean table."""
-        versions = self.committed()
+    def _base_marker(self, version: int) -> str:
+        return f"{self.root}/_bases/{version:010d}"
+
+    def latest_base(self) -> int | None:
+        versions = [int(n) for n in list_names(self.spark, f"{self.root}/_bases") if n.isdigit()]
+        return max(versions) if versions else None
+
+    def changes(self, after: int | None = None, upto: int | None = None) -> DataFrame:
+        """Committed changes to the clean table, of versions in (``after``, ``upto``]."""
+        versions = [v for v in self.committed()
+                    if (after is None or v > after) and (upto is None or v <= upto)]
         if not versions:
             return self.spark.createDataFrame([], CHANGE)
         paths = [self._path("changes", v, self._attempt(v)) for v in versions]
         return self.spark.read.schema(CHANGE).parquet(*paths)
 
-    def clean(self) -> DataFrame:
-        """The clean table: rows whose changes sum to one (each row is keyed by ``ingest_seq``)."""
-        net = (self.changes().groupBy("ingest_seq")
+    def compact(self) -> int | None:
+        """Write the clean table as of the latest committed version as a new base.
+
+        Later reads start from the base and apply only the changes committed after it.
+        Returns the version compacted (None when nothing is committed).
+        """
+        versions = self.committed()
+        if not versions:
+            return None
+        version = versions[-1]
+        if path_exists(self.spark, self._base_marker(version)):
+            return version
+        attempt = uuid.uuid4().hex
+        rows = self._net(self._as_changes(version))
+        write_parquet(rows, self._path("base", version, attempt))
+        write_marker(self.spark, self._base_marker(version), attempt)
+        return version
+
+    def _as_changes(self, upto: int | None = None) -> DataFrame:
+        base = self.latest_base()
+        if base is not None and (upto is None or base <= upto):
+            attempt = read_marker(self.spark, self._base_marker(base)).strip()
+            rows = self.spark.read.schema(CHANGE).parquet(self._path("base", base, attempt))
+        else:
+            base, rows = None, self.spark.createDataFrame([], CHANGE)
+        return rows.unionByName(self.changes(after=base, upto=upto))
+
+    def _net(self, changes: DataFrame) -> DataFrame:
+        """Rows whose changes sum to one, as +1 changes (each row is keyed by ``ingest_seq``)."""
+        net = (changes.groupBy("ingest_seq")
                .agg(F.sum("sign").alias("_n"),
                     F.max_by(F.struct("id", *[c for c in KEPT.fieldNames() if c != "ingest_seq"]), "sign")
                     .alias("_r")))
         return (net.where(F.col("_n") == 1)
-                .select("ingest_seq", "_r.id", "_r.review", "_r.rating", ops.review_day(F.col("_r.date")).alias("date"),
+                .select("_r.id", F.lit(1).alias("sign"), "ingest_seq", "_r.review", "_r.rating", "_r.date",
                         "_r.bank", "_r.source"))
 
+    def clean(self) -> DataFrame:
+        """The clean table: the latest base plus the changes committed after it."""
+        rows = self._net(self._as_changes())
+        return rows.select("ingest_seq", "id", "review", "rating", ops.review_day(F.col("date")).alias("date"),
+                           "bank", "source")
+
     def _latest(self, name: str) -> DataFrame:
         versions = self.committed()
         if not versions:
