@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.lookup import TokenTable
-from revlens.session import ensure_checkpoint_dir
+from revlens.session import fresh_work_path
+from revlens.sources.files import write_parquet
 
 # Whole tokens that the word tokenizer splits in two: can+not, gim+me, gon+na, got+ta, lem+me, wan+na.
 SPLIT_WORDS = ("cannot", "gimme", "gonna", "gotta", "lemme", "wanna")
@@ -146,9 +147,9 @@ def tfidf_keywords(docs: DataFrame, extended: TokenTable, features: int = 200, t
     # that repeats the whole token pipeline below it.
     tf = (d.select(group, doc, F.explode_outer("terms").alias("term")).where(F.col("term").isNotNull())
           .groupBy(group, doc, "term").agg(F.count(F.lit(1)).alias("tf")))
-    # Two consumers read the term frequencies; checkpoint them once to the shared folder.
-    ensure_checkpoint_dir(docs.sparkSession)
-    tf = tf.checkpoint(eager=True)
+    # Two consumers read the term frequencies: write them once as a table in the shared
+    # work folder (this also cuts the lineage) and read that table twice.
+    tf = write_parquet(tf, fresh_work_path(docs.sparkSession, "staging", "term_counts"))
     totals = tf.groupBy(group, "term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
     by_total = Window.partitionBy(group).orderBy(F.col("total").desc(), F.col("term").asc())
     vocab = (totals.withColumn("_r", F.row_number().over(by_total)).where(F.col("_r") <= features)
