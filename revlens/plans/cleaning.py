@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import clean, stats, translation
+from revlens.operators import clean, translation
 from revlens.session import fresh_work_path, work_path
 from revlens.sources.files import sink_by_bank as write_by_bank
 from revlens.sources.files import new_version_path, write_parquet, write_version
@@ -77,10 +77,6 @@ def newest_reviews_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.newest_per_app(_t(spark, data_dir, "store_reviews"))
 
 
-def approx_distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.approx_distinct_reviews(_t(spark, data_dir, "store_reviews"))
-
-
 def ingest_store_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw review table written as the newest version below the work folder and read back."""
     raw = clean.ingest_store_reviews(_t(spark, data_dir, "store_reviews"), _t(spark, data_dir, "bank_apps"))

@@ -50,11 +50,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the work root that no earlier run used."""
     return work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.setCheckpointDir`` at the work root so ``checkpoint()`` works."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(work_path(spark, "rdd-checkpoints"))
-    return sc.getCheckpointDir()
