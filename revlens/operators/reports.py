@@ -419,3 +419,31 @@ FROM (SELECT DISTINCT {trim_sql('bank')} AS bank FROM enriched_reviews WHERE ban
 LEFT JOIN (SELECT bank_name, arg_min(short_name, bank_id) AS short_name FROM bank_apps GROUP BY 1) s
   ON k.bank = s.bank_name
 """
+
+
+def rating_sentiment_mismatch(enriched: DataFrame) -> DataFrame:
+    """Per bank: reviews whose stars contradict their lexicon label.
+
+    ``high_negative`` counts 4- and 5-star reviews labelled negative, ``low_positive``
+    1- and 2-star reviews labelled positive; ``mismatch_share`` is their sum over the
+    bank's rated reviews (null when it has none). Banks are trimmed and labels normalised.
+    """
+    lab = normalize_label(F.col("lexicon_label"))
+    rated = F.col("rating").isNotNull()
+    out = _trimmed_bank(enriched).groupBy("bank").agg(
+        F.count_if(rated).alias("rated"),
+        F.count_if((F.col("rating") >= 4) & (lab == "negative")).alias("high_negative"),
+        F.count_if((F.col("rating") <= 2) & (lab == "positive")).alias("low_positive"))
+    share = F.try_divide(F.col("high_negative") + F.col("low_positive"), F.col("rated"))
+    return out.select("bank", "rated", "high_negative", "low_positive", share.cast("double").alias("mismatch_share"))
+
+
+RATING_SENTIMENT_MISMATCH_SQL = f"""
+WITH t AS (SELECT {trim_sql('bank')} AS bank, rating, lower({trim_sql('lexicon_label')}) AS label FROM enriched_reviews)
+SELECT bank, count(rating) AS rated,
+       count(*) FILTER (WHERE rating >= 4 AND label = 'negative') AS high_negative,
+       count(*) FILTER (WHERE rating <= 2 AND label = 'positive') AS low_positive,
+       CASE WHEN count(rating) > 0 THEN (count(*) FILTER (WHERE rating >= 4 AND label = 'negative')
+            + count(*) FILTER (WHERE rating <= 2 AND label = 'positive')) / count(rating) END AS mismatch_share
+FROM t GROUP BY bank
+"""

@@ -122,3 +122,8 @@ def approx_distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_short_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.bank_short_names(_enriched(spark, data_dir), read_table(spark, data_dir, "bank_apps"))
+
+
+def rating_sentiment_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bank, reviews whose star rating contradicts their lexicon label."""
+    return reports.rating_sentiment_mismatch(_enriched(spark, data_dir))

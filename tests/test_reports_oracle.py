@@ -31,6 +31,7 @@ CASES = {
     "score_pair_grid": (reporting.score_pair_grid, stats.SCORE_PAIR_GRID_SQL),
     "score_correlation": (reporting.score_correlation, stats.SCORE_CORRELATION_SQL),
     "bank_short_names": (reporting.bank_short_names, reports.BANK_SHORT_NAMES_SQL),
+    "rating_sentiment_mismatch": (reporting.rating_sentiment_mismatch, reports.RATING_SENTIMENT_MISMATCH_SQL),
 }
 
 
