@@ -5,7 +5,9 @@ for flagged texts, its stored translation (stream-static joins). Deduplication i
 stateful operator keyed by review id (``applyInPandasWithState``): the state holds the
 first landed row of the id so far, complete or not. When a micro-batch brings a row that
 landed earlier than the kept one, the operator emits changes to the clean table: ``-1``
-for the old row if it was clean, ``+1`` for the new row if it is clean. State lives in
+for the old row if it was clean, ``+1`` for the new row if it is clean. Before the
+shuffle into that operator, each Arrow chunk keeps only its earliest row per id, so a
+review id holding a large share of the rows sends one row per chunk. State lives in
 Spark's checkpointed state store, so the work per micro-batch grows with the batch, not
 with everything seen so far.
 
@@ -101,6 +103,22 @@ def first_landed_changes(key: tuple, frames: Iterator[pd.DataFrame], state: Grou
         yield pd.DataFrame(changes, columns=CHANGE.fieldNames())
 
 
+KEYED = T.StructType([T.StructField("_key", T.StringType()), T.StructField("id", T.StringType()), *KEPT.fields])
+
+
+def earliest_per_key(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Within each Arrow chunk, keep only the earliest landed row of every key.
+
+    A stateless pre-reduction before the shuffle into the stateful operator: a review id
+    holding a large share of the rows sends at most one row per chunk.
+    """
+    for frame in frames:
+        if frame.empty:
+            yield frame
+            continue
+        yield frame.loc[frame.groupby("_key", sort=False)["ingest_seq"].idxmin()]
+
+
 class CleanStream:
     """A restartable cleaning stream from ``landing`` with its outputs below ``root``."""
 
@@ -137,7 +155,8 @@ class CleanStream:
         raw = ops.ingest_store_reviews(source, self.bank_apps)
         rows = ops.translate_each(raw, self.translations).drop("translated")
         keyed = rows.withColumn("_key", F.coalesce(F.col("id"), F.lit(NULL_ID_KEY)))
-        return (keyed.select("_key", "id", *KEPT.fieldNames())
+        reduced = keyed.select("_key", "id", *KEPT.fieldNames()).mapInPandas(earliest_per_key, KEYED)
+        return (reduced
                 .groupBy("_key")
                 .applyInPandasWithState(first_landed_changes, CHANGE, KEPT, "append",
                                         GroupStateTimeout.NoTimeout))
