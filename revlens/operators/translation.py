@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from revlens.functions.text import has_ethiopic
 from revlens.operators.clean import translation_pairs
+from revlens.session import python_workers_see_package
 
 __all__ = ["translation_pairs", "uncovered_texts", "translate_texts", "apply_translations",
            "MarkingTranslator", "marking_translator"]
@@ -76,6 +77,7 @@ def translate_texts(texts: DataFrame, factory: TranslatorFactory, batch_size: in
                         out_dst.append(dst)
             yield pd.DataFrame({"source_text": out_src, "translated_text": out_dst})
 
+    python_workers_see_package(texts.sparkSession)
     spread = texts.repartition(partitions, "source_text") if partitions else texts
     return spread.mapInPandas(run, PAIRS)
 

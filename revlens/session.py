@@ -50,3 +50,22 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the work root that no earlier run used."""
     return work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
+
+
+def python_workers_see_package(spark: SparkSession) -> None:
+    """Let Spark's Python workers import this package from where the driver loads it.
+
+    Arrow UDFs refer to functions of this package by module name. Where the package is
+    installed on every executor this changes nothing; where it is only on the driver's
+    path (a checkout run from another folder, local mode), the folder holding it is
+    added to the Python path that Spark passes to its Python workers.
+    """
+    import os
+
+    import revlens
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(revlens.__file__)))
+    env = spark.sparkContext.environment
+    parts = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in parts:
+        env["PYTHONPATH"] = os.pathsep.join([*parts, root])

@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revlens.operators import clean as ops
+from revlens.session import python_workers_see_package
 from revlens.sources.files import write_parquet
 from revlens.sources.tables import STORE_REVIEWS
 from revlens.sources.warehouse import path_exists
@@ -148,6 +149,7 @@ class CleanStream:
     # ------------------------------------------------------------ the stream
 
     def changes_stream(self) -> DataFrame:
+        python_workers_see_package(self.spark)
         source = (self.spark.readStream.schema(STORE_REVIEWS)
                   .option("maxFilesPerTrigger", str(self.files_per_trigger))
                   .option("recursiveFileLookup", "true")
