@@ -47,52 +47,57 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rarity = _slot_levels(rows, size)
 
     path = fresh_work_path(spark, "llm", "shingle-sets")
-    rows.mapInArrow(_prefixes(size, percent, rarity),
-                    f"id {kind}, n long, set_a long, set_b long, prefix array<long>").write.parquet(path)
+    rows.mapInArrow(_signatures(size, percent, rarity), f"id {kind}, n long, set_a long, set_b long, "
+                    "prefix array<long>, marks binary").write.parquet(path)
     sets = spark.read.parquet(path)
     narrow = sets.select("id", "n", "set_a", "set_b")
     classes = (narrow.where("n > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                .where("first < last").drop("last"))
     copies = narrow.where("n > 0").join(classes, ["set_a", "set_b"]).where("id > first").select("id", "first").distinct()
 
-    keys = (sets.where("id is not null").join(copies, "id", "left_anti")
-            .select("id", "n", F.explode("prefix").alias("key")))
-    met = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
+    keys = (sets.where("id is not null").select("id", "prefix").join(copies, "id", "left_anti")
+            .select("id", F.explode("prefix").alias("key")))
+    met = keys.groupBy("key").agg(F.count("*").alias("docs")).where("docs > 1").select("key")
     path = fresh_work_path(spark, "llm", "met-documents")
-    keys.join(met, "key").distinct().write.parquet(path)
-    links = _links(spark.read.parquet(path), rows, kind, size, percent)
+    keys.join(met, "key").write.parquet(path)
+    links = _links(spark.read.parquet(path), sets.select("id", "n", "marks"), rows, kind, size, percent)
     found = connected_components(links.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b"))))
     return (narrow.join(found, "id", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id")))
 
 
-def _links(met: DataFrame, rows: DataFrame, kind: str, size: int, percent: int) -> DataFrame:
+def _links(met: DataFrame, sets: DataFrame, rows: DataFrame, kind: str, size: int, percent: int) -> DataFrame:
     """Links found in tiles; ``met`` has the documents under each shingle that several share."""
     spark = met.sparkSession
+    met = met.join(sets.dropDuplicates(["id"]), "id")
     # Sets can only link within a factor 100 / percent of each other's size: the same band or
     # the next. A tile has the documents of its own band and, as guests, those of the next.
-    band = F.floor(F.log("n") / F.log(F.lit(100 / percent)) + 1e-9)
-    met = met.withColumn("band", band)
+    met = met.withColumn("band", F.floor(F.log("n") / F.log(F.lit(100 / percent)) + 1e-9))
     seats = met.withColumn("guest", F.lit(False)).unionByName(
         met.withColumn("band", F.col("band") - 1).withColumn("guest", F.lit(True)))
     member = F.xxhash64("id", "guest")
     tiles = (seats.groupBy("key", "band")
-             .agg(F.count("*").alias("seats"), F.count_if(~F.col("guest")).alias("own"), F.sum(F.col("n") + SEAT_LOAD).alias("load"),
+             .agg(F.count("*").alias("seats"), F.count_if(~F.col("guest")).alias("own"),
+                  F.sum(F.col("n") + SEAT_LOAD).alias("load"),
                   F.bit_xor(member).alias("who_a"), F.bit_xor(F.xxhash64(member, F.lit(1))).alias("who_b"))
              .where("seats > 1 and own > 0")
+             # The same documents often meet under many shingles: one tile is enough.
              .groupBy("band", "seats", "who_a", "who_b").agg(F.min("key").alias("key"), F.max("load").alias("load"))
              .select("key", "band", F.ceil(F.col("load") / BLOCK_SHINGLES).cast("int").alias("blocks")))
     seats = seats.join(tiles, ["key", "band"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     seats = (seats.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("id", "guest", "key", "band", "block", F.least("block", "other").alias("i"),
+             .select("id", "n", "marks", "guest", "key", "band", "block", F.least("block", "other").alias("i"),
                      F.greatest("block", "other").alias("j")))
-
-    path = fresh_work_path(spark, "llm", "shingles")
-    (rows.join(met.select("id").distinct(), "id").mapInArrow(_shingles(size), f"id {kind}, shingles array<long>")
-     .dropDuplicates(["id"]).write.parquet(path))
-    return (seats.join(spark.read.parquet(path), "id").groupBy("key", "band", "i", "j")
-            .applyInArrow(_compare(percent), f"a {kind}, b {kind}").distinct())
+    tile = ["key", "band", "i", "j"]
+    path = fresh_work_path(spark, "llm", "possible-links")
+    (seats.groupBy(*tile).applyInArrow(
+        _possible(percent), f"id {kind}, n long, marks binary, guest boolean, key long, band long, block int, i int, j int")
+     .write.parquet(path))
+    seats = spark.read.parquet(path)
+    shingles = (rows.join(seats.select("id").distinct(), "id")
+                .mapInArrow(_shingles(size), f"id {kind}, shingles array<long>").dropDuplicates(["id"]))
+    return seats.join(shingles, "id").groupBy(*tile).applyInArrow(_compare(percent), f"a {kind}, b {kind}").distinct()
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -138,10 +143,24 @@ def _slot_levels(rows: DataFrame, size: int) -> np.ndarray:
     return (8 * np.log2(total + 1)).astype(np.uint64)
 
 
-def _prefixes(size: int, percent: int, rarity: np.ndarray):
+def _lists(values: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.concatenate(([0], np.cumsum([len(x) for x in values]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values).view(np.int64)))
+
+
+def _marks(own: np.ndarray) -> bytes:
+    """A bitmap of hashed shingles, with at least two bits for each of them."""
+    width = max(64, 1 << int(2 * len(own)).bit_length())
+    marks = np.zeros(width, bool)
+    marks[(own & np.uint64(width - 1)).astype(np.int64)] = True
+    return np.packbits(marks, bitorder="little").tobytes()
+
+
+def _signatures(size: int, percent: int, rarity: np.ndarray):
+    """Size, hash, rarest shingles and bitmap of every text's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            n, a, b, prefix = [], [], [], []
+            n, a, b, prefix, marks = [], [], [], [], []
             for own in _sets(part.column("text"), size):
                 spread = mix(own)
                 n.append(len(own))
@@ -150,53 +169,75 @@ def _prefixes(size: int, percent: int, rarity: np.ndarray):
                 keep = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
                 order = (rarity[own >> np.uint64(64 - SLOT_BITS)] << np.uint64(54)) | (own >> np.uint64(10))
                 prefix.append(own[np.argsort(order, kind="stable")[:keep]])
-            offsets = np.concatenate(([0], np.cumsum([len(x) for x in prefix]))).astype(np.int32)
+                marks.append(_marks(own))
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(n, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (a, b)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(prefix).view(np.int64)))],
-                ["id", "n", "set_a", "set_b", "prefix"])
+                [part.column("id"), pa.array(n, pa.int64()),
+                 *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (a, b)), _lists(prefix), pa.array(marks)],
+                ["id", "n", "set_a", "set_b", "prefix", "marks"])
     return run
 
 
 def _shingles(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            own = list(_sets(part.column("text"), size))
-            offsets = np.concatenate(([0], np.cumsum([len(x) for x in own]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(own).view(np.int64)))],
-                ["id", "shingles"])
+                [part.column("id"), _lists(list(_sets(part.column("text"), size)))], ["id", "shingles"])
+    return run
+
+
+class _Tile:
+    """Documents of a tile, or of two blocks of a large one, and which of them may link."""
+
+    def __init__(self, seats: pa.Table, percent: int):
+        self.percent = percent
+        self.ids, self.size, self.guest, self.block = (
+            seats.column(x).to_numpy() for x in ("id", "n", "guest", "block"))
+        marks = [np.frombuffer(x.as_buffer(), np.uint64) for x in seats.column("marks")]
+        width = min(map(len, marks))
+        # A wider bitmap folds onto a narrower one.
+        self.marks = np.array([np.bitwise_or.reduce(x.reshape(-1, width)) for x in marks])
+        self.two_blocks = self.block.min() != self.block.max()
+
+    def partners(self, i: int, other: np.ndarray) -> np.ndarray:
+        """Those of ``other`` whose overlap with i can reach a link, judged by bit counts."""
+        if self.two_blocks:
+            other = other[self.block[other] != self.block[i]]
+        size, rest, a, b = self.size[i], self.size[other], self.marks[i], self.marks[other]
+        need = -(-self.percent * (size + rest) // (100 + self.percent))
+        only_a = np.bitwise_count(a & ~b).sum(1, dtype=np.int64)
+        only_b = np.bitwise_count(b & ~a).sum(1, dtype=np.int64)
+        return other[np.minimum(size - only_a, rest - only_b) >= need]
+
+    def later(self, i: int) -> np.ndarray:
+        return self.guest | (np.arange(len(self.ids)) > i)
+
+
+def _possible(percent: int):
+    """Seats of documents that may link with another of their tile."""
+    def run(seats: pa.Table) -> pa.Table:
+        tile = _Tile(seats, percent)
+        alive = np.zeros(len(tile.ids), bool)
+        for i in np.flatnonzero(~tile.guest):
+            found = tile.partners(i, np.flatnonzero(tile.later(i)))
+            alive[found] = True
+            alive[i] |= len(found) > 0
+        return seats.filter(pa.array(alive))
     return run
 
 
 def _compare(percent: int):
-    """Links within one tile, or between two blocks of a large one."""
-    def run(tile: pa.Table) -> pa.Table:
-        ids = tile.column("id").to_numpy()
-        guest, block = tile.column("guest").to_numpy(), tile.column("block").to_numpy()
-        sets = [x.values.to_numpy().view(np.uint64) for chunk in tile.column("shingles").chunks for x in chunk]
-        size = np.array([len(x) for x in sets])
-        bits = max(6, int(2 * size.max()).bit_length())
-        marks = np.zeros((len(ids), 1 << bits), bool)
-        for i, own in enumerate(sets):
-            marks[i, (own >> np.uint64(64 - bits)).astype(np.int64)] = True
-        marks = np.packbits(marks, axis=1).view(np.uint64)
+    """Links within a tile, each from a document to the smallest of its group."""
+    def run(seats: pa.Table) -> pa.Table:
+        tile = _Tile(seats, percent)
+        ids, size = tile.ids, tile.size
+        sets = [x.values.to_numpy() for chunk in seats.column("shingles").chunks for x in chunk]
         group = np.arange(len(ids))
-        for i in np.flatnonzero(~guest):
-            other = np.flatnonzero((group != group[i]) & (guest | (np.arange(len(ids)) > i)))
-            if block.min() != block.max():
-                other = other[block[other] != block[i]]
-            need = -(-percent * (size[i] + size[other]) // (100 + percent))  # the least overlap of a link
-            fits = np.minimum(size[i], size[other]) >= need
-            other, need = other[fits], need[fits]
-            most = np.minimum(size[i] - np.bitwise_count(marks[i] & ~marks[other]).sum(1, dtype=np.int64),
-                              size[other] - np.bitwise_count(marks[other] & ~marks[i]).sum(1, dtype=np.int64))
-            for j in other[most >= need]:
-                if group[i] == group[j]:
-                    continue
-                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * both >= percent * (size[i] + size[j] - both):
-                    group[group == group[j]] = group[i]
+        for i in np.flatnonzero(~tile.guest):
+            for j in tile.partners(i, np.flatnonzero(tile.later(i) & (group != group[i]))):
+                if group[i] != group[j]:
+                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * both >= percent * (size[i] + size[j] - both):
+                        group[group == group[j]] = group[i]
         least = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(least, group, ids)
         least = least[group]
