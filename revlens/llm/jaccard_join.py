@@ -3,11 +3,12 @@
 Documents with equal sets form one class; only one of each class goes on. Similar sets must
 share a shingle among their rarest ones (prefix filter), so documents meet under those.
 Shingle frequencies come from a sketch of fixed size. Where documents meet, they are dealt
-into tiles of neighbouring set sizes. In a tile, hashed bitmaps bound the overlap of two
-sets from above; only where the bound allows a link are the sorted sets intersected.
+into tiles of neighbouring set sizes. In a tile, hashed bitmaps bound the overlap of two sets
+from above. Documents that may link by these bounds form families, and only within a family
+are the sorted sets fetched, once for each document, and intersected.
 
 A tile returns a link from every linked document to the smallest one of its group, never all
-pairs. Large tiles are cut into blocks, each pair of blocks being a task of its own.
+pairs. Large tiles and families are cut into blocks, each pair of blocks being its own task.
 """
 
 from __future__ import annotations
@@ -85,19 +86,23 @@ def _links(met: DataFrame, sets: DataFrame, rows: DataFrame, kind: str, size: in
              # The same documents often meet under many shingles: one tile is enough.
              .groupBy("band", "seats", "who_a", "who_b").agg(F.min("key").alias("key"), F.max("load").alias("load"))
              .select("key", "band", F.ceil(F.col("load") / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    seats = seats.join(tiles, ["key", "band"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    seats = (seats.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("id", "n", "marks", "guest", "key", "band", "block", F.least("block", "other").alias("i"),
-                     F.greatest("block", "other").alias("j")))
-    tile = ["key", "band", "i", "j"]
-    path = fresh_work_path(spark, "llm", "possible-links")
-    (seats.groupBy(*tile).applyInArrow(
-        _possible(percent), f"id {kind}, n long, marks binary, guest boolean, key long, band long, block int, i int, j int")
-     .write.parquet(path))
-    seats = spark.read.parquet(path)
-    shingles = (rows.join(seats.select("id").distinct(), "id")
-                .mapInArrow(_shingles(size), f"id {kind}, shingles array<long>").dropDuplicates(["id"]))
-    return seats.join(shingles, "id").groupBy(*tile).applyInArrow(_compare(percent), f"a {kind}, b {kind}").distinct()
+    seats = _blocks(seats.join(tiles, ["key", "band"]))
+    schema = f"a {kind}, b {kind}"
+    families = connected_components(
+        seats.groupBy("key", "band", "i", "j").applyInArrow(_possible(percent), schema).distinct())
+
+    members = (rows.join(families, "id").mapInArrow(_shingles(size), f"id {kind}, family {kind}, shingles array<long>")
+               .dropDuplicates(["id"]))
+    sizes = (families.withColumnRenamed("component", "family").join(sets.select("id", "n"), "id").groupBy("family")
+             .agg(F.ceil(F.sum(F.col("n") + SEAT_LOAD) / BLOCK_SHINGLES).cast("int").alias("blocks")))
+    return _blocks(members.join(sizes, "family")).groupBy("family", "i", "j").applyInArrow(_compare(percent), schema)
+
+
+def _blocks(seats: DataFrame) -> DataFrame:
+    """Deal the documents of large groups into blocks; each goes to all pairs (i, j) with its own."""
+    return (seats.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}))
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -181,68 +186,68 @@ def _shingles(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), _lists(list(_sets(part.column("text"), size)))], ["id", "shingles"])
+                [part.column("id"), part.column("component"), _lists(list(_sets(part.column("text"), size)))],
+                ["id", "family", "shingles"])
     return run
 
 
 class _Tile:
-    """Documents of a tile, or of two blocks of a large one, and which of them may link."""
+    """Documents of a tile, or of two blocks of a large one, joined into groups step by step."""
 
-    def __init__(self, seats: pa.Table, percent: int):
-        self.percent = percent
-        self.ids, self.size, self.guest, self.block = (
-            seats.column(x).to_numpy() for x in ("id", "n", "guest", "block"))
-        marks = [np.frombuffer(x.as_buffer(), np.uint64) for x in seats.column("marks")]
+    def __init__(self, ids: np.ndarray, size: np.ndarray, marks: list[np.ndarray], block: np.ndarray, percent: int):
+        self.ids, self.size, self.block, self.percent = ids, size, block, percent
         width = min(map(len, marks))
         # A wider bitmap folds onto a narrower one.
         self.marks = np.array([np.bitwise_or.reduce(x.reshape(-1, width)) for x in marks])
-        self.two_blocks = self.block.min() != self.block.max()
+        self.two_blocks = block.min() != block.max()
+        self.group = np.arange(len(ids))
 
-    def partners(self, i: int, other: np.ndarray) -> np.ndarray:
-        """Those of ``other`` whose overlap with i can reach a link, judged by bit counts."""
+    def partners(self, i: int, among: np.ndarray) -> np.ndarray:
+        """Documents of other groups whose overlap with i can reach a link, judged by bit counts."""
+        among = among & (self.group != self.group[i])
         if self.two_blocks:
-            other = other[self.block[other] != self.block[i]]
+            among = among & (self.block != self.block[i])
+        other = np.flatnonzero(among)
         size, rest, a, b = self.size[i], self.size[other], self.marks[i], self.marks[other]
         need = -(-self.percent * (size + rest) // (100 + self.percent))
         only_a = np.bitwise_count(a & ~b).sum(1, dtype=np.int64)
         only_b = np.bitwise_count(b & ~a).sum(1, dtype=np.int64)
         return other[np.minimum(size - only_a, rest - only_b) >= need]
 
-    def later(self, i: int) -> np.ndarray:
-        return self.guest | (np.arange(len(self.ids)) > i)
+    def links(self) -> pa.Table:
+        least = np.full(len(self.ids), np.iinfo(np.int64).max)
+        np.minimum.at(least, self.group, self.ids)
+        least = least[self.group]
+        linked = least < self.ids
+        return pa.table({"a": self.ids[linked], "b": least[linked]})
 
 
 def _possible(percent: int):
-    """Seats of documents that may link with another of their tile."""
+    """Links that the bitmaps of a tile do not rule out."""
     def run(seats: pa.Table) -> pa.Table:
-        tile = _Tile(seats, percent)
-        alive = np.zeros(len(tile.ids), bool)
-        for i in np.flatnonzero(~tile.guest):
-            found = tile.partners(i, np.flatnonzero(tile.later(i)))
-            alive[found] = True
-            alive[i] |= len(found) > 0
-        return seats.filter(pa.array(alive))
+        ids, size, guest, block = (seats.column(x).to_numpy() for x in ("id", "n", "guest", "block"))
+        tile = _Tile(ids, size, [np.frombuffer(x.as_buffer(), np.uint64) for x in seats.column("marks")], block, percent)
+        for i in np.flatnonzero(~guest):
+            found = tile.partners(i, guest | (np.arange(len(ids)) > i))
+            tile.group[np.isin(tile.group, tile.group[found])] = tile.group[i]
+        return tile.links()
     return run
 
 
 def _compare(percent: int):
-    """Links within a tile, each from a document to the smallest of its group."""
-    def run(seats: pa.Table) -> pa.Table:
-        tile = _Tile(seats, percent)
-        ids, size = tile.ids, tile.size
-        sets = [x.values.to_numpy() for chunk in seats.column("shingles").chunks for x in chunk]
-        group = np.arange(len(ids))
-        for i in np.flatnonzero(~tile.guest):
-            for j in tile.partners(i, np.flatnonzero(tile.later(i) & (group != group[i]))):
-                if group[i] != group[j]:
+    """Links between the documents of a family, by intersecting their sets."""
+    def run(members: pa.Table) -> pa.Table:
+        sets = [x.values.to_numpy() for chunk in members.column("shingles").chunks for x in chunk]
+        size = np.array([len(x) for x in sets])
+        marks = [np.frombuffer(_marks(x.view(np.uint64)), np.uint64) for x in sets]
+        tile = _Tile(members.column("id").to_numpy(), size, marks, members.column("block").to_numpy(), percent)
+        for i in range(len(sets)):
+            for j in tile.partners(i, np.arange(len(sets)) > i):
+                if tile.group[i] != tile.group[j]:
                     both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                     if 100 * both >= percent * (size[i] + size[j] - both):
-                        group[group == group[j]] = group[i]
-        least = np.full(len(ids), np.iinfo(np.int64).max)
-        np.minimum.at(least, group, ids)
-        least = least[group]
-        linked = least < ids
-        return pa.table({"a": ids[linked], "b": least[linked]})
+                        tile.group[tile.group == tile.group[j]] = tile.group[i]
+        return tile.links()
     return run
 
 
