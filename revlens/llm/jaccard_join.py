@@ -1,7 +1,8 @@
 """Group documents whose sets of word shingles overlap strongly (Jaccard similarity).
 
 Documents with equal sets form one class; only one of each class goes on. Similar sets must
-share a shingle among their rarest ones (prefix filter), so documents meet under those.
+share some of their rarest ones (prefix filter), so documents meet under those, and one that
+meets others under too few of them goes no further.
 Shingle frequencies come from a sketch of fixed size. Where documents meet, they are dealt
 into tiles of neighbouring set sizes. In a tile, hashed bitmaps bound the overlap of two sets
 from above. Documents that may link by these bounds form families, and only within a family
@@ -24,8 +25,9 @@ from revlens.llm.components import connected_components
 from revlens.llm.hashing import Words, mix, text_slices
 from revlens.session import fresh_work_path, python_workers_see_package
 
-SLOT_BITS = 18
+SLOT_BITS = 20
 CHUNK = 1 << 12
+EXTRA = 20  # one shingle in so many is added to the prefix, and as many must be shared
 BLOCK_SHINGLES = 1_000_000  # of one block; a task holds two blocks
 SEAT_LOAD = 250  # what a document counts besides its shingles, so that a block has few documents
 
@@ -70,8 +72,11 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def _links(met: DataFrame, sets: DataFrame, rows: DataFrame, kind: str, size: int, percent: int) -> DataFrame:
     """Links found in tiles; ``met`` has the documents under each shingle that several share."""
-    spark = met.sparkSession
-    met = met.join(sets.dropDuplicates(["id"]), "id")
+    sizes = sets.select("id", "n").distinct()
+    # Two sets that link share n / EXTRA keys of the smaller one, whose n is at least percent of the other's.
+    able = (met.groupBy("id").agg(F.count("*").alias("keys")).join(sizes, "id")
+            .where(F.col("keys") * (100 * EXTRA) >= F.col("n") * percent).drop("keys"))
+    met = met.join(able, "id")
     # Sets can only link within a factor 100 / percent of each other's size: the same band or
     # the next. A tile has the documents of its own band and, as guests, those of the next.
     met = met.withColumn("band", F.floor(F.log("n") / F.log(F.lit(100 / percent)) + 1e-9))
@@ -86,14 +91,14 @@ def _links(met: DataFrame, sets: DataFrame, rows: DataFrame, kind: str, size: in
              # The same documents often meet under many shingles: one tile is enough.
              .groupBy("band", "seats", "who_a", "who_b").agg(F.min("key").alias("key"), F.max("load").alias("load"))
              .select("key", "band", F.ceil(F.col("load") / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    seats = _blocks(seats.join(tiles, ["key", "band"]))
+    seats = _blocks(seats.join(tiles, ["key", "band"])).join(sets.select("id", "marks").dropDuplicates(["id"]), "id")
     schema = f"a {kind}, b {kind}"
     families = connected_components(
         seats.groupBy("key", "band", "i", "j").applyInArrow(_possible(percent), schema).distinct())
 
     members = (rows.join(families, "id").mapInArrow(_shingles(size), f"id {kind}, family {kind}, shingles array<long>")
                .dropDuplicates(["id"]))
-    sizes = (families.withColumnRenamed("component", "family").join(sets.select("id", "n"), "id").groupBy("family")
+    sizes = (families.withColumnRenamed("component", "family").join(sizes, "id").groupBy("family")
              .agg(F.ceil(F.sum(F.col("n") + SEAT_LOAD) / BLOCK_SHINGLES).cast("int").alias("blocks")))
     return _blocks(members.join(sizes, "family")).groupBy("family", "i", "j").applyInArrow(_compare(percent), schema)
 
@@ -118,7 +123,7 @@ def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 def _slot_levels(rows: DataFrame, size: int) -> np.ndarray:
     """How common the shingles of each hash slot are, as eighths of a power of two.
 
-    The counts of all documents are added up in a table of 2**18 slots; only that table
+    The counts of all documents are added up in a table of 2**20 slots; only that table
     reaches the driver. Its use is the order of shingles, which decides speed, not results.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +150,7 @@ def _slot_levels(rows: DataFrame, size: int) -> np.ndarray:
     total = np.zeros(1 << SLOT_BITS, np.int64)
     for chunk, counts in rows.select("text").mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).collect():
         total[chunk * CHUNK:(chunk + 1) * CHUNK] = np.frombuffer(counts, np.int64)
-    return (8 * np.log2(total + 1)).astype(np.uint64)
+    return np.minimum(8 * np.log2(total + 1), 255).astype(np.uint8)
 
 
 def _lists(values: list[np.ndarray]) -> pa.ListArray:
@@ -171,8 +176,8 @@ def _signatures(size: int, percent: int, rarity: np.ndarray):
                 n.append(len(own))
                 a.append(spread.sum(dtype=np.uint64))
                 b.append(mix(spread ^ np.uint64(1)).sum(dtype=np.uint64))
-                keep = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
-                order = (rarity[own >> np.uint64(64 - SLOT_BITS)] << np.uint64(54)) | (own >> np.uint64(10))
+                keep = len(own) - -(-percent * len(own) // 100) - (-len(own) // EXTRA)
+                order = (rarity[own >> np.uint64(64 - SLOT_BITS)].astype(np.uint64) << np.uint64(54)) | (own >> np.uint64(10))
                 prefix.append(own[np.argsort(order, kind="stable")[:keep]])
                 marks.append(_marks(own))
             yield pa.RecordBatch.from_arrays(
