@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.llm.columns import let
 from revlens.session import fresh_work_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -41,20 +42,26 @@ def _kept_runs(rows: DataFrame, window: int) -> DataFrame:
     """
     side = window - RUN
     mask = F.lit((1 << POSITION_BITS) - 1)
-    # One number orders runs by hash, then by position.
-    runs = F.transform(F.sequence(F.lit(0), F.size("words") - RUN), lambda i: F.shiftleft(
-        F.xxhash64(*(F.get("words", i + j) for j in range(RUN))), POSITION_BITS).bitwiseOR(i.cast("long")))
-    least = F.transform(F.sequence(F.lit(1), F.size("words") - window + 1),
-                        lambda i: F.array_min(F.slice("runs", i, window - RUN + 1)))
-    rest = [c for c in rows.columns if c != "words"]
     edge = F.array_repeat(F.lit(None).cast("long"), side)
-    # The words around are cut out before the rows are multiplied.
-    found = F.transform(F.array_distinct("least"), lambda m: F.struct(
-        F.shiftright(m, POSITION_BITS).alias("seed"), m.bitwiseAND(mask).cast("int").alias("at"),
-        F.slice("padded", m.bitwiseAND(mask).cast("int") + 1, 2 * side + RUN).alias("near")))
-    return (rows.where(F.size("words") >= window).withColumn("runs", runs).withColumn("least", least)
-            .withColumn("padded", F.concat(edge, "words", edge))
-            .select(*rest, F.explode(found).alias("run")).select(*rest, "run.*"))
+
+    def runs(words: Column) -> Column:
+        """Every run as one number that orders by hash, then by position."""
+        return F.transform(F.sequence(F.lit(0), F.size(words) - RUN), lambda i: F.shiftleft(
+            F.xxhash64(*(F.get(words, i + j) for j in range(RUN))), POSITION_BITS).bitwiseOR(i.cast("long")))
+
+    def least(runs: Column) -> Column:
+        width = window - RUN + 1
+        return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(runs) - width + 1),
+                                            lambda i: F.array_min(F.slice(runs, i, width))))
+
+    def kept(words: Column) -> Column:
+        return let(F.concat(edge, words, edge), lambda padded: F.transform(let(runs(words), least), lambda m: F.struct(
+            F.shiftright(m, POSITION_BITS).alias("seed"), m.bitwiseAND(mask).cast("int").alias("at"),
+            F.slice(padded, m.bitwiseAND(mask).cast("int") + 1, 2 * side + RUN).alias("near"))))
+
+    rest = [c for c in rows.columns if c != "words"]
+    found = let(F.col("words"), lambda words: F.when(F.size(words) >= window, kept(words)))
+    return rows.select(*rest, F.explode_outer(found).alias("run")).select(*rest, "run.*").where("seed is not null")
 
 
 def _equal_words(same: Column, side: int) -> Column:
@@ -95,8 +102,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     short = stored(items.where(F.size("words").between(1, window - 1))
                    .select("item", F.size("words").alias("n"), F.xxhash64("words").alias("seed"), "words"), "short-items")
     for n in sorted(r.n for r in short.select("n").distinct().collect()):  # fewer than a window
-        runs = F.transform(F.sequence(F.lit(1), F.size("words") - n + 1), lambda i: F.slice("words", i, n))
-        own = (words.where(F.size("words") >= n).select("id", F.posexplode(runs).alias("start", "found"))
+        runs = let(F.col("words"), lambda w: F.when(F.size(w) >= n, F.transform(
+            F.sequence(F.lit(1), F.size(w) - n + 1), lambda i: F.slice(w, i, n))))
+        own = (words.select("id", F.posexplode_outer(runs).alias("start", "found")).where("found is not null")
                .withColumn("seed", F.xxhash64("found")))
         spans = spans.unionByName(own.join(short.where(F.col("n") == n), "seed").where("found = words")
                                   .select("id", "item", "start", (F.col("start") + n).alias("end")))

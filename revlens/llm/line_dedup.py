@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.llm.columns import let
 from revlens.session import fresh_work_path
 
 WHITE = " \t\n\x0b\f\r"
@@ -74,7 +75,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
     path = fresh_work_path(spark, "llm", "line-keys")
     (docs.where(F.col(id_col).isNotNull())
-     .select(F.col(id_col).alias("id"), F.posexplode(lines).alias("line", "content"))
+     .select(F.col(id_col).alias("id"), F.posexplode_outer(lines).alias("line", "content"))
      .select("id", "line", _key(F.col("content")).alias("key")).where(F.length("key") >= min_chars)
      .select("id", "line", F.xxhash64("key").alias("key_a"), F.xxhash64(F.lit(1), "key").alias("key_b"),
              F.pmod(F.xxhash64("id"), F.lit(batches)).alias("batch"))
@@ -92,10 +93,10 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), lines.alias("lines"))
     # What stays are the slices between dropped lines.
     edges = F.concat(F.array(F.lit(-1)), F.col("dropped"), F.array(F.size("lines")))
-    between = F.transform(F.sequence(F.lit(0), F.size("dropped")), lambda i: F.slice(
-        "lines", F.get("edges", i) + 2, F.get("edges", i + 1) - F.get("edges", i) - 1))
+    between = let(edges, lambda e: F.transform(F.sequence(F.lit(0), F.size("dropped")), lambda i: F.slice(
+        "lines", F.get(e, i) + 2, F.get(e, i + 1) - F.get(e, i) - 1)))
     kept = F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(F.flatten(between))
-    return (rows.join(dropped, "id", "left").withColumn("edges", edges)
+    return (rows.join(dropped, "id", "left")
             .select("row.*", F.array_join(kept, "\n").alias("kept_text_"), F.size("lines").cast("long").alias("n_lines_"),
                     F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped_"))
             .drop("kept_text", "n_lines", "n_dropped")
