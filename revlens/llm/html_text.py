@@ -210,9 +210,12 @@ def train_element_model(pages: int = 300) -> BoostedTrees:
     return fit(np.concatenate([features(p) for p in parsed]), np.concatenate([element_labels(p) for p in parsed]))
 
 
-def main_text(html: str | None, model: BoostedTrees) -> str:
-    page = parse(html or "")
-    return _text(page, choose(page, model.score(features(page))))
+def main_texts(pages: list[str | None], model: BoostedTrees) -> list[str]:
+    """Main text of each page; all their elements are scored together."""
+    parsed = [parse(html or "") for html in pages]
+    odds = model.score(np.concatenate([features(page) for page in parsed]))
+    ends = np.cumsum([len(page) for page in parsed])
+    return [_text(page, choose(page, own)) for page, own in zip(parsed, np.split(odds, ends[:-1]))]
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
@@ -227,7 +230,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            texts = [main_text(html, model) for html in part.column("text").to_pylist()]
+            texts = main_texts(part.column("text").to_pylist(), model)
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(texts, pa.string())], ["id", "text"])
 
     return rows.mapInArrow(run, f"id {kind}, text string").withColumnRenamed("id", id_col)

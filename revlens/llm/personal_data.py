@@ -204,5 +204,6 @@ def documents_personal_data(spark, sf_dir: str) -> DataFrame:
     """Where every document holds personal data."""
     found = find_personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    counts = [F.size(F.filter("fixed", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS[:4]]
+    count = lambda kind: F.size(F.filter("fixed", lambda s: s.kind == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(line("fixed"), 256).alias("base_sha256"), line("spans").alias("spans"))

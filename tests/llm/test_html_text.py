@@ -3,7 +3,7 @@
 import re
 from html import unescape
 
-from revlens.llm.html_text import _text, element_labels, extract_text, main_text, parse, train_element_model, training_pages
+from revlens.llm.html_text import _text, element_labels, extract_text, main_texts, parse, train_element_model, training_pages
 
 
 def test_held_out_layouts():
@@ -11,7 +11,7 @@ def test_held_out_layouts():
     right = 0
     for html in training_pages(200, seed=99):
         page = parse(html)
-        right += main_text(re.sub(" data-keep=0", "", html), model) == _text(page, element_labels(page) > 0)
+        right += main_texts([re.sub(" data-keep=0", "", html)], model)[0] == _text(page, element_labels(page) > 0)
     assert right >= 190
 
 
