@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_ENTRIES = 200_000
+DEFAULT_MAX_ENTRIES = 1_000  # map lookups read entry by entry; beyond this a join is faster
 BROADCAST_MAX_ROWS = 1_000_000
 
 
@@ -20,32 +20,9 @@ class TableTooLarge(ValueError):
     """A lookup table exceeds the size allowed for an in-task lookup."""
 
 
-# Lookup tables collected in this process, keyed by plan: (plan hash, limit) -> [(df, rows)].
-_COLLECTED: dict[tuple[int, int], list] = {}
-
-
-def clear_cache() -> None:
-    """Forget collected lookup tables (for instance after they were rewritten)."""
-    _COLLECTED.clear()
-
-
-def _cached(df: DataFrame, limit: int, compute):
-    key = (df.semanticHash(), limit)
-    for other, value in _COLLECTED.get(key, []):
-        if other.sameSemantics(df):
-            return value
-    value = compute()
-    _COLLECTED.setdefault(key, []).append((df, value))
-    return value
-
-
 def collect_bounded(df: DataFrame, max_rows: int) -> list:
-    """Collect at most ``max_rows`` rows; raise ``TableTooLarge`` when there are more.
-
-    A lookup table collected once is reused for plans that read the same data the
-    same way.
-    """
-    rows = _cached(df, max_rows, lambda: df.limit(max_rows + 1).collect())
+    """Collect at most ``max_rows`` rows; raise ``TableTooLarge`` when there are more."""
+    rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise TableTooLarge(f"lookup table has more than {max_rows} rows")
     return rows
@@ -53,7 +30,7 @@ def collect_bounded(df: DataFrame, max_rows: int) -> list:
 
 def bounded_count(df: DataFrame, max_rows: int) -> int:
     """Row count of ``df``, counting no further than ``max_rows + 1``."""
-    return _cached(df, -max_rows - 1, lambda: df.limit(max_rows + 1).count())
+    return df.limit(max_rows + 1).count()
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
