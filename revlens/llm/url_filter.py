@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.session import fresh_work_path
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Host and path start, and the verdict for addresses of the host and its subdomains.
 RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -64,6 +66,9 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: tuple[tuple[str, s
                     .select("host", "template", "part", F.col("part").alias("own")))
         known = known.join(branches, ["host", "template", "part"], "left").withColumn("template", F.concat(
             "template", F.when(F.col("part").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("own", F.lit("*")))))).drop("part", "own")
+        path = fresh_work_path(pages.sparkSession, "llm", f"url-templates-{level}")
+        known.write.parquet(path)  # else every level would repeat the plans of those before it
+        known = pages.sparkSession.read.parquet(path)
     overall = known.agg((F.coalesce(F.sum("blocked"), F.lit(0)) / F.greatest(F.sum("labelled"), F.lit(1))).alias("overall"))
     purity = (F.sum("blocked") + prior * F.first("overall")) / (F.sum("labelled") + prior)
     judged = (known.join(F.broadcast(overall)).groupBy("host", "template").agg((purity >= reject).alias("rejected")))
