@@ -228,6 +228,18 @@ def clean_reviews(store: DataFrame, bank_apps: DataFrame, translations: DataFram
                     "bank", "source"))
 
 
+def surviving_rows(store: DataFrame) -> DataFrame:
+    """``ingest_seq`` of the rows that :func:`clean_reviews` keeps, found without their texts.
+
+    An id's first row survives when it is also the id's first complete row. Translation
+    never makes a text null, so it does not matter here.
+    """
+    complete = F.col("content").isNotNull() & F.col("score").isNotNull()
+    return (store.groupBy("review_id").agg(
+        F.min("ingest_seq").alias("ingest_seq"), F.min(F.when(complete, F.col("ingest_seq"))).alias("first_complete"))
+        .where(F.col("ingest_seq") == F.col("first_complete")).select("ingest_seq"))
+
+
 CLEAN_REVIEWS_SQL = """
 WITH b AS (SELECT app_id, arg_min(bank_name, bank_id) AS bank FROM bank_apps GROUP BY app_id),
 t AS (SELECT source_text, min(translated_text) AS translated_text FROM translations GROUP BY 1),
@@ -267,23 +279,16 @@ SELECT (SELECT count(*) FROM store_reviews) AS original,
 """
 
 
-def cleaning_counts(translated: DataFrame) -> DataFrame:
-    """Row accounting plus the number of texts replaced, in one pass.
+def cleaning_counts(store: DataFrame, translations: DataFrame) -> DataFrame:
+    """Row accounting and the number of texts replaced, one row (``measure``, ``rows``) for each count.
 
-    ``translated`` is the raw review table after :func:`translate_flagged` (columns
-    ``id``, ``ingest_seq``, ``review``, ``rating``, ``translated``).
+    Texts are not translated for this: flagged ones are counted, then looked up once each.
     """
-    incomplete = F.col("review").isNull() | F.col("rating").isNull()
-    per_id = translated.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("translated")).alias("t"),
-        F.min(F.struct(F.col("ingest_seq"), incomplete.alias("incomplete"))).alias("w"))
-    return (per_id.agg(F.sum("n").alias("original"), F.count(F.lit(1)).alias("groups"),
-                       F.count_if(F.col("w.incomplete")).alias("nulls"), F.sum("t").alias("translated"))
-            .select(F.coalesce("original", F.lit(0)).cast("long").alias("original"),
-                    (F.coalesce("original", F.lit(0)) - F.col("groups")).cast("long").alias("duplicates"),
-                    F.col("nulls").cast("long").alias("nulls"),
-                    (F.col("groups") - F.col("nulls")).cast("long").alias("final"),
-                    F.coalesce("translated", F.lit(0)).cast("long").alias("translated")))
+    flagged = store.where(has_ethiopic(F.col("content"))).groupBy(F.col("content").alias("source_text")).count()
+    known = translation_pairs(translations).where(F.col("translated_text").isNotNull())
+    replaced = flagged.join(known, "source_text").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("rows"))
+    return (cleaning_audit(store).unpivot([], None, "measure", "rows")
+            .unionByName(replaced.select(F.lit("translated").alias("measure"), "rows")))
 
 
 def duplicate_id_count(store: DataFrame) -> DataFrame:

@@ -84,24 +84,27 @@ def translate_texts(texts: DataFrame, factory: TranslatorFactory, batch_size: in
 
 def apply_translations(store: DataFrame, pairs: DataFrame) -> DataFrame:
     """Store rows with flagged texts replaced by their translation where one exists."""
-    pairs = translation_pairs(pairs)
-    joined = store.join(pairs, (F.col("content") == F.col("source_text")) & has_ethiopic(F.col("content")), "left")
-    return joined.select("ingest_seq", F.coalesce("translated_text", "content").alias("review"),
-                         F.col("translated_text").isNotNull().alias("translated"))
+    flagged = F.coalesce(has_ethiopic(F.col("content")), F.lit(False))
+    rows = store.select("ingest_seq", F.col("content").alias("source_text"), flagged.alias("flagged"))
+    # Only flagged rows take part in the join, so no other text is shuffled.
+    found = rows.where("flagged").join(translation_pairs(pairs), "source_text", "left")
+    rest = rows.where("not flagged").withColumn("translated_text", F.lit(None).cast("string"))
+    return found.unionByName(rest).select("ingest_seq", F.coalesce("translated_text", "source_text").alias("review"),
+                                          F.col("translated_text").isNotNull().alias("translated"))
 
 
 class MarkingTranslator:
     """A stand-in backend for dry runs: it tags each text instead of translating it.
 
-    It fails on texts longer than ``max_chars``, so fallback paths are exercised too.
+    With ``max_chars`` it fails on longer texts, as backends with a length limit do.
     """
 
-    def __init__(self, tag: str = "[en] ", max_chars: int = 120):
+    def __init__(self, tag: str = "[en] ", max_chars: int | None = None):
         self.tag = tag
         self.max_chars = max_chars
 
     def __call__(self, texts: Sequence[str]) -> list[str]:
-        if any(len(t) > self.max_chars for t in texts):
+        if self.max_chars is not None and any(len(t) > self.max_chars for t in texts):
             raise ValueError("text too long for this backend")
         return [self.tag + t for t in texts]
 

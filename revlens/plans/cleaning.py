@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,6 @@ from revlens.sources.files import sink_by_bank as write_by_bank
 from revlens.sources.files import new_version_path, write_parquet, write_version
 from revlens.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
@@ -27,7 +23,7 @@ def detect_ethiopic(spark: SparkSession, data_dir: str) -> DataFrame:
 def translate_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     out = clean.translate_store(_t(spark, data_dir, "store_reviews"), _t(spark, data_dir, "translations"))
     out = write_version(out, work_path(spark, "tables", "translated_reviews"))
-    log.info("texts translated: %d", out.where(F.col("translated")).count())
+    write_version(out.agg(F.count_if("translated").alias("translated")), work_path(spark, "reports", "translated_reviews"))
     return out
 
 
@@ -95,14 +91,10 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     The clean table is written once and every later step reads the written table, which
     also cuts the lineage of the plan.
     """
-    store = _t(spark, data_dir, "store_reviews")
-    translations = _t(spark, data_dir, "translations")
     table = write_version(clean_reviews_table(spark, data_dir), work_path(spark, "tables", "clean_reviews"))
     write_by_bank(table, new_version_path(work_path(spark, "tables", "clean_reviews_by_bank")))
-    raw = clean.translate_flagged(clean.ingest_store_reviews(store, _t(spark, data_dir, "bank_apps")), translations)
-    counts = clean.cleaning_counts(raw).first()
-    log.info("texts translated: %d; original %d, duplicates %d, nulls %d, final %d",
-             counts["translated"], counts["original"], counts["duplicates"], counts["nulls"], counts["final"])
+    write_version(clean.cleaning_counts(_t(spark, data_dir, "store_reviews"), _t(spark, data_dir, "translations")),
+                  work_path(spark, "reports", "cleaning_counts"))
     return table
 
 
@@ -114,24 +106,32 @@ def sink_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finalize_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gapless 1-based ids in landing order for the clean reviews (written, then numbered)."""
-    table = write_parquet(clean_reviews_table(spark, data_dir), fresh_work_path(spark, "tables", "clean_for_ids"))
-    return clean.gapless_ids(table.select("ingest_seq")).select("ingest_seq", "review_id")
+    """Gapless 1-based ids in landing order for the clean reviews."""
+    kept = write_parquet(clean.surviving_rows(_t(spark, data_dir, "store_reviews")),
+                         fresh_work_path(spark, "tables", "rows_to_number"))
+    return clean.gapless_ids(kept).select("ingest_seq", "review_id")
 
 
-def translate_via_backend(spark: SparkSession, data_dir: str, factory=None) -> DataFrame:
-    """Translate uncovered flagged texts through a backend, cache the results, apply them.
+def translate_via_backend(spark: SparkSession, data_dir: str, factory=None,
+                          cache: str = "translation_cache") -> DataFrame:
+    """Translate flagged texts without a stored translation through a backend, and apply the results.
 
-    The cache starts as the stored translations and grows by the backend's results;
-    rows whose text the backend could not translate keep the original.
+    Results are appended to the table ``cache`` in the work folder, which later runs read
+    first, so no text is sent again once it succeeded. Use another ``cache`` for another
+    backend. Stored translations come before cached ones; rows whose text the backend could
+    not translate keep the original and are tried again by the next run.
     """
     factory = factory or translation.marking_translator
     store = _t(spark, data_dir, "store_reviews")
-    cache_path = fresh_work_path(spark, "tables", "translation_cache")
-    cache = write_parquet(translation.translation_pairs(_t(spark, data_dir, "translations")), cache_path)
-    new = translation.translate_texts(translation.uncovered_texts(store, cache), factory)
-    new.write.mode("append").parquet(cache_path)
-    cache = spark.read.schema(cache.schema).parquet(cache_path)
-    out = write_version(translation.apply_translations(store, cache), work_path(spark, "tables", "backend_translated"))
-    log.info("texts translated: %d", out.where(F.col("translated")).count())
+    stored = translation.translation_pairs(_t(spark, data_dir, "translations"))
+    path = work_path(spark, "tables", cache)
+    spark.createDataFrame([], translation.PAIRS).write.mode("ignore").parquet(path)
+
+    def known() -> DataFrame:
+        cached = spark.read.schema(translation.PAIRS).parquet(path)
+        return stored.unionByName(cached.join(stored.select("source_text"), "source_text", "left_anti"))
+
+    translation.translate_texts(translation.uncovered_texts(store, known()), factory).write.mode("append").parquet(path)
+    out = write_version(translation.apply_translations(store, known()), work_path(spark, "tables", "backend_translated"))
+    write_version(out.agg(F.count_if("translated").alias("translated")), work_path(spark, "reports", "backend_translated"))
     return out

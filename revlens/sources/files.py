@@ -36,7 +36,7 @@ def write_version(df: DataFrame, base: str) -> DataFrame:
     """Write ``df`` as the newest version of the table at ``base`` and return it read back.
 
     Earlier versions stay where they are; readers take the newest complete version
-    (:func:`latest_version`), so a new version replaces the earlier ones for them.
+    (:func:`read_latest`), so a new version replaces the earlier ones for them.
     """
     return write_parquet(df, new_version_path(base))
 
@@ -55,6 +55,14 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return None
 
 
+def read_latest(spark: SparkSession, base: str) -> DataFrame:
+    """The newest complete version of the table at ``base``, without the rows of earlier ones."""
+    path = latest_version(spark, base)
+    if path is None:
+        raise FileNotFoundError(f"no complete version below {base}")
+    return spark.read.parquet(path)
+
+
 # On reading, the parser reports an unquoted empty field as this marker, which then
 # becomes null; a quoted empty field stays the empty string.
 _READ_NULL_MARKER = "\u0000null\u0000"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 import pytest
 
@@ -44,7 +45,9 @@ def test_cleaning_matches_sql(spark, data_root, name, folder):
 def test_translate_via_backend(spark, data_root):
     from revlens.operators import translation
     d = f"{data_root}/sf0.01"
-    out = {r["ingest_seq"]: r for r in cleaning.translate_via_backend(spark, d).collect()}
+    capped = lambda: translation.MarkingTranslator(max_chars=120)
+    cache = f"capped-{uuid.uuid4().hex}"
+    out = {r["ingest_seq"]: r for r in cleaning.translate_via_backend(spark, d, capped, cache).collect()}
     con = duck(d)
     stored = dict(con.execute("SELECT source_text, min(translated_text) FROM translations GROUP BY 1").fetchall())
     rows = con.execute("SELECT ingest_seq, content FROM store_reviews").fetchall()
@@ -69,6 +72,33 @@ def test_translate_via_backend(spark, data_root):
     assert len(pairs) == texts.count() == len({p["source_text"] for p in pairs})
 
 
+def test_translated_texts_are_never_sent_again(spark, data_root):
+    from revlens.operators import translation
+    d, cache = f"{data_root}/sf0.001", f"lasting-{uuid.uuid4().hex}"
+    first = rows_of_spark(cleaning.translate_via_backend(spark, d, translation.marking_translator, cache))
+    assert any(text and text.startswith("[en] ") for _, text, _ in first)
+
+    def other():
+        return lambda texts: ["sent again" for _ in texts]
+    assert_same_rows(rows_of_spark(cleaning.translate_via_backend(spark, d, other, cache)), first)
+
+
+def test_readers_get_the_newest_output(spark, data_root):
+    from revlens.session import work_path
+    from revlens.sources.files import read_latest
+    d = f"{data_root}/sf0.001"
+    runs = [cleaning.ingest_store_reviews(spark, d).count() for _ in range(2)]
+    assert read_latest(spark, work_path(spark, "tables", "raw_reviews")).count() == runs[0] == runs[1]
+    for _ in range(2):
+        table = cleaning.clean_reviews(spark, d)
+    by_bank = read_latest(spark, work_path(spark, "tables", "clean_reviews_by_bank"))
+    assert by_bank.count() == table.where("bank is not null").count()
+    counts = dict(map(tuple, read_latest(spark, work_path(spark, "reports", "cleaning_counts")).collect()))
+    assert counts["final"] == table.count()
+    with pytest.raises(FileNotFoundError):
+        read_latest(spark, work_path(spark, "tables", "never_written"))
+
+
 def read_store(spark, d):
     from revlens.sources.tables import read_table
     return read_table(spark, d, "store_reviews")
@@ -103,11 +133,9 @@ def test_cleaning_counts_agree(spark, data_root, folder):
     from revlens.operators import clean as ops
     from revlens.sources.tables import read_table
     d = f"{data_root}/{folder}"
-    store = read_table(spark, d, "store_reviews")
-    raw = ops.translate_flagged(ops.ingest_store_reviews(store, read_table(spark, d, "bank_apps")),
-                                read_table(spark, d, "translations"))
-    counts = ops.cleaning_counts(raw).first()
+    counts = ops.cleaning_counts(read_table(spark, d, "store_reviews"), read_table(spark, d, "translations"))
+    counts = dict(map(tuple, counts.collect()))
     audit = rows_of_duck(duck(d), clean.CLEANING_AUDIT_SQL)[0]
-    assert tuple(counts)[:4] == audit
+    assert tuple(counts[name] for name in ("original", "duplicates", "nulls", "final")) == audit
     translated = rows_of_duck(duck(d), f"SELECT count(*) FROM ({clean.TRANSLATE_FLAGGED_SQL}) WHERE translated")[0][0]
     assert counts["translated"] == translated
