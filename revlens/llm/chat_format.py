@@ -45,8 +45,9 @@ def turns_as_replies(turns: DataFrame, conv_col: str = "conv_id", turn_col: str
 def reply_paths(messages: DataFrame) -> DataFrame:
     """All root-to-leaf paths: ``tree``, ``leaf`` and ``path``, the message numbers from the root.
 
-    ``messages`` has ``tree``, ``message`` (unique in its tree) and ``parent`` (null for a root).
-    A parent that is missing makes its replies roots.
+    ``messages`` has ``tree`` (never null), ``message`` and ``parent`` (null for a root), one row
+    for each message. A parent that is missing makes its replies roots. Replies that lead into a
+    circle have no root and give no path.
     """
     spark = messages.sparkSession
 
@@ -55,6 +56,7 @@ def reply_paths(messages: DataFrame) -> DataFrame:
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
+    simple = lambda column: F.size(F.array_distinct(column)) == F.size(column)  # else it runs in a circle
     nodes = messages.select("tree", "message", "parent")
     known = nodes.select("tree", F.col("message").alias("parent"), F.lit(True).alias("there"))
     # ``steps`` leads from a message up to, but without, ``top``.
@@ -69,10 +71,11 @@ def reply_paths(messages: DataFrame) -> DataFrame:
             return paths.select("tree", "leaf", F.reverse("path").alias("path"))
         upper = jumps.select("tree", F.col("message").alias("top"), F.col("top").alias("next"), F.col("steps").alias("more"))
         more = F.coalesce("more", F.array().cast("array<long>"))
-        paths = paths.join(upper, ["tree", "top"], "left").select(
-            "tree", "leaf", F.col("next").alias("top"), F.concat("path", more).alias("path"))
-        jumps = stored(jumps.join(upper, ["tree", "top"], "left").select(
-            "tree", "message", F.col("next").alias("top"), F.concat("steps", more).alias("steps")))
+        goes_on = F.col("top").isNull() | F.col("more").isNotNull()
+        paths = paths.join(upper, ["tree", "top"], "left").where(goes_on).select(
+            "tree", "leaf", F.col("next").alias("top"), F.concat("path", more).alias("path")).where(simple("path"))
+        jumps = stored(jumps.join(upper, ["tree", "top"], "left").where(goes_on).select(
+            "tree", "message", F.col("next").alias("top"), F.concat("steps", more).alias("steps")).where(simple("steps")))
 
 
 def format_best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
@@ -81,8 +84,12 @@ def format_best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     Returns ``tree``, ``leaf``, ``rank``, ``formatted`` and ``loss_mask``: the spans (``start``,
     ``size``, in code points) of the assistant's texts. Null texts and roles count as empty;
     colons and line feeds in roles are dropped. Null scores count as 0. Extra columns are ignored.
+    Messages without a tree form one tree; rows without a message number are left out, and of
+    rows that repeat a number the least counts.
     """
-    messages = messages.select("tree", "message", "parent", "role", "text", "score")
+    # Inside a struct a null tree equals itself in joins.
+    messages = (messages.where("message is not null").groupBy(F.struct("tree").alias("tree"), "message")
+                .agg(F.min(F.struct("parent", "role", "text", "score")).alias("row")).select("tree", "message", "row.*"))
     places = reply_paths(messages).select("tree", "leaf", F.posexplode("path").alias("place", "message"))
     role = F.translate(F.coalesce("role", F.lit("")), ":\n", "")
     head = F.concat(F.lit(OPEN), role, F.lit(": "))
@@ -98,7 +105,7 @@ def format_best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         F.when(t.learn, F.concat(a.spans, F.array(F.struct((a.at + t.head).alias("start"), t.size.alias("size")))))
         .otherwise(a.spans).alias("spans")), lambda a: a.spans)
     return paths.withColumn("rank", rank).where(F.col("rank") <= per_tree).select(
-        "tree", "leaf", "rank", F.array_join(F.transform("turns", lambda t: t.shown), "").alias("formatted"), mask.alias("loss_mask"))
+        "tree.tree", "leaf", "rank", F.array_join(F.transform("turns", lambda t: t.shown), "").alias("formatted"), mask.alias("loss_mask"))
 
 
 def read_back(formatted: DataFrame) -> DataFrame:

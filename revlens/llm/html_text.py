@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from revlens.llm.boosting import BoostedTrees, fit
 from revlens.llm.hashing import text_slices
@@ -218,26 +219,26 @@ def main_texts(pages: list[str | None], model: BoostedTrees) -> list[str]:
     return [_text(page, choose(page, own)) for page, own in zip(parsed, np.split(odds, ends[:-1]))]
 
 
-def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """Main text of every page: the id and ``text``, one line for each block.
+def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """Replace the column of pages by ``text``, their main text, one line for each block.
 
-    Null and empty pages give an empty text. Pages are read alone, so repeated rows and null
-    ids need no care; other columns are ignored.
+    Null and empty pages give an empty text. Pages are read alone and keep their other columns,
+    so repeated rows and null ids need no care; an input column ``text`` is replaced.
     """
     python_workers_see_package(pages.sparkSession)
-    rows = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("text"))
-    kind, model = rows.schema["id"].dataType.simpleString(), train_element_model()
+    others = [F.col(c) for c in pages.columns if c not in (html_col, "text")]
+    rows = pages.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), F.col(html_col).alias("text"))
+    model = train_element_model()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             texts = main_texts(part.column("text").to_pylist(), model)
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(texts, pa.string())], ["id", "text"])
+            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    return rows.mapInArrow(run, f"id {kind}, text string").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, StructType([rows.schema["row"], StructField("text", StringType())])).select("row.*", "text").drop("_")
 
 
 def page_texts(spark, sf_dir: str) -> DataFrame:
     """The article text of every page."""
-    pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
-    texts = extract_text(pages)
-    return pages.select("page_id", "url").join(texts, "page_id").select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url", "html")
+    return extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
