@@ -1,8 +1,8 @@
 """Turn reply trees into conversations in one text format, with the loss mask for training.
 
 Replies point at the message they answer. Every path from a tree's root to a leaf is one
-possible conversation. Paths are found from the leaves by self-joins that double their length
-each round; the best scored ones of each tree are formatted.
+possible conversation. Self-joins of the replies, each twice as far-reaching as the last, lead
+from every leaf to all messages above it; the best scored paths of each tree are formatted.
 
 A turn is ``### role: text`` and a closing line ``</turn>``. Control strings inside texts get
 a backslash, one more than they have already, so the format reads back exactly. All steps are
@@ -43,7 +43,9 @@ def turns_as_replies(turns: DataFrame, conv_col: str = "conv_id", turn_col: str
 
 
 def reply_paths(messages: DataFrame) -> DataFrame:
-    """All root-to-leaf paths: ``tree``, ``leaf`` and ``path``, the message numbers from the root.
+    """All root-to-leaf paths, a row for each message on them: ``tree``, ``leaf``, ``message``, ``place``.
+
+    ``place`` is 0 for the leaf, -1 for the message that it answers, and so on to the root.
 
     ``messages`` has ``tree`` (never null), ``message`` and ``parent`` (null for a root), one row
     for each message. A parent that is missing makes its replies roots. Replies that lead into a
@@ -56,26 +58,25 @@ def reply_paths(messages: DataFrame) -> DataFrame:
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    simple = lambda column: F.size(F.array_distinct(column)) == F.size(column)  # else it runs in a circle
-    nodes = messages.select("tree", "message", "parent")
-    known = nodes.select("tree", F.col("message").alias("parent"), F.lit(True).alias("there"))
-    # ``steps`` leads from a message up to, but without, ``top``.
-    jumps = stored(nodes.join(known, ["tree", "parent"], "left").select(
-        "tree", "message", F.when(F.col("there"), F.col("parent")).alias("top"), F.array("message").alias("steps")))
-    answered = jumps.select("tree", F.col("top").alias("message")).where("message is not null").distinct()
-    paths = jumps.join(answered, ["tree", "message"], "left_anti").select(
-        "tree", F.col("message").alias("leaf"), "top", F.col("steps").alias("path"))
-    while True:
-        paths = stored(paths)
-        if paths.where("top is not null").isEmpty():
-            return paths.select("tree", "leaf", F.reverse("path").alias("path"))
-        upper = jumps.select("tree", F.col("message").alias("top"), F.col("top").alias("next"), F.col("steps").alias("more"))
-        more = F.coalesce("more", F.array().cast("array<long>"))
-        goes_on = F.col("top").isNull() | F.col("more").isNotNull()
-        paths = paths.join(upper, ["tree", "top"], "left").where(goes_on).select(
-            "tree", "leaf", F.col("next").alias("top"), F.concat("path", more).alias("path")).where(simple("path"))
-        jumps = stored(jumps.join(upper, ["tree", "top"], "left").where(goes_on).select(
-            "tree", "message", F.col("next").alias("top"), F.concat("steps", more).alias("steps")).where(simple("steps")))
+    nodes = stored(messages.select("tree", "message", "parent"))
+    largest = nodes.groupBy("tree").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+    # jumps[k] leads from a message to the one 2**k steps above it, where there is one.
+    jump = stored(nodes.join(nodes.select("tree", F.col("message").alias("parent")), ["tree", "parent"])
+                  .select("tree", "message", F.col("parent").alias("above")))
+    answered, jumps = jump.select("tree", F.col("above").alias("message")), []
+    while not jump.isEmpty() and 1 << len(jumps) < largest:
+        jumps.append(jump)
+        jump = stored(jump.join(jump.select("tree", F.col("message").alias("above"), F.col("above").alias("next")), ["tree", "above"])
+                      .select("tree", "message", F.col("next").alias("above")))
+    # Who can still jump as far as the largest tree has messages runs in a circle.
+    leaves = (nodes.join(answered, ["tree", "message"], "left_anti").join(jump, ["tree", "message"], "left_anti")
+              .select("tree", F.col("message").alias("leaf"), "message", F.lit(0).alias("place")))
+    # From the widest jump to the narrowest, every message above a leaf is met exactly once.
+    paths = stored(leaves)
+    for k in reversed(range(len(jumps))):
+        paths = paths.unionByName(stored(paths.join(jumps[k], ["tree", "message"]).select(
+            "tree", "leaf", F.col("above").alias("message"), (F.col("place") - (1 << k)).alias("place"))))
+    return paths
 
 
 def format_best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
@@ -90,11 +91,10 @@ def format_best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     # Inside a struct a null tree equals itself in joins.
     messages = (messages.where("message is not null").groupBy(F.struct("tree").alias("tree"), "message")
                 .agg(F.min(F.struct("parent", "role", "text", "score")).alias("row")).select("tree", "message", "row.*"))
-    places = reply_paths(messages).select("tree", "leaf", F.posexplode("path").alias("place", "message"))
     role = F.translate(F.coalesce("role", F.lit("")), ":\n", "")
     head = F.concat(F.lit(OPEN), role, F.lit(": "))
     text = escape(F.coalesce("text", F.lit("")))
-    turns = places.join(messages, ["tree", "message"]).select("tree", "leaf", F.coalesce("score", F.lit(0.0)).alias("score"), F.struct(
+    turns = reply_paths(messages).join(messages, ["tree", "message"]).select("tree", "leaf", F.coalesce("score", F.lit(0.0)).alias("score"), F.struct(
         "place", F.concat(head, text, F.lit(CLOSE)).alias("shown"), (role == "assistant").alias("learn"),
         F.length(head).alias("head"), F.length(text).alias("size")).alias("turn"))
     paths = turns.groupBy("tree", "leaf").agg(F.avg("score").alias("score"), F.sort_array(F.collect_list("turn")).alias("turns"))
