@@ -1,8 +1,8 @@
 """Cleaning of landed review payloads.
 
-The order of the steps matters and follows the batch job: translate flagged texts,
-keep the first landed row of every review id (null ids form one group), drop rows that
-lack text or stars, then reduce timestamps to days. "First" means the smallest
+The order of the steps matters: keep the first landed row of every review id (null ids
+form one group), drop rows that lack text or stars, translate flagged texts, then reduce
+timestamps to days. "First" means the smallest
 ``ingest_seq``, which stands in for file order and makes every result independent of how
 the input is split.
 """
@@ -106,8 +106,8 @@ def translate_flagged(df: DataFrame, translations: DataFrame, text: str = "revie
 def translate_each(df: DataFrame, translations: DataFrame, text: str = "review") -> DataFrame:
     """Like :func:`translate_flagged`, but each row probes the translation table directly.
 
-    For streams, where the distinct flagged texts of the whole input are not known; the
-    table of pairs is broadcast when the translation table is small.
+    Reads its input once, so it also serves streams; the table of pairs is broadcast when
+    the translation table is small.
     """
     pairs = translation_pairs(translations)
     hit = (F.col(text) == F.col("source_text")) & has_ethiopic(F.col(text))
@@ -218,12 +218,25 @@ def normalize_date(store: DataFrame) -> DataFrame:
 NORMALIZE_DATE_SQL = 'SELECT ingest_seq, CAST("at" AS DATE) AS date FROM store_reviews'
 
 
+def drop_repeats(store: DataFrame) -> DataFrame:
+    """Payloads without those whose review id landed before (null ids form one group).
+
+    Only ids and row numbers are aggregated; texts are joined with the ids that repeat.
+    """
+    repeated = (store.groupBy(F.col("review_id").alias("_id"))
+                .agg(F.min("ingest_seq").alias("_first"), F.max("ingest_seq").alias("_last"))
+                .where("_first < _last").drop("_last"))
+    return (store.join(repeated, F.col("review_id").eqNullSafe(F.col("_id")), "left")
+            .where("_first is null or ingest_seq = _first").drop("_id", "_first"))
+
+
 def clean_reviews(store: DataFrame, bank_apps: DataFrame, translations: DataFrame) -> DataFrame:
-    """Landed payloads to the clean review table: translate, keep first per id, drop incomplete, days."""
-    raw = ingest_store_reviews(store, bank_apps)
-    translated = translate_flagged(raw, translations).drop("translated")
-    kept = first_per_key(translated, "id")
-    return (drop_incomplete(kept, "review", "rating")
+    """Landed payloads to the clean review table: keep first per id, drop incomplete, translate, days.
+
+    Translation never makes a text null, so only the rows that stay are translated.
+    """
+    raw = ingest_store_reviews(drop_incomplete(drop_repeats(store)), bank_apps)
+    return (translate_each(raw, translations)
             .select("ingest_seq", "id", "review", "rating", review_day(F.col("date")).alias("date"),
                     "bank", "source"))
 

@@ -3,7 +3,7 @@
 Payload files are read from a landing folder (oldest first). Each row gets its bank and,
 for flagged texts, its stored translation (stream-static joins). Deduplication is a
 stateful operator keyed by review id (``applyInPandasWithState``): the state holds the
-first landed row of the id so far, complete or not. When a micro-batch brings a row that
+first landed row of the id so far, complete or not, without its text. When a micro-batch brings a row that
 landed earlier than the kept one, the operator emits changes to the clean table: ``-1``
 for the old row if it was clean, ``+1`` for the new row if it is clean. Before the
 shuffle into that operator, each Arrow chunk keeps only its earliest row per id, so a
@@ -40,7 +40,7 @@ from revlens.sources.tables import STORE_REVIEWS
 from revlens.sources.warehouse import path_exists
 from revlens.streaming.markers import list_names, read_marker, write_marker
 
-# The kept row of a review id.
+# A row as it arrives.
 KEPT = T.StructType([
     T.StructField("ingest_seq", T.LongType()),
     T.StructField("review", T.StringType()),
@@ -50,7 +50,16 @@ KEPT = T.StructType([
     T.StructField("source", T.StringType()),
 ])
 
-# A change to the clean table: +1 adds a row, -1 removes it.
+# What the state remembers of the first row of a review id: enough to take it back.
+STATE = T.StructType([
+    T.StructField("ingest_seq", T.LongType()),
+    T.StructField("complete", T.BooleanType()),
+    T.StructField("rating", T.IntegerType()),
+    T.StructField("date", T.TimestampNTZType()),
+    T.StructField("bank", T.StringType()),
+])
+
+# A change to the clean table: +1 adds a row, -1 removes it (and names neither text nor source).
 CHANGE = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("sign", T.IntegerType()),
@@ -95,11 +104,12 @@ def first_landed_changes(key: tuple, frames: Iterator[pd.DataFrame], state: Grou
     if best is None or (kept is not None and kept[0] <= best[0]):
         return
     changes = []
-    if kept is not None and _complete(kept):
-        changes.append((review_id, -1, *kept))
+    if kept is not None and kept[1]:
+        seq, _, rating, date, bank = kept
+        changes.append((review_id, -1, seq, None, rating, date, bank, None))
     if _complete(best):
         changes.append((review_id, 1, *best))
-    state.update(best)
+    state.update((best[0], _complete(best), *best[2:5]))
     if changes:
         yield pd.DataFrame(changes, columns=CHANGE.fieldNames())
 
@@ -160,7 +170,7 @@ class CleanStream:
         reduced = keyed.select("_key", "id", *KEPT.fieldNames()).mapInPandas(earliest_per_key, KEYED)
         return (reduced
                 .groupBy("_key")
-                .applyInPandasWithState(first_landed_changes, CHANGE, KEPT, "append",
+                .applyInPandasWithState(first_landed_changes, CHANGE, STATE, "append",
                                         GroupStateTimeout.NoTimeout))
 
     def _on_batch(self, changes: DataFrame, epoch: int) -> None:
