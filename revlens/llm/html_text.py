@@ -14,7 +14,7 @@ import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache
+from functools import lru_cache
 from html import unescape
 
 import numpy as np
@@ -27,7 +27,9 @@ from revlens.llm.boosting import BoostedTrees, fit
 from revlens.llm.hashing import text_slices
 from revlens.session import python_workers_see_package
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>?", re.DOTALL)
+#: Quoted values of attributes may hold ``>``.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?""", re.DOTALL)
+ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?+""")
 RAW = frozenset(["script", "style", "title", "textarea", "noscript", "template", "iframe", "svg"])
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -90,10 +92,14 @@ def parse(html: str) -> list[Element]:
     return found
 
 
-@cache
-def _hints(tag: str, attributes: str) -> tuple[int, ...]:
-    named = re.findall(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", attributes, re.IGNORECASE)
-    words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(named)).lower()))
+def _names(attributes: str) -> str:
+    """Values of the class, id and role attributes."""
+    return " ".join(value for name, value in ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id", "role"))
+
+
+@lru_cache(maxsize=1 << 12)
+def _hints(tag: str, names: str) -> tuple[int, ...]:
+    words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
     return tuple(int(bool(words & hint)) for hint in HINTS) + tuple(int(tag in group) for group in TAGS)
 
 
@@ -114,7 +120,7 @@ def features(page: list[Element]) -> np.ndarray:
                 total[element.parent] += total[i]
     children = np.array([sum(isinstance(x, int) for x in e.items) for e in page])
     parent = np.maximum([e.parent for e in page], 0)
-    own = np.array([_hints(e.tag, e.attributes if len(e.attributes) < 500 else "") for e in page])
+    own = np.array([_hints(e.tag, _names(e.attributes)) for e in page])
     above = np.zeros_like(own)
     for i in range(1, n):
         above[i] = above[page[i].parent] | own[page[i].parent]

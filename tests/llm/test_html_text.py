@@ -3,7 +3,7 @@
 import re
 from html import unescape
 
-from revlens.llm.html_text import _text, element_labels, extract_text, main_texts, parse, train_element_model, training_pages
+from revlens.llm.html_text import _text, element_labels, extract_text, features, main_texts, parse, train_element_model, training_pages
 
 
 def test_held_out_layouts():
@@ -15,6 +15,14 @@ def test_held_out_layouts():
     assert right >= 190
 
 
+def test_names_beside_long_attributes():
+    settings = """ data-config='{"id=main": "<b>", "size": [%s]}'""" % ("300, " * 200)
+    for html in training_pages(20, seed=3):
+        longer = re.sub(r"<(div|section|article|aside|ul)\b", lambda m: m[0] + settings, html)
+        assert len(longer) > len(html) + 1000
+        assert (features(parse(longer)) == features(parse(html))).all()
+
+
 def test_given_pages(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
     texts = {r.page_id: r.text for r in extract_text(pages).collect()}
