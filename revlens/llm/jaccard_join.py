@@ -60,10 +60,11 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     keys = (sets.where("id is not null").select("id", "prefix").join(copies, "id", "left_anti")
             .select("id", F.explode("prefix").alias("key")))
-    met = keys.groupBy("key").agg(F.count("*").alias("docs")).where("docs > 1").select("key")
+    met = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key")
     path = fresh_work_path(spark, "llm", "met-documents")
     keys.join(met, "key").write.parquet(path)
-    links = _links(spark.read.parquet(path), sets.select("id", "n", "marks"), rows, kind, size, percent)
+    # Tiles are known by their members, so a document that is repeated must count once.
+    links = _links(spark.read.parquet(path).distinct(), sets.select("id", "n", "marks"), rows, kind, size, percent)
     found = connected_components(links.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b"))))
     return (narrow.join(found, "id", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),

@@ -67,6 +67,14 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     assert similarity_groups(docs.limit(0)).count() == 0
 
 
+def test_near_texts_in_repeated_rows(spark):
+    texts = [" ".join(f"f{family}w{i}" for i in range(60)) + end for family in range(20) for end in ("", f" end{family}")]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string").repartition(4)
+    got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in similarity_groups(docs).collect())
+    assert got == sorted((key, *found) for key, found in plain(rows, 5, 80).items() for _ in range(2))
+
+
 def test_components_of_chains(spark):
     links = [(i, i + 1) for i in range(1, 70)] + [(200, 100), (200, 300), (5, 5), (400, None)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
