@@ -3,7 +3,8 @@
 Addresses that a rule decides serve as labelled examples. Under every host the path segments
 form a tree. A segment stays itself where it is common and its labelled share of blocked
 addresses stands out from its siblings'; all others merge into one wildcard branch. Each
-resulting template is rejected when its smoothed share of blocked addresses is high.
+resulting template is rejected when its smoothed share of blocked addresses is high. Where a
+host has few examples or none, those of the same branch or template on all hosts count.
 
 All steps are DataFrame operations on distinct (host, path) pairs and their counts.
 """
@@ -35,9 +36,10 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: tuple[tuple[str, s
     """Add ``host``, ``path``, ``rule`` (the longest that fits, or null), ``template`` and ``verdict``.
 
     Templates have up to ``depth`` segments; what follows belongs to the last one. A segment
-    becomes a branch of its own with ``min_count`` addresses and a blocked share that differs
-    by ``contrast`` from its parent's. A template's blocked share counts ``prior`` addresses
-    of the overall share besides its own; from ``reject`` on it is blocked.
+    becomes a branch of its own with ``min_count`` addresses over all hosts and a blocked share
+    that differs by ``contrast`` from its siblings'. Shares count ``prior`` addresses besides
+    a host's own, blocked as often as in the same place on all hosts; a template is blocked
+    from a share of ``reject`` on.
 
     Null and broken addresses have an empty host and path and one template of their own. Input
     columns with the names of new ones are replaced; repeated rows each get their verdict.
@@ -56,13 +58,19 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: tuple[tuple[str, s
                      F.when(F.col("ruled").isNotNull(), F.col("n")).otherwise(0).alias("labelled"),
                      F.when(F.col("ruled") == "block", F.col("n")).otherwise(0).alias("blocked"),
                      F.lit("").alias("template")))
-    share = (F.sum("blocked") + F.lit(prior) / 2) / (F.sum("labelled") + prior)
+    sums = lambda name="": [F.sum(c).alias(name + c) for c in ("labelled", "blocked")]
+    share = lambda blocked, labelled, usual: (blocked + prior * usual) / (labelled + prior)
     for level in range(depth):
         known = known.withColumn("part", F.get("parts", F.lit(level)))
-        parents = known.groupBy("host", "template").agg(share.alias("parent_share"))
-        branches = (known.where("part is not null").groupBy("host", "template", "part").agg(F.sum("n").alias("total"), share.alias("share"))
-                    .join(parents, ["host", "template"])
-                    .where((F.col("total") >= min_count) & (F.abs(F.col("share") - F.col("parent_share")) >= contrast))
+        own = known.where("part is not null").groupBy("host", "template", "part").agg(F.sum("n").alias("total"), *sums())
+        alike = own.groupBy("template", "part").agg(F.sum("total").alias("common"), *sums("alike_")).where(F.col("common") >= min_count)
+        usual = share(F.col("alike_blocked"), F.col("alike_labelled"), 0.5)
+        usual_rest = share(F.col("all_blocked") - F.col("alike_blocked"), F.col("all_labelled") - F.col("alike_labelled"), 0.5)
+        rest = share(F.col("host_blocked") - F.col("blocked"), F.col("host_labelled") - F.col("labelled"), usual_rest)
+        branches = (own.join(alike, ["template", "part"])
+                    .join(own.groupBy("host", "template").agg(*sums("host_")), ["host", "template"])
+                    .join(own.groupBy("template").agg(*sums("all_")), "template")
+                    .where(F.abs(share(F.col("blocked"), F.col("labelled"), usual) - rest) >= contrast)
                     .select("host", "template", "part", F.col("part").alias("own")))
         known = known.join(branches, ["host", "template", "part"], "left").withColumn("template", F.concat(
             "template", F.when(F.col("part").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("own", F.lit("*")))))).drop("part", "own")
@@ -70,8 +78,11 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: tuple[tuple[str, s
         known.write.parquet(path)  # else every level would repeat the plans of those before it
         known = pages.sparkSession.read.parquet(path)
     overall = known.agg((F.coalesce(F.sum("blocked"), F.lit(0)) / F.greatest(F.sum("labelled"), F.lit(1))).alias("overall"))
-    purity = (F.sum("blocked") + prior * F.first("overall")) / (F.sum("labelled") + prior)
-    judged = (known.join(F.broadcast(overall)).groupBy("host", "template").agg((purity >= reject).alias("rejected")))
+    templates = known.groupBy("host", "template").agg(*sums())
+    alike = (templates.groupBy("template").agg(*sums("alike_")).join(F.broadcast(overall))
+             .select("template", share(F.col("alike_blocked"), F.col("alike_labelled"), F.col("overall")).alias("usual")))
+    judged = templates.join(alike, "template").select(
+        "host", "template", (share(F.col("blocked"), F.col("labelled"), F.col("usual")) >= reject).alias("rejected"))
     found = known.select("host", "path", "template").join(judged, ["host", "template"])
     return (rows.join(found, ["host", "path"], "left")
             .withColumns({"rule": fits, "verdict": F.coalesce(verdicts, F.when(F.col("rejected"), "block").otherwise("allow"))})

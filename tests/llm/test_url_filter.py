@@ -35,3 +35,14 @@ def test_templates_learn_from_rules(spark):
     got = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules=rules).collect()
     assert {(r.path.split("/")[1], r.verdict) for r in got} == {("ads", "block"), ("news", "allow")}
     assert {r.template for r in got} == {"/ads/*", "/news/*"}
+
+
+def test_hosts_and_branches_without_rules(spark):
+    """Other hosts tell what a branch is; a blocked sibling does not."""
+    rules = (("a.com", "/de/", "block"), ("b.com", "/ads/", "block"), ("b.com", "/news/", "allow"))
+    counts = {"a.com/de": 100, "a.com/en": 15, "b.com/ads": 100, "b.com/news": 200, "c.net/ads": 10, "c.net/news": 30}
+    urls = [(f"http://{start}/{i}",) for start, count in counts.items() for i in range(count)]
+    got = judge_urls(spark.createDataFrame(urls, "url string"), rules=rules).collect()
+    assert {(r.host + "/" + r.path.split("/")[1], r.verdict) for r in got} == {
+        ("a.com/de", "block"), ("a.com/en", "allow"), ("b.com/ads", "block"), ("b.com/news", "allow"),
+        ("c.net/ads", "block"), ("c.net/news", "allow")}
