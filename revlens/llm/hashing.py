@@ -59,16 +59,19 @@ def sums(values: np.ndarray, base: int, first: np.ndarray, end: np.ndarray) -> n
 
 
 class Words:
-    """The words of a column's texts: ``bounds[i]:bounds[i + 1]`` are those of row i."""
+    """The words of a column's texts: ``bounds[i]:bounds[i + 1]`` are those of row i.
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    ``white`` marks the bytes that separate words.
+    """
+
+    def __init__(self, texts: pa.Array, lower: bool = False, white: np.ndarray = WHITE):
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         _, offsets, data = texts.buffers()
         at = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
         raw = np.frombuffer(data, np.uint8)[at[0]:at[-1]] if data is not None else np.zeros(0, np.uint8)
         self.at = at = at - at[0]
         self.raw = LOWER[raw] if lower else raw
-        inside = np.concatenate(([False], ~WHITE[raw], [False]))
+        inside = np.concatenate(([False], ~white[raw], [False]))
         edge = np.zeros(len(raw) + 1, bool)
         edge[at] = True
         self.first = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))

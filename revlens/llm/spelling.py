@@ -9,24 +9,52 @@ on where it is longer by one. Words that share such a key are compared exactly.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.session import fresh_work_path
+from revlens.llm.hashing import LOWER, text_slices
+from revlens.session import fresh_work_path, python_workers_see_package
 
-LETTERS = "[A-Za-zÀ-ÿ]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+WORD, BREAK = re.compile("[a-zÀ-ÿ]+"), re.compile("[^a-zÀ-ÿ]")
+PIECE = 1 << 20  # characters
+HELD_WORDS = 500_000  # distinct words that a task adds up before it hands them on
 QUARTERS = 4
 
 
-def letter_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every run of letters of every text with A-Z in lower case, as the id and ``word``.
+def _pieces(text: str) -> Iterator[str]:
+    """A long text in pieces of about a million characters that cut no word."""
+    at = 0
+    while at < len(text):
+        end = BREAK.search(text, at + PIECE)
+        yield text[at:end.start() if end else len(text)]
+        at = end.start() if end else len(text)
+
+
+def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """How often each run of letters occurs, with A-Z in lower case, as ``word`` and ``n``.
 
-    Null texts and texts without letters give no rows.
+    Every task adds up its own words first. Null texts and texts without letters give no rows.
     """
-    runs = docs.select(F.col(id_col).alias("id"), F.explode(F.regexp_extract_all(text_col, F.lit(LETTERS), 0)).alias("run"))
-    word = F.when(F.col("run").rlike("[A-Z]"), F.translate("run", UPPER, LOWER)).otherwise(F.col("run"))
-    return runs.select(F.col("id").alias(id_col), word.alias("word"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[str] = Counter()
+        rows = lambda: pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+        for part in text_slices(batches, "text"):
+            for text in part.column("text").cast(pa.large_binary()).drop_null():
+                for piece in _pieces(text.as_py().translate(LOWER.tobytes()).decode()):
+                    seen.update(WORD.findall(piece))
+            if len(seen) > HELD_WORDS:
+                yield rows()
+                seen.clear()
+        yield rows()
+
+    python_workers_see_package(docs.sparkSession)
+    return (docs.select(F.col(text_col).alias("text")).mapInArrow(run, "word string, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")))
 
 
 def _keys(word: Column, length: Column, longer: int) -> Column:
@@ -78,23 +106,24 @@ def _roots(forms: DataFrame) -> DataFrame:
     return ahead.select("word", "root")
 
 
-def spelling_variants(words: DataFrame, word_col: str = "word", min_length: int = 5, min_count: int = 3,
-                      ratio: float = 2) -> DataFrame:
+def spelling_variants(words: DataFrame, word_col: str = "word", count_col: str = "n", min_length: int = 5,
+                      min_count: int = 3, ratio: float = 2) -> DataFrame:
     """The usual form of every word, found among the words one edit away.
 
-    ``words`` has one row for each occurrence. Words count with at least ``min_length`` code
-    points and ``min_count`` occurrences. Returns one row for each: ``word``; ``form``, its most
+    ``words`` has words with their occurrences, as :func:`count_words` gives them; several rows of
+    one word add up. Words count with at least ``min_length`` code points and ``min_count``
+    occurrences. Returns one row for each: ``word``; ``form``, its most
     frequent near word (ties: the smallest in code-point order) if that is at least ``ratio``
     times as frequent, else null; ``root``, the end of the chain of forms, or the word itself;
     ``n``, its occurrences; ``n_near``, its number of near words; ``form_n``, those of the form.
 
-    Null words are ignored, repeated rows are occurrences, other columns have no effect, and an
-    empty table gives an empty one. ``ratio`` must be above 1, so that chains end.
+    Null words and counts are ignored, other columns have no effect, and an empty table gives an
+    empty one. ``ratio`` must be above 1, so that chains end.
     """
     if ratio <= 1:
         raise ValueError("ratio must be above 1")
-    counts = _stored(words.select(F.col(word_col).alias("word")).where(F.length("word") >= min_length)
-                     .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count), "word-counts")
+    counts = _stored(words.select(F.col(word_col).alias("word"), F.col(count_col).alias("n")).where(F.length("word") >= min_length)
+                     .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "word-counts")
     best = F.min(F.struct((-F.col("other_n")).alias("m"), F.col("other").alias("form")))
     near = (near_words(counts).groupBy("word", "other", "other_n").agg(F.lit(1).alias("one"))
             .groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best")))

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from revlens.llm.spelling import letter_words, near_words, spelling_variants
+from revlens.llm.spelling import PIECE, count_words, near_words, spelling_variants
 
 
 def one_edit(a, b):
@@ -35,7 +35,7 @@ def test_against_all_pairs(spark, letters, lengths):
     rng = random.Random(len(letters))
     made = ["".join(rng.choice(letters) for _ in range(rng.choice(lengths))) for _ in range(150)]
     words = [w for w in made for _ in range(rng.choice((1, 3, 4, 7, 15, 40)))] + [None, "", "abcd"] * 5
-    rows = spark.createDataFrame([(w, "x") for w in words], "word string, n string")  # one more column, of a clashing name
+    rows = spark.createDataFrame([(w, 1, "x") for w in words], "word string, n long, form string")  # one more column, of a clashing name
     got = spelling_variants(rows).collect()
     assert len(got) == len({r.word for r in got})
     assert {tuple(r) for r in got} == plainly(words)
@@ -43,7 +43,7 @@ def test_against_all_pairs(spark, letters, lengths):
 
 def test_long_chain_and_empty_table(spark):
     words = [w for i in range(9) for w in ["stammword"[:9 - i % 2] + "s" * i] * 3 * 2**i]
-    rows = spark.createDataFrame([(w,) for w in words], "word string")
+    rows = spark.createDataFrame([(w, 1) for w in words], "word string, n long")
     assert {tuple(r) for r in spelling_variants(rows).collect()} == plainly(words)
     assert spelling_variants(rows.limit(0)).count() == 0
     with pytest.raises(ValueError):
@@ -56,9 +56,8 @@ def test_candidates_hold_every_pair_once_per_direction(spark):
     assert {(r.word, r.other) for r in pairs.collect()} == {(a, b) for a in words for b in words if one_edit(a, b)}
 
 
-def test_letter_runs(spark):
-    texts = ["Straße, ÉCOLE x2y", None, "", "123 ...", "don't\nŁódź"]
-    rows = letter_words(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+def test_words_of_texts(spark):
+    texts = ["Straße, ÉCOLE x2y", None, "", "123 ...", "don't\nŁódź don", "abc " * 3, "q" * (PIECE + 9) + " wort" * PIECE]
+    rows = count_words(spark.createDataFrame([(t, "x") for t in texts], "text string, word string")).collect()
     lower = lambda w: re.sub("[A-Z]", lambda m: m[0].lower(), w)
-    want = [(i, lower(w)) for i, t in enumerate(texts) for w in re.findall("[A-Za-zÀ-ÿ]+", t or "")]
-    assert sorted(map(tuple, rows)) == sorted(want)
+    assert dict(map(tuple, rows)) == Counter(lower(w) for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", t or ""))
