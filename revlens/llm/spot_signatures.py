@@ -83,44 +83,48 @@ def _signatures(texts: pa.Array, anchors: np.ndarray) -> Iterator[np.ndarray]:
         yield np.unique(value[a:b]) if b > a else whole[i:i + int(words.at[i + 1] > words.at[i])].astype(np.uint32)
 
 
+def fingerprints(texts: pa.Array, anchors: np.ndarray) -> pa.Array:
+    """Fingerprint of every text of an Arrow array; see :func:`fingerprint`."""
+    slices = text_slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text")
+    return pa.array((base64.b64encode(own.astype("<u4").tobytes()).decode()
+                     for part in slices for own in _signatures(part.column("text"), anchors)), pa.string())
+
+
 def fingerprint(text: Column, anchors: np.ndarray) -> Column:
     """Signatures of a text as a string: sorted 32-bit integers, little-endian, in base 64.
 
     Letters count without regard to the case of A-Z. Equal texts have equal fingerprints; null and
     empty texts have an empty one.
     """
-    @F.arrow_udf("string")
-    def run(texts: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        return pa.array((base64.b64encode(own.astype("<u4").tobytes()).decode()
-                         for part in text_slices(iter([batch]), "text") for own in _signatures(part.column("text"), anchors)), pa.string())
-    return run(text)
+    return F.arrow_udf(lambda texts: fingerprints(texts, anchors), "string")(text)
 
 
 def _unpacked(packed: str | None) -> np.ndarray:
     return np.frombuffer(base64.b64decode(packed or ""), "<u4")
 
 
+def likenesses(a: pa.Array, b: pa.Array, at_least: float = 0.0) -> pa.Array:
+    """Similarity of each pair from two arrays of fingerprints; see :func:`likeness`."""
+    out = []
+    for x, y in zip(a.to_pylist(), b.to_pylist()):
+        if x == y:
+            out.append(1.0)
+            continue
+        x, y = _unpacked(x), _unpacked(y)
+        if min(len(x), len(y)) <= at_least * max(len(x), len(y)) - 1e-9 or not len(x) or not len(y):
+            out.append(0.0)
+            continue
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        out.append(both / (len(x) + len(y) - both))
+    return pa.array(out, pa.float64())
+
+
 def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
     """Jaccard similarity of two fingerprints, 0 to 1; below ``at_least`` it may be given as 0.
 
     Sets whose lengths alone rule out ``at_least`` are not compared. Equal fingerprints give 1.
     """
-    @F.arrow_udf("double")
-    def run(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(a.to_pylist(), b.to_pylist()):
-            if x == y:
-                out.append(1.0)
-                continue
-            x, y = _unpacked(x), _unpacked(y)
-            if min(len(x), len(y)) <= at_least * max(len(x), len(y)) - 1e-9 or not len(x) or not len(y):
-                out.append(0.0)
-                continue
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(both / (len(x) + len(y) - both))
-        return pa.array(out, pa.float64())
-    return run(a, b)
+    return F.arrow_udf(lambda a, b: likenesses(a, b, at_least), "double")(a, b)
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
