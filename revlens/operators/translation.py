@@ -21,8 +21,9 @@ from pyspark.sql import types as T
 from revlens.functions.text import has_ethiopic
 from revlens.operators.clean import translation_pairs
 from revlens.session import python_workers_see_package
+from revlens.sources.files import complete_versions, write_version
 
-__all__ = ["translation_pairs", "uncovered_texts", "translate_texts", "apply_translations",
+__all__ = ["translation_pairs", "uncovered_texts", "translate_texts", "apply_translations", "TranslationCache",
            "MarkingTranslator", "marking_translator"]
 
 # A backend maps a list of texts to one translation per text (None for a failure).
@@ -49,11 +50,12 @@ def uncovered_texts(store: DataFrame, cache: DataFrame, text: str = "content") -
 
 
 def translate_texts(texts: DataFrame, factory: TranslatorFactory, batch_size: int = 32,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, keep_failures: bool = False) -> DataFrame:
     """``(source_text, translated_text)`` for each text the backend translated.
 
     A batch that raises is retried text by text, so one bad text does not fail its
-    neighbours; texts that still fail are left out.
+    neighbours; with a ``batch_size`` of 1 each text is sent exactly once. Texts that still fail
+    are left out or, with ``keep_failures``, have a null translation.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         backend = _built(factory)
@@ -66,16 +68,16 @@ def translate_texts(texts: DataFrame, factory: TranslatorFactory, batch_size: in
                     results = list(backend(chunk))
                 except Exception:
                     results = []
-                    for one in chunk:
+                    for one in chunk if len(chunk) > 1 else []:
                         try:
                             results.append(backend([one])[0])
                         except Exception:
                             results.append(None)
-                for src, dst in zip(chunk, results):
-                    if dst is not None:
+                for src, dst in zip(chunk, results or [None]):
+                    if dst is not None or keep_failures:
                         out_src.append(src)
                         out_dst.append(dst)
-            yield pd.DataFrame({"source_text": out_src, "translated_text": out_dst})
+            yield pd.DataFrame({"source_text": out_src, "translated_text": pd.Series(out_dst, dtype=object)})
 
     python_workers_see_package(texts.sparkSession)
     spread = texts.repartition(partitions, "source_text") if partitions else texts
@@ -93,6 +95,35 @@ def apply_translations(store: DataFrame, pairs: DataFrame) -> DataFrame:
                                           F.col("translated_text").isNotNull().alias("translated"))
 
 
+ATTEMPTS = T.StructType([*PAIRS.fields, T.StructField("calls", T.LongType())])
+
+
+class TranslationCache:
+    """A lasting table of texts sent to a translation backend, with every attempt.
+
+    ``path`` is a folder of the cache alone. Each run appends what it sent, failures included, so
+    a stop never loses earlier runs, and a failed text is sent again by the next one. A run that
+    fails leaves nothing behind. Runs must not overlap, or both may send the same text.
+    """
+
+    def __init__(self, spark, path: str, translations: DataFrame):
+        self.path, self.spark = path, spark
+        if not any(True for _ in complete_versions(spark, path)):
+            seeds = translation_pairs(translations).where(F.col("translated_text").isNotNull())
+            write_version(seeds.withColumn("calls", F.lit(0).cast("long")), path)
+
+    def table(self) -> DataFrame:
+        """One row per text cached or sent: its translation, null so far if all failed, and its number of calls."""
+        attempts = self.spark.read.schema(ATTEMPTS).parquet(*complete_versions(self.spark, self.path))
+        return attempts.groupBy("source_text").agg(F.max("translated_text").alias("translated_text"), F.sum("calls").alias("calls"))
+
+    def update(self, store: DataFrame, factory: TranslatorFactory, text: str = "content", tasks: int | None = None) -> None:
+        """Send every distinct flagged text without a translation once, and keep what comes back."""
+        missing = uncovered_texts(store, self.table().where(F.col("translated_text").isNotNull()), text)
+        sent = translate_texts(missing, factory, 1, tasks, keep_failures=True)
+        write_version(sent.withColumn("calls", F.lit(1).cast("long")), self.path)
+
+
 class MarkingTranslator:
     """A stand-in backend for dry runs: it tags each text instead of translating it.
 

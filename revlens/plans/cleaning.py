@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import clean, translation
+from revlens.operators import clean, history, translation
 from revlens.session import fresh_work_path, work_path
 from revlens.sources.files import sink_by_bank as write_by_bank
 from revlens.sources.files import new_version_path, write_parquet, write_version
@@ -135,3 +135,20 @@ def translate_via_backend(spark: SparkSession, data_dir: str, factory=None,
     out = write_version(translation.apply_translations(store, known()), work_path(spark, "tables", "backend_translated"))
     write_version(out.agg(F.count_if("translated").alias("translated")), work_path(spark, "reports", "backend_translated"))
     return out
+
+
+def review_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of edited reviews, with the time each was current."""
+    return history.review_history(_t(spark, data_dir, "store_reviews"))
+
+
+def update_translation_cache(spark: SparkSession, data_dir: str, factory=None, path: str | None = None) -> DataFrame:
+    """Send the flagged texts that the cache lacks to the backend, and return the cache.
+
+    By default the cache is the table ``translation_attempts`` in the work folder, which every
+    later run finds there.
+    """
+    cache = translation.TranslationCache(spark, path or work_path(spark, "tables", "translation_attempts"),
+                                         _t(spark, data_dir, "translations"))
+    cache.update(_t(spark, data_dir, "store_reviews"), factory or translation.marking_translator)
+    return cache.table()

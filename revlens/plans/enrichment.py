@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.labels import normalize_label
 from revlens.functions.text import trim_space
-from revlens.operators import clean, model, reports, sentiment, stats, text, themes
+from revlens.operators import clean, model, reports, sentiment, stats, text, themes, trained_model
 from revlens.plans.cleaning import clean_reviews_table
-from revlens.session import work_path
-from revlens.sources.files import write_version
+from revlens.session import fresh_work_path, work_path
+from revlens.sources.files import new_version_path, read_latest, write_parquet, write_version
 from revlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -140,3 +141,26 @@ def insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
     box = written["rating_box_stats"].select("bank", F.col("median").alias("median_rating"))
     return (written["bank_report"].join(top, "bank", "left").join(box, "bank", "left")
             .join(latest, "bank", "left"))
+
+
+def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a classifier on the clean reviews in their own language, and score all of them.
+
+    Every fifth row in landing order is held out. The model learns from the texts and stars of
+    the others. It is saved in the work folder, where :func:`latest_sentiment_model` finds it, and
+    its share of right labels on the held-out rows is written as a report.
+    """
+    rows = clean.drop_incomplete(clean.drop_repeats(_t(spark, data_dir, "store_reviews"))).select("ingest_seq", "content", "score")
+    rows = write_parquet(rows.withColumn("held_out", F.col("ingest_seq") % 5 == 0), fresh_work_path(spark, "staging", "reviews_to_learn"))
+    fitted = trained_model.train(rows.where("not held_out").withColumn("label", trained_model.star_label(F.col("score"))))
+    path = new_version_path(work_path(spark, "models", "sentiment"))
+    fitted.write().save(path)
+    scored = write_version(trained_model.classify(rows, fitted), work_path(spark, "tables", "trained_scores"))
+    write_version(trained_model.accuracy(scored.where("held_out")).withColumn("model", F.lit(path)),
+                  work_path(spark, "reports", "sentiment_model"))
+    return scored.select("ingest_seq", "held_out", "model_label", "model_score")
+
+
+def latest_sentiment_model(spark: SparkSession) -> PipelineModel:
+    """The newest trained classifier whose training run ended, for ``trained_model.classify``."""
+    return PipelineModel.load(read_latest(spark, work_path(spark, "reports", "sentiment_model")).first()["model"])

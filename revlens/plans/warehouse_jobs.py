@@ -13,9 +13,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.operators import model, repair
 from revlens.operators import warehouse as wh
 from revlens.session import fresh_work_path, work_path
-from revlens.sources.files import new_version_path, read_csv, write_csv, write_parquet
+from revlens.sources.files import new_version_path, read_csv, write_csv, write_parquet, write_version
 from revlens.sources.tables import ENRICHED_REVIEWS, read_table
 from revlens.sources.warehouse import Warehouse
 
@@ -179,3 +180,16 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_version_path(work_path(spark, "csv", "enriched_reviews"))
     write_csv(_t(spark, data_dir, "enriched_reviews"), path)
     return read_csv(spark, path, ENRICHED_REVIEWS)
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str,
+                     classifier: model.ClassifierFactory = model.keyword_classifier) -> DataFrame:
+    """Mend the reviews table: missing values stored as 'nan', and sentiment that was never scored."""
+    repaired = repair.repair_reviews(_t(spark, data_dir, "warehouse_reviews"), classifier)
+    return write_version(repaired, work_path(spark, "tables", "repaired_reviews"))
+
+
+def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final reviews that are missing from the warehouse or stored with other values."""
+    return repair.reconcile_reviews(_t(spark, data_dir, "enriched_reviews"), _t(spark, data_dir, "bank_apps"),
+                                    _t(spark, data_dir, "warehouse_reviews"))

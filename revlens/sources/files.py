@@ -41,18 +41,21 @@ def write_version(df: DataFrame, base: str) -> DataFrame:
     return write_parquet(df, new_version_path(base))
 
 
-def latest_version(spark: SparkSession, base: str) -> str | None:
-    """Path of the newest complete version below ``base`` (None when there is none)."""
+def complete_versions(spark: SparkSession, base: str) -> list[str]:
+    """Paths of all complete versions below ``base``, oldest first."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(base)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return None
-    names = sorted((st.getPath().getName() for st in fs.listStatus(root)), reverse=True)
-    for name in names:
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}/_SUCCESS")):
-            return f"{base.rstrip('/')}/{name}"
-    return None
+        return []
+    paths = [f"{base.rstrip('/')}/{name}" for name in sorted(st.getPath().getName() for st in fs.listStatus(root))
+             if name.startswith("v=")]
+    return [path for path in paths if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))]
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """Path of the newest complete version below ``base`` (None when there is none)."""
+    return max(complete_versions(spark, base), default=None)
 
 
 def read_latest(spark: SparkSession, base: str) -> DataFrame:

@@ -7,8 +7,8 @@ import uuid
 
 import pytest
 
-from revlens.operators import clean
-from revlens.plans import cleaning
+from revlens.operators import clean, history, themes
+from revlens.plans import cleaning, text_jobs
 from tests.support import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -29,6 +29,8 @@ CASES = {
     "clean_reviews": (cleaning.clean_reviews, clean.CLEAN_REVIEWS_SQL),
     "finalize_review_ids": (cleaning.finalize_review_ids, clean.FINALIZE_REVIEW_IDS_SQL),
     "sink_by_bank": (cleaning.sink_by_bank, clean.SINK_BY_BANK_SQL),
+    "review_history": (cleaning.review_history, history.REVIEW_HISTORY_SQL),
+    "theme_rule_audit": (text_jobs.theme_rule_audit, themes.THEME_RULE_AUDIT_SQL),
 }
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from revlens.operators import repair
 from revlens.operators import warehouse as wh
 from revlens.plans import warehouse_jobs as jobs
 from revlens.session import fresh_work_path
@@ -26,6 +27,8 @@ CASES = {
     "null_check": (jobs.null_check, wh.NULL_CHECK_SQL),
     "avg_sentiment_per_bank": (jobs.avg_sentiment_per_bank, wh.AVG_SENTIMENT_PER_BANK_SQL),
     "rating_counts": (jobs.rating_counts, wh.RATING_COUNTS_SQL),
+    "repair_warehouse": (jobs.repair_warehouse, repair.REPAIR_WAREHOUSE_SQL),
+    "reconcile_warehouse": (jobs.reconcile_warehouse, repair.RECONCILE_WAREHOUSE_SQL),
 }
 
 
@@ -147,3 +150,24 @@ def test_csv_na_values_for_pandas_files(spark):
     write_csv(df, path)
     back = {r["k"]: r["t"] for r in read_csv(spark, path, df.schema, na_values=PANDAS_NA_VALUES).collect()}
     assert back == {1: None, 2: "fine", 3: None, 4: None}
+
+
+def test_repair_scores_only_what_lacks_sentiment_and_is_stable(spark):
+    # Made-up rows, as earlier loads left them.
+    nan = float("nan")
+    rows = [(1, "slow app", "negative", -0.9), (2, "fine", "nan", nan), (3, "fine", "positive", nan), (4, "fine", None, 0.7),
+            (5, "nan", "positive", 0.8), (6, None, "nan", nan), (7, "NaN", "neutral", 0.1), (8, "", None, None)]
+    stored = spark.createDataFrame([(i, 1, text, 4, None, label, score, "nan", "Nan") for i, text, label, score in rows],
+                                   "review_id long, bank_id long, review_text string, rating int, review_date date, "
+                                   "sentiment_label string, sentiment_score double, identified_theme string, source string")
+    marking = lambda: lambda texts: [("POSITIVE", 0.55)] * len(texts)
+    once = repair.repair_reviews(stored, marking)
+    assert {r.review_id: (r.sentiment_label, r.sentiment_score) for r in once.collect()} == {
+        1: ("negative", -0.9), 2: ("positive", 0.55), 3: ("positive", 0.55), 4: ("positive", 0.55), 5: (None, None),
+        6: (None, None), 7: ("neutral", 0.1), 8: ("positive", 0.55)}
+    assert {(r.identified_theme, r.source) for r in once.collect()} == {(None, "Nan")}
+
+    def refusing():
+        raise AssertionError("a repaired table needs no classifier")
+    again = repair.repair_reviews(once, refusing)
+    assert rows_of_spark(again) == rows_of_spark(once)
