@@ -1,11 +1,12 @@
 """Extract the main text of web pages with boosted trees over their elements.
 
-Every element gets features of its subtree (text, links, tags, punctuation), its tag, the
-words of its attributes (its own and those above), its depth and its siblings. Boosted trees give the odds that it is
-content. A final choice over the whole tree maximises these odds under one condition: nothing
-below an element that is dropped can stay.
+Every element gets features of its subtree (text, links, tags, punctuation), its share of the
+page and place in it, its tag, the words of its attributes (its own and those above), its depth and
+its siblings. Boosted trees give the odds that it is content. A final choice over the whole tree
+maximises these odds under one condition: nothing below an element that is dropped can stay.
 
-The trees learn from pages built here with known parts, since such labels need no reading.
+The trees learn from pages built here with known parts, since such labels need no reading. Half of
+these pages have no telling tags and names, so the trees also learn to judge by the text itself.
 """
 
 from __future__ import annotations
@@ -118,6 +119,18 @@ def features(page: list[Element]) -> np.ndarray:
         if i:
             for total in (size, links, tags, stops):
                 total[element.parent] += total[i]
+    # Text before an element, in page order, and main headings and copyright signs inside it.
+    before, heads = np.zeros(n), np.array([e.tag == "h1" for e in page])
+    rights = np.array([any(isinstance(x, str) and "©" in x for x in e.items) for e in page])
+    for i in range(n - 1, 0, -1):
+        heads[page[i].parent] |= heads[i]
+        rights[page[i].parent] |= rights[i]
+    at = np.zeros(n)
+    for i in range(1, n):
+        before[i] = at[page[i].parent]
+        at[page[i].parent] += size[i]
+        at[i] = before[i]
+    tenths = lambda part, whole: (10 * part / np.maximum(whole, 1)).astype(np.int64).clip(0, 10)
     children = np.array([sum(isinstance(x, int) for x in e.items) for e in page])
     parent = np.maximum([e.parent for e in page], 0)
     own = np.array([_hints(e.tag, _names(e.attributes)) for e in page])
@@ -128,8 +141,8 @@ def features(page: list[Element]) -> np.ndarray:
     return np.stack([
         log(size), (10 * links / np.maximum(size, 1)).astype(np.int64), log(size / tags), log(100 * stops / np.maximum(size, 1)),
         np.minimum(15, [e.depth for e in page]), log(children), log(children[parent]),
-        (10 * size / np.maximum(size[parent], 1)).astype(np.int64).clip(0, 10),
-        *own.T, *above.T], 1)
+        tenths(size, size[parent]), tenths(size, size[0]), tenths(before, size[0]), heads, rights, log((links / 4)[parent]), tenths(links[parent], size[parent]),
+        log((size / tags)[parent]), *own.T, *above.T], 1)
 
 
 def choose(page: list[Element], odds: np.ndarray) -> np.ndarray:
@@ -165,43 +178,75 @@ def _text(page: list[Element], kept: np.ndarray) -> str:
     return "\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks)))
 
 
-def training_pages(count: int = 300, seed: int = 7) -> Iterator[str]:
+def training_pages(count: int = 600, seed: int = 7) -> Iterator[str]:
     """Made-up pages in many layouts. ``data-keep`` tells whether an element is content."""
     rng = random.Random(seed)
+    pick = lambda *options: rng.choice(options)
     words = lambda a, b: " ".join("".join(rng.choices("aeioulnrst", k=rng.randint(2, 9))) for _ in range(rng.randint(a, b)))
     sentence = lambda: words(1, 16).capitalize() + "."
-    links = lambda: "<ul>" + "".join(f"<li><a href='/x'>{words(1, 3)}{rng.choice(['', '', '.', ','])}</a></li>" for _ in range(rng.randint(2, 9))) + "</ul>"
-    prose = lambda: " ".join(sentence() for _ in range(rng.choice([1, 1, 2, 4, 9])))
+    link = lambda a, b: f"<a href='/x'>{words(a, b)}{pick('', '', '.', ',')}</a>"
+    links = lambda: pick("<ul>{}</ul>", "<ul>{}</ul>", "{}").format("".join(f"<li>{link(1, 3)}</li>" for _ in range(rng.randint(2, 9)))) \
+        if rng.random() < 0.7 else pick(" | ", " ").join(link(1, 3) for _ in range(rng.randint(2, 9)))
+    prose = lambda: " ".join(sentence() for _ in range(pick(1, 1, 2, 4, 9)))
+    many = lambda make, a, b: "".join(make() for _ in range(rng.randint(a, b)))
+
+    def block() -> str:
+        """A part of an article."""
+        return pick(
+            *[lambda: f"<p>{prose()}</p>"] * 9, lambda: f"<p><b>{prose()}<br>", lambda: f"<h2>{words(1, 6)}</h2><p>{prose()}</p>",
+            lambda: f"<blockquote><p>{prose()}</p></blockquote>", lambda: f"<p>{prose()} {link(1, 3)} {prose()}</p>", lambda: f"<p>{link(2, 9)}</p>",
+            lambda: pick("<ul>{}</ul>", "<ol>{}</ol>").format(many(lambda: f"<li>{pick(prose, lambda: words(1, 5))()}</li>", 1, 7)),
+            lambda: "<table>" + many(lambda: "<tr>" + many(lambda: pick("<td>{}</td>", "<th>{}</th>").format(pick(words(1, 4), str(rng.randrange(9999)))), 2, 5) + "</tr>", 2, 8) + "</table>",
+            lambda: f"<figure><img src=x><figcaption>{prose()}</figcaption></figure>", lambda: f"<pre><code>{words(3, 30)}</code></pre>",
+            lambda: f"<dl>{many(lambda: f'<dt>{words(1, 3)}</dt><dd>{prose()}</dd>', 1, 4)}</dl>", lambda: f"<div><p>{prose()}</p><p>{prose()}</p></div>",
+            lambda: f"<div>{prose()}</div>")()
+
+    comment = lambda: pick("<div class=comment><b>{0}</b><p>{1}</p></div>", "<li class='comment-item'><p>{0}</p><p>{1}</p></li>",
+                           "<div><span>{0}</span><div>{1}</div></div>").format(words(1, 2), prose())
 
     def other(kind: str) -> str:
+        """A part of a page that is no content."""
         tag, names, inside = {
             "menu": (["nav", "div", "ul"], HINTS[1], links), "top": (["header", "div"], ["header", "masthead"], lambda: words(1, 5) + links()),
-            "bottom": (["footer", "div"], HINTS[2] - {"header", "masthead"}, lambda: f"&copy; {words(1, 3)} &middot; {prose()}"),
-            "side": (["aside", "div", "section"], HINTS[3], lambda: f"<h3>{words(1, 4)}</h3>" + rng.choice([links, lambda: f"<p>{prose()}</p>"])()),
-            "ad": (["div", "aside", "section"], HINTS[0], lambda: rng.choice([prose(), f"<p>{prose()}</p>", f"<a href='/x'>{words(2, 8)}</a>"])),
+            "bottom": (["footer", "div"], HINTS[2] - {"header", "masthead"}, lambda: pick("&copy; {0} &middot; {1}", "<p>&copy; {0} 2024</p>{2}", "&copy; 2024 {0}", "<p>{1}</p>{2}").format(
+                words(1, 3), prose(), links())),
+            "side": (["aside", "div", "section"], HINTS[3], lambda: f"<h3>{words(1, 4)}</h3>" + pick(links, lambda: f"<p>{prose()}</p>")()),
+            "ad": (["div", "aside", "section"], HINTS[0], lambda: pick(prose(), f"<p>{prose()}</p>", link(2, 8))),
             "notice": (["div", "section", "dialog"], HINTS[5], lambda: f"<p>{prose()}</p><button>{words(1, 2)}</button>"),
             "form": (["form"], HINTS[5], lambda: f"<label>{words(1, 3)}</label><input name=q><button>{words(1, 1)}</button>"),
-            "comments": (["section", "div"], HINTS[4], lambda: "".join(f"<div class=comment><b>{words(1, 2)}</b><p>{prose()}</p></div>" for _ in range(rng.randint(1, 6)))),
+            "comments": (["section", "div", "ol"], HINTS[4], lambda: pick("", f"<h3>{words(1, 3)}</h3>") + many(comment, 1, 8)),
             "code": (["script", "style"], ["x"], lambda: "var t = 'p';"),
         }[kind]
         tag = rng.choice(tag)
-        name = f" class='{rng.choice(sorted(names))}'" if tag in ("div", "section", "ul") or rng.random() < 0.3 else ""
+        # Prose is only told from the article's by a name.
+        told = kind in ("comments", "ad", "notice", "side")
+        name = f" {pick('class', 'id')}='{rng.choice(sorted(names))}'" if told or (named and (tag in ("div", "section", "ul") or rng.random() < 0.3)) else ""
+        keep_tag = named or told or kind in ("form", "code")
+        tag = tag if keep_tag else "div"
         return f"<{tag}{name} data-keep=0>{inside()}</{tag}>"
 
-    kinds = ["menu", "top", "bottom", "side", "ad", "notice", "form", "comments", "code"]
+    def plain(shell: str) -> str:
+        """A shell without telling tags and names."""
+        shell = re.sub(r"<(/?)(?:article|main|section)", r"<\1div", re.sub(r" (?:class|id)='[^']*'", "", shell))
+        return re.sub("<div", lambda m: m[0] + pick("", f" class='{''.join(rng.choices('bcdfgx0123456789', k=7))}'"), shell)
+
+    kinds = ["menu", "menu", "top", "bottom", "side", "ad", "notice", "form", "comments", "code"]
     for _ in range(count):
-        body = [f"<h1>{sentence()}</h1>"]
-        for _ in range(rng.choice([1, 2, 5, 20])):
-            body.append(rng.choice(["<p>{}</p>"] * 6 + ["<p><b>{}<br>", "<h2>{}</h2>", "<blockquote><p>{}</p></blockquote>", "<ul><li>{}</li></ul>",
-                                                       "<p><a href='/x'>{}</a></p>"]).format(prose()))
+        named = rng.random() < 0.5
+        body = [f"<h1>{sentence()}</h1>"] if named or rng.random() < 0.7 else []
+        for _ in range(pick(1, 1, 2, 5, 20) if named else pick(2, 3, 6, 12, 25)):
+            body.append(block())
             if rng.random() < 0.05:
-                body.append(other(rng.choice(["ad", "side", "form", "notice"])))
-        shell = rng.choice(["<article>{}</article>"] * 3 + ["<main><article>{}</article></main>", "<main>{}</main>", "<div class='content'>{}</div>",
-                                                          "<div id='main'><div class='post entry'>{}</div></div>"])
-        before = [other(rng.choice(kinds)) for _ in range(rng.randint(0, 4))]
-        after = [other(rng.choice(kinds)) for _ in range(rng.randint(0, 4))]
-        yield (f"<html><head data-keep=0><title>{sentence()}</title><style>p{{}}</style></head><body>" + "".join(before)
-               + shell.format("".join(body)) + "".join(after) + rng.choice(["</body></html>", ""]))
+                body.append(other(pick("ad", "side", "form", "notice")))
+        if rng.random() < 0.25:
+            body.append(other("comments"))
+        shell = pick(*["<article>{}</article>"] * 3, "<main><article>{}</article></main>", "<main>{}</main>", "<div class='content'>{}</div>",
+                     "<div id='main'><div class='post entry'>{}</div></div>", "<section class='story'>{}</section>")
+        shell = shell if named else pick(plain(shell), "{}", "<table><tr><td>{}</td></tr></table>")
+        before, after = ([other(rng.choice(kinds)) for _ in range(rng.randint(0, 4))] for _ in range(2))
+        yield (f"<html><head data-keep=0><title>{sentence()}</title><style>p{{}}</style></head><body>"
+               + pick("{}", "{}", "<div>{}</div>", "<div class='page'><div>{}</div></div>").format("".join(before) + shell.format("".join(body)) + "".join(after))
+               + pick("</body></html>", ""))
 
 
 def element_labels(page: list[Element]) -> np.ndarray:
@@ -211,10 +256,11 @@ def element_labels(page: list[Element]) -> np.ndarray:
     return keep
 
 
-def train_element_model(pages: int = 300) -> BoostedTrees:
+@lru_cache(maxsize=1)
+def train_element_model(pages: int = 600) -> BoostedTrees:
     """Fit the trees on so many generated pages."""
     parsed = [parse(html) for html in training_pages(pages)]
-    return fit(np.concatenate([features(p) for p in parsed]), np.concatenate([element_labels(p) for p in parsed]))
+    return fit(np.concatenate([features(p) for p in parsed]), np.concatenate([element_labels(p) for p in parsed]), trees=80)
 
 
 def main_texts(pages: list[str | None], model: BoostedTrees) -> list[str]:

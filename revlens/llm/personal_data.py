@@ -2,7 +2,7 @@
 
 E-mail and IP addresses, payment cards and international phone numbers follow patterns with
 checks. A linear-chain conditional random field adds what they miss: secrets (passwords, keys,
-tokens) and national phone numbers. It sees the shape of each word and the words around it,
+tokens), national phone numbers, and numbers of identity papers and accounts. It sees the shape of each word and the words around it,
 is trained on the small labelled table below and decodes all lines of a batch at once.
 """
 
@@ -20,8 +20,8 @@ from revlens.llm.crf import ChainModel, fit
 from revlens.llm.hashing import BASE, BYTE_VALUE, LOWER as LOWER_BYTES, Words, sums, text_slices
 from revlens.session import python_workers_see_package
 
-KINDS = ("email", "ip", "card", "phone", "secret")
-LABELS = ("", "secret", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret", "id")
+LABELS = ("", "secret", "phone", "id")
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -37,25 +37,56 @@ set password: [[secret|{mixed}]] before you start
 api_key = [[secret|{mixed}]]
 the key [[secret|AKIA{upper}]] belongs to the test account
 [[secret|AKIA{upper}]] some words
+{low} {low} [[secret|AKIA{upper}]] {low} {low}
 secret: [[secret|{mixed}]] , then go on
+the password is [[secret|{short}]] and the user is {low}
+his password is [[secret|{short}]], she said
+{low} password [[secret|{short}]] {low}
+TOKEN = [[secret|"{HEX}"]]!! {UP}!! {UP}!!
+{UP}!! {UP},!! token = [[secret|"{hex}"]]### {low}%%% {low}***
+{low} token = [[secret|"{hex}"]] {low}, {low} {low}.
+key {low}: [[secret|sk-{mixed}]]
+ssn: [[id|{d3}-{d2}-{d4}]] {low} {low}
+{low} {low} [[id|{d3}-{d2}-{d4}]] {low} {low}.
+social security number [[id|{d3}-{d2}-{d4}]], {low} {low}
+iban [[id|DE{d2} {d4} {d4} {d4} {d4} {d2}]] {low}
+account [[id|GB{d2}ABCD{d4}{d4}{d4}{d2}]] at the bank
+passport no. [[id|C{d4}{d4}]] {low}
 call [[phone|(555) {d3}-{d4}]] before noon
 phone: [[phone|{d3}-{d3}-{d4}]] or write
+{low} {low} [[phone|{d3}-{d3}-{d4}]] {low} {low}
+{low} {low} [[phone|({d3}) {d3}-{d4}]] {low} {low}
+call {low} {low} [[phone|{d3}-{d3}-{d4}]] {low}
 tel. [[phone|0{d3} {d3}{d4}]] in the office
 mobile [[phone|{d3} {d3} {d4}]] after six
 the meeting in {d4} had {d3} guests, see page {d3}.
 an order of {d3} parts for {d3}.{d3} in all
 a password is needed here, and the key to it is patience.
+the password is {low} {low} and the key was {low}.
 the token was lost. Secret talks, a phone call, mobile homes.
 version 2.{d3} of {d4}-11-{d3} and chapter {d3}
+on 2024-{d2}-{d2} and {d2}.{d2}.2023, from {d2}:{d2} to {d2}:{d2}
 Word*** after%%% word&&& with### signs$$$ and!! SHOUTING!! WORDS!!
+{UP}!! {UP}!! {UP}!! {UP},!! {UP}!! THE!! {UP}.!! {UP}!!
+{UP}!! KEY!! {UP}!! PASSWORD!! {UP}!! TOKEN!! {UP}!! {UP}!!
+{UP} {UP} {UP}. {UP} {UP}, {UP} {UP}
+{low}*** {low}%%% {low}&&& {low},### {low}$$$ {low}.*** {low}%%%
+{low}, {low} {low}. {low} {low} {low} {low}, {low}.
+{low} {d4}{d4}{d4}{d4} {low} {low}, {d4}{d4}{d4}{d3} {low}
+{low} {low}.{d2}@mail{d1}.example.com {low} {low}
+{low} https://{low}.example.com/{low}/{d4}?page={d1}&ref={low} {low}
+{low} {d1} {low} {d2} {low} {d3} {low} {d4} {low}
 one | two | three | four | Five, six: seven; (eight) "nine" ten...
+{low} | {low} | {low}: {low} | {low} = {low} | {low}
+Copyright (c) {d4} {low} {low}. Licensed under the {low} License, Version 2.0 (the "License");
 a long wordthatgoesonandonwithoutanyendatall and another
 plain text of some words, as most lines have it.
 Und noch ein Satz mit Wörtern, été à l'école, mañana.
 total {d4}{d4}{d3} units in store {d3}
 sha {d4} of table A{d3} and B-{d3}
 """
-CUES = ("token", "password", "key", "secret", "passwd", "api", "call", "phone", "tel", "mobile", "=", ":")
+CUES = ("token", "password", "key", "secret", "passwd", "api", "call", "phone", "tel", "mobile", "=", ":", "ssn", "security", "iban",
+        "account", "passport")
 
 
 def _mask(test) -> np.ndarray:
@@ -65,7 +96,7 @@ def _mask(test) -> np.ndarray:
 LOWER, UPPER, DIGIT = (_mask(lambda c, a=a, b=b: a <= c <= b) for a, b in ("az", "AZ", "09"))
 SIGN, LINK, HEX = _mask(lambda c: c in "=:"), _mask(lambda c: c in "-()+. "), _mask(lambda c: c in "0123456789abcdef")
 N_CUES = len(CUES) + 1
-SHAPES = 2 * 3 * 5 * 2 * 2 * 2
+SHAPES = 2 * 3 * 6 * 2 * 2 * 2
 SIZES = [0, 8, 8 + SHAPES, 8 + 2 * SHAPES, 8 + 3 * SHAPES, 8 + 3 * SHAPES + N_CUES, 8 + 3 * SHAPES + 2 * N_CUES,
          8 + 3 * SHAPES + 3 * N_CUES]
 
@@ -81,7 +112,7 @@ def _features(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     count = lambda mask: (lambda total: total[end] - total[first])(np.concatenate(([0], np.cumsum(mask[raw], dtype=np.int32))))
     digits, size = count(DIGIT), end - first
     shape = (count(UPPER) > 0).astype(np.int64)
-    for value, levels in ((np.minimum(count(LOWER), 2), 3), (np.digitize(digits, [1, 3, 5, 9]), 5), (count(SIGN) > 0, 2),
+    for value, levels in ((np.minimum(count(LOWER), 2), 3), (np.digitize(digits, [1, 3, 5, 9, 10]), 6), (count(SIGN) > 0, 2),
                           (count(LINK) > 0, 2), (count(HEX) == size, 2)):
         shape = shape * levels + value
     # A cue is a word without the signs at its end.
@@ -108,8 +139,11 @@ def train_labeller(repeats: int = 12, seed: int = 3) -> ChainModel:
     for line in LABELLED_LINES.strip().split("\n") * repeats:
         n = int(rng.integers(12, 41))
         for name, make in (("{hex}", lambda: some("0123456789abcdef", n)), ("{mixed}", lambda: some("abcXYZ0123456789", n)),
-                           ("{upper}", lambda: some("ABCDEFGHJK23456789", 16)), ("{d3}", lambda: some("23456789", 3)),
-                           ("{d4}", lambda: some("0123456789", 4))):
+                           ("{upper}", lambda: some("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 16)), ("{HEX}", lambda: some("0123456789ABCDEF", n)),
+                           ("{short}", lambda: some("abcdefghklmnoprstu", n // 5) + some("0123456789", 1 + n % 3)),
+                           ("{low}", lambda: some("aeiounrstdhlm\u00e9\u00fc", int(rng.integers(1, 13)))), ("{UP}", lambda: some("AEIOUNRSTDHLM", int(rng.integers(1, 16)))),
+                           ("{d1}", lambda: some("23456789", 1)), ("{d2}", lambda: some("123456789", 2)),
+                           ("{d3}", lambda: some("23456789", 3)), ("{d4}", lambda: some("0123456789", 4))):
             while name in line:
                 line = line.replace(name, make(), 1)
         parts = re.split(r"\[\[(\w+)\|(.*?)\]\]", line)
@@ -173,7 +207,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             texts = [t or "" for t in part.column("text").to_pylist()]
-            fixed = [fixed_spans(t) for t in texts]
+            fixed, raw = [fixed_spans(t) for t in texts], {}
             words, features, bounds = _features(part.column("text"))
             label = model.decode(features, bounds)
             spans = [list(x) for x in fixed]
@@ -183,8 +217,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             for group in np.split(marked, np.flatnonzero(~joined)[1:]) if len(marked) else []:
                 row = words.row[group[0]]
                 a, b = words.first[group[0]] - words.at[row], words.end[group[-1]] - words.at[row]
-                raw = texts[row].encode()
-                start, found = len(raw[:a].decode()), raw[a:b].decode()
+                if row not in raw:
+                    raw = {row: (texts[row].encode(), 0, 0)}
+                own, byte, char = raw[row]
+                start = char + len(own[byte:a].decode())
+                raw[row], found = (own, a, start), own[a:b].decode()
                 if label[group[0]] == 1 and "=" in found:
                     start, found = start + found.index("=") + 1, found[found.index("=") + 1:]
                 start += len(found) - len(found.lstrip("\"'"))
