@@ -38,6 +38,10 @@ api_key = [[secret|{mixed}]]
 the key [[secret|AKIA{upper}]] belongs to the test account
 [[secret|AKIA{upper}]] some words
 {low} {low} [[secret|AKIA{upper}]] {low} {low}
+{low}, {low} [[secret|AKIA{upper}]] {low}. {low}
+{low} password=[[secret|{hex}]] {low}
+{low} {tag}{d2}, {tag}{d1} and {TAG}{d4} or {TAG}{d2} {tag}{d3} {low}
+see {TAG}{d3} and {tag}{d2}, {tag}{d1}, {tag}{d2}
 secret: [[secret|{mixed}]] , then go on
 the password is [[secret|{short}]] and the user is {low}
 his password is [[secret|{short}]], she said
@@ -142,6 +146,7 @@ def train_labeller(repeats: int = 12, seed: int = 3) -> ChainModel:
                            ("{upper}", lambda: some("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 16)), ("{HEX}", lambda: some("0123456789ABCDEF", n)),
                            ("{short}", lambda: some("abcdefghklmnoprstu", n // 5) + some("0123456789", 1 + n % 3)),
                            ("{low}", lambda: some("aeiounrstdhlm\u00e9\u00fc", int(rng.integers(1, 13)))), ("{UP}", lambda: some("AEIOUNRSTDHLM", int(rng.integers(1, 16)))),
+                           ("{tag}", lambda: some("aeiounrstdhlm", n // 6)), ("{TAG}", lambda: some("AEIOUNRSTDHLM", n // 6)),
                            ("{d1}", lambda: some("23456789", 1)), ("{d2}", lambda: some("123456789", 2)),
                            ("{d3}", lambda: some("23456789", 3)), ("{d4}", lambda: some("0123456789", 4))):
             while name in line:
