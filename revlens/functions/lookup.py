@@ -2,17 +2,22 @@
 
 Theme rules, lexicons, stop words and word forms are lookup tables of fixed size.
 Rather than exploding every review's tokens and shuffling them back together, a small
-table is turned into a literal map (or set) that each task holds; every lookup is then
-a narrow, per-row expression. The size is checked first: a table above ``max_entries``
-raises ``TableTooLarge`` and callers switch to a join-based plan.
+table is turned into a literal that each task holds; every lookup is then a narrow, per-row
+expression. Up to ``SMALL_ENTRIES`` keys are a set and a map. More are dealt by their hash into
+an array of small maps, so that a lookup reads a few keys however large the dictionary is. The
+size is checked first: a table above ``max_entries`` is looked up by a join instead.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_ENTRIES = 1_000  # map lookups read entry by entry; beyond this a join is faster
+SMALL_ENTRIES = 1_000  # map lookups read entry by entry
+DEFAULT_MAX_ENTRIES = 200_000  # held by every task; a few dozen megabytes
+KEYS_PER_MAP = 2
 BROADCAST_MAX_ROWS = 1_000_000
 
 
@@ -45,20 +50,28 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
 class TokenTable:
     """A ``key -> value`` lookup table for per-token lookups.
 
-    A table of at most ``max_entries`` keys is held in every task: membership is tested
-    with ``isin``, which the optimizer turns into a hash-set probe (``InSet``), and only
-    tokens that are keys pay for the map lookup of their value (Spark map lookups scan
-    keys one by one). A larger table stays a DataFrame and token arrays are looked up by
-    a join: explode with positions, join, regroup per row (see :meth:`aligned`).
+    A table of at most ``max_entries`` keys is held in every task. For up to ``SMALL_ENTRIES``
+    keys, membership is tested with ``isin``, which the optimizer turns into a hash-set probe
+    (``InSet``), and only tokens that are keys pay for the map lookup of their value (Spark map
+    lookups scan keys one by one). A larger one is an array of small maps, addressed by the
+    token's hash. A table above ``max_entries`` stays a DataFrame and token arrays are looked up
+    by a join: explode with positions, join, regroup per row (see :meth:`aligned`).
     """
 
     def __init__(self, keys: list, values: list | None, key_type: str, value_type: str | None,
-                 frame: DataFrame | None = None):
+                 frame: DataFrame | None = None, places: list[int] | None = None):
         self.keys = keys
         self.key_type = key_type
         self.value_type = value_type
         self.frame = frame
-        if values is None or not keys:
+        self.maps = None
+        if places is not None:
+            maps: list[dict] = [{} for _ in range(len(keys) // KEYS_PER_MAP)]
+            for key, value, place in zip(keys, values or [True] * len(keys), places):
+                maps[place % len(maps)][key] = value
+            # One constant text, which the optimizer turns into a literal once.
+            self.maps = F.from_json(F.lit(json.dumps(maps)), f"array<map<string,{value_type or 'boolean'}>>"), len(maps)
+        if values is None or not keys or places is not None:
             self.mapping = None
         else:
             self.mapping = F.map_from_arrays(F.lit(keys).cast(f"array<{key_type}>"),
@@ -75,7 +88,7 @@ class TokenTable:
         if max_entries is None:
             max_entries = DEFAULT_MAX_ENTRIES
         cols = [key] if value is None else [key, value]
-        src = df.select(*cols).where(F.col(key).isNotNull())
+        src = df.select(*cols, F.hash(key).alias("_place")).where(F.col(key).isNotNull())
         key_type = df.schema[key].dataType.simpleString()
         value_type = None if value is None else df.schema[value].dataType.simpleString()
         try:
@@ -86,11 +99,11 @@ class TokenTable:
             return cls([], None, key_type, value_type or "boolean", frame=frame)
         mapping: dict = {}
         for r in sorted(rows, key=lambda r: tuple("" if x is None else str(x) for x in r)):
-            mapping.setdefault(r[0], None if value is None else r[1])
+            mapping.setdefault(r[0], (None if value is None else r[1], r["_place"]))
         keys = sorted(mapping)
-        if value is None:
-            return cls(keys, None, key_type, None)
-        return cls(keys, [mapping[k] for k in keys], key_type, value_type)
+        values = None if value is None else [mapping[k][0] for k in keys]
+        places = [mapping[k][1] for k in keys] if len(keys) > SMALL_ENTRIES and key_type == "string" else None
+        return cls(keys, values, key_type, value_type, places=places)
 
     @property
     def in_task(self) -> bool:
@@ -100,6 +113,8 @@ class TokenTable:
     def contains(self, token: Column) -> Column:
         """True when ``token`` is a key (false for null). Only for tables held in tasks."""
         self._require_in_task()
+        if self.maps:
+            return F.coalesce(F.map_contains_key(self._map_of(token), token), F.lit(False))
         if not self.keys:
             return F.lit(False)
         return F.coalesce(token.isin(self.keys), F.lit(False))
@@ -110,11 +125,18 @@ class TokenTable:
         Only for tables held in tasks.
         """
         self._require_in_task()
+        if self.maps:
+            hit = F.try_element_at(self._map_of(token), token)
+            return hit if default is None else F.coalesce(hit, default)
         if self.mapping is None:
             return default if default is not None else F.lit(None)
         hit = F.when(token.isin(self.keys), F.try_element_at(self.mapping, token))
         return hit if default is None else F.coalesce(hit, default)
 
+    def _map_of(self, token: Column) -> Column:
+        maps, count = self.maps
+        return F.get(maps, F.pmod(F.hash(token), F.lit(count)))
+
     def _require_in_task(self) -> None:
         if not self.in_task:
             raise TableTooLarge("table is looked up by a join; use TokenTable.aligned")

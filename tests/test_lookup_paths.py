@@ -1,12 +1,14 @@
-"""Lookup tables looked up by a join give the same results as in-task lookups."""
+"""All ways of looking up a table give the same results, and a large dictionary needs no shuffle."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.functions import lookup
 from revlens.operators import sentiment
 from revlens.plans import enrichment, text_jobs
+from revlens.session import fresh_work_path
 from revlens.sources.tables import read_table
 
 JOBS = [text_jobs.remove_stopwords, text_jobs.lemmatize, text_jobs.clean_text, text_jobs.noun_keywords,
@@ -24,3 +26,17 @@ def test_join_path_equals_in_task_path(spark, data_root, job, monkeypatch):
     monkeypatch.setattr(lookup, "DEFAULT_MAX_ENTRIES", 3)
     assert not sentiment.lexicon_tables(read_table(spark, d, "sentiment_lexicon"))[0].in_task
     assert _rows(job(spark, d)) == in_task
+    monkeypatch.setattr(lookup, "DEFAULT_MAX_ENTRIES", 1000)
+    monkeypatch.setattr(lookup, "SMALL_ENTRIES", 3)
+    assert sentiment.lexicon_tables(read_table(spark, d, "sentiment_lexicon"))[0].maps
+    assert _rows(job(spark, d)) == in_task
+
+
+def test_large_dictionary_stays_in_each_row(spark):
+    words = spark.range(30_000).select(F.concat(F.lit("w\u00e9'\""), F.col("id").cast("string")).alias("k"), (F.col("id") * 3).alias("v"))
+    tokens = words.groupBy((F.col("v") % 7).alias("ingest_seq")).agg(F.collect_list("k").alias("t")).withColumn("t", F.concat("t", F.array(F.lit("no"), F.lit(None))))
+    tokens.write.parquet(path := fresh_work_path(spark, "tests", "tokens"))
+    found = lookup.TokenTable.of(words, "k", "v").aligned(spark.read.parquet(path), "t", "o")
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    for r in found.collect():
+        assert r.o == [*(3 * int(t[4:]) for t in r.t[:-2]), None, None]
