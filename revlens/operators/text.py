@@ -110,26 +110,29 @@ def with_clean_text(df: DataFrame, stop_words: DataFrame, word_forms: DataFrame,
 
 # ---------------------------------------------------------------- TF-IDF keywords
 
-def _with_terms(df: DataFrame, text: str, extended: TokenTable, row_key: str) -> DataFrame:
-    """Add ``terms``: unigrams and adjacent bigrams of the words left after the extended stop list.
+VOCABULARY_MAPS = 128  # a group's vocabulary is dealt into so many small maps
 
-    The word list is materialised as its own column first, so that it is computed once
-    per row rather than once per reference.
-    """
+
+def _once(value: Column, body) -> Column:
+    """``body(value)`` with the value computed once for each row."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _with_words(df: DataFrame, text: str, extended: TokenTable, row_key: str) -> DataFrame:
+    """Add ``words``: those left after the extended stop list."""
     words = F.regexp_extract_all(F.col(text), F.lit("[a-z0-9_]{2,}"), 0)
     if extended.in_task:
-        staged = df.withColumn("_words", F.filter(words, lambda w: ~extended.contains(w)))
-    else:
-        staged = extended.aligned(df.withColumn("_all", words), "_all", "_stop", row_key, present=True)
-        pairs = F.zip_with(F.col("_all"), F.col("_stop"), lambda t, f: F.struct(t.alias("t"), f.alias("f")))
-        kept = F.transform(F.filter(pairs, lambda z: ~F.coalesce(z["f"], F.lit(False))), lambda z: z["t"])
-        staged = staged.withColumn("_words", kept).drop("_all", "_stop")
-    w = F.col("_words")
-    n = F.size(w)
-    bigrams = F.when(n >= 2, F.zip_with(F.slice(w, 1, n - 1), F.slice(w, 2, n - 1),
-                                        lambda a, b: F.concat(a, F.lit(" "), b))
-                     ).otherwise(F.array().cast("array<string>"))
-    return staged.withColumn("terms", F.concat(w, bigrams)).drop("_words")
+        return df.withColumn("words", F.filter(words, lambda w: ~extended.contains(w)))
+    staged = extended.aligned(df.withColumn("_all", words), "_all", "_stop", row_key, present=True)
+    pairs = F.zip_with(F.col("_all"), F.col("_stop"), lambda t, f: F.struct(t.alias("t"), f.alias("f")))
+    kept = F.transform(F.filter(pairs, lambda z: ~F.coalesce(z["f"], F.lit(False))), lambda z: z["t"])
+    return staged.withColumn("words", kept).drop("_all", "_stop")
+
+
+def _terms(w: Column) -> Column:
+    """Words and pairs of neighbours."""
+    pairs = F.zip_with(w, F.slice(w, 2, F.greatest(F.size(w), F.lit(1))), lambda a, b: F.when(b.isNotNull(), F.concat(a, F.lit(" "), b)))
+    return F.concat(w, F.array_compact(pairs))
 
 
 def tfidf_keywords(docs: DataFrame, extended: TokenTable, features: int = 200, top_n: int = 30,
@@ -140,25 +143,38 @@ def tfidf_keywords(docs: DataFrame, extended: TokenTable, features: int = 200, t
     term); ``idf = ln((1 + n) / (1 + df)) + 1`` with ``n`` counting empty documents; each
     document is normalised over vocabulary terms; the score is the sum of weights over
     ``n``. Returns ``(group, rank, term, score)`` for ranks ``1..top_n``.
+
+    The words of each document are written once and read twice: for the counts of terms per
+    group, which give the vocabularies, and to weight each document inside its own row. So only
+    sums per group and term are shuffled.
     """
-    d = _with_terms(docs.where(F.col(group).isNotNull()).select(group, doc, text), text, extended, doc)
-    n_docs = d.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
-    # explode_outer: an inner explode makes the optimizer add a non-empty-array filter
+    words = _with_words(docs.where(F.col(group).isNotNull()).select(group, doc, text), text, extended, doc).select(group, "words")
+    words = write_parquet(words, fresh_work_path(docs.sparkSession, "staging", "document_words"))
+    n_docs = words.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+
+    # Behind all terms of a document stand its distinct ones, which count documents.
+    # posexplode_outer: an inner explode makes the optimizer add a non-empty-array filter
     # that repeats the whole token pipeline below it.
-    tf = (d.select(group, doc, F.explode_outer("terms").alias("term")).where(F.col("term").isNotNull())
-          .groupBy(group, doc, "term").agg(F.count(F.lit(1)).alias("tf")))
-    # Two consumers read the term frequencies: write them once as a table in the shared
-    # work folder (this also cuts the lineage) and read that table twice.
-    tf = write_parquet(tf, fresh_work_path(docs.sparkSession, "staging", "term_counts"))
-    totals = tf.groupBy(group, "term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
+    listed = words.select(group, _terms(F.col("words")).alias("terms")).select(
+        group, F.size("terms").alias("size"), F.posexplode_outer(F.concat("terms", F.array_distinct("terms"))).alias("place", "term"))
+    totals = (listed.where(F.col("term").isNotNull()).groupBy(group, "term")
+              .agg(F.count_if(F.col("place") < F.col("size")).alias("total"), F.count_if(F.col("place") >= F.col("size")).alias("df")))
     by_total = Window.partitionBy(group).orderBy(F.col("total").desc(), F.col("term").asc())
-    vocab = (totals.withColumn("_r", F.row_number().over(by_total)).where(F.col("_r") <= features)
-             .join(n_docs, group)
-             .select(group, "term", (F.log((1 + F.col("n")) / (1 + F.col("df"))) + 1).alias("idf"), "n"))
-    weights = tf.join(vocab, [group, "term"]).withColumn("w", F.col("tf") * F.col("idf"))
-    per_doc = Window.partitionBy(group, doc)
-    normed = weights.withColumn("w", F.col("w") / F.sqrt(F.sum(F.col("w") * F.col("w")).over(per_doc)))
-    scores = normed.groupBy(group, "term", "n").agg((F.sum("w") / F.col("n")).alias("score"))
+    vocab = (totals.withColumn("_r", F.row_number().over(by_total)).where(F.col("_r") <= features).join(n_docs, group)
+             .select(group, "n", "term", (F.log((1 + F.col("n")) / (1 + F.col("df"))) + 1).alias("idf")))
+    place = lambda term: F.pmod(F.hash(term), F.lit(VOCABULARY_MAPS))
+    maps = F.transform(F.sequence(F.lit(0), F.lit(VOCABULARY_MAPS - 1)),
+                       lambda i: F.map_from_entries(F.filter("entries", lambda e: place(e["term"]) == i)))
+    vocab = vocab.groupBy(group, "n").agg(F.collect_list(F.struct("term", "idf")).alias("entries")).select(group, "n", maps.alias("maps"))
+
+    idf = lambda term: F.try_element_at(F.get(F.col("maps"), place(term)), term)
+    weigh = lambda known: F.transform(F.array_distinct(known), lambda t: F.struct(
+        t.alias("term"), (F.size(F.filter(known, lambda x: x == t)) * idf(t)).alias("w")))
+    norm = lambda ws: F.sqrt(F.aggregate(ws, F.lit(0.0), lambda total, x: total + x["w"] * x["w"]))
+    weights = _once(F.filter(_terms(F.col("words")), lambda t: idf(t).isNotNull()), lambda known: _once(weigh(known), lambda ws: _once(
+        norm(ws), lambda size: F.transform(ws, lambda x: F.struct(x["term"].alias("term"), (x["w"] / size).alias("w"))))))
+    scores = (words.join(vocab, group).select(group, "n", F.explode_outer(weights).alias("t")).where(F.col("t").isNotNull())
+              .groupBy(group, "n", "t.term").agg((F.sum("t.w") / F.col("n")).alias("score")))
     by_score = Window.partitionBy(group).orderBy(F.col("score").desc(), F.col("term").asc())
     return (scores.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= top_n)
             .select(group, "rank", "term", "score"))
