@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 SMALL_ENTRIES = 1_000  # map lookups read entry by entry
 DEFAULT_MAX_ENTRIES = 200_000  # held by every task; a few dozen megabytes
 KEYS_PER_MAP = 2
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 class TableTooLarge(ValueError):
@@ -33,20 +32,6 @@ def collect_bounded(df: DataFrame, max_rows: int) -> list:
     return rows
 
 
-def bounded_count(df: DataFrame, max_rows: int) -> int:
-    """Row count of ``df``, counting no further than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count()
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else leave it to the planner.
-
-    Counting a small lookup table is cheap; for a large one the check stops after
-    ``max_rows + 1`` rows and the planner picks a shuffle join.
-    """
-    return F.broadcast(df) if bounded_count(df, max_rows) <= max_rows else df
-
-
 class TokenTable:
     """A ``key -> value`` lookup table for per-token lookups.
 

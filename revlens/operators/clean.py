@@ -1,8 +1,8 @@
 """Cleaning of landed review payloads.
 
-The order of the steps matters: keep the first landed row of every review id (null ids
-form one group), drop rows that lack text or stars, translate flagged texts, then reduce
-timestamps to days. "First" means the smallest
+The order of the steps matters: translate flagged texts, keep the first landed row of every
+review id (null ids form one group), drop rows that lack text or stars, then reduce timestamps
+to days. "First" means the smallest
 ``ingest_seq``, which stands in for file order and makes every result independent of how
 the input is split.
 """
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.lookup import BROADCAST_MAX_ROWS, bounded_count
 from revlens.functions.text import has_ethiopic
 
 # ---------------------------------------------------------------- banks of apps
@@ -24,15 +23,10 @@ def app_banks(bank_apps: DataFrame) -> DataFrame:
             .groupBy("app_id").agg(F.min_by("bank_name", "bank_id").alias("bank")))
 
 
-def _small(df: DataFrame, bound: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when the lookup table ``bound`` that limits its size is small."""
-    return F.broadcast(df) if bounded_count(bound, max_rows) <= max_rows else df
-
-
 def with_bank(store: DataFrame, bank_apps: DataFrame) -> DataFrame:
     """Attach the bank of each payload's app (exact app id match); null when unlisted."""
     banks = app_banks(bank_apps)
-    return store.join(_small(banks, bank_apps), "app_id", "left")
+    return store.join(banks, "app_id", "left")
 
 
 def ingest_store_reviews(store: DataFrame, bank_apps: DataFrame) -> DataFrame:
@@ -91,13 +85,13 @@ def translate_flagged(df: DataFrame, translations: DataFrame, text: str = "revie
     """Replace flagged texts that have a stored translation; add a ``translated`` flag.
 
     The distinct flagged texts are looked up once each; the found pairs are no more than
-    the translation table holds, so they are broadcast back to the rows when that table
-    is small. Texts without a translation, and unflagged or null texts, stay unchanged.
+    the translation table holds, so the planner broadcasts them back to the rows while that
+    table is small. Texts without a translation, and unflagged or null texts, stay unchanged.
     """
     flagged = df.where(has_ethiopic(F.col(text))).select(F.col(text).alias("source_text")).distinct()
     pairs = translation_pairs(translations)
     found = flagged.join(pairs, "source_text")
-    out = df.join(_small(found, translations), F.col(text) == F.col("source_text"), "left")
+    out = df.join(found, F.col(text) == F.col("source_text"), "left")
     return (out.withColumn("translated", F.col("translated_text").isNotNull())
             .withColumn(text, F.coalesce(F.col("translated_text"), F.col(text)))
             .drop("source_text", "translated_text"))
@@ -106,12 +100,12 @@ def translate_flagged(df: DataFrame, translations: DataFrame, text: str = "revie
 def translate_each(df: DataFrame, translations: DataFrame, text: str = "review") -> DataFrame:
     """Like :func:`translate_flagged`, but each row probes the translation table directly.
 
-    Reads its input once, so it also serves streams; the table of pairs is broadcast when
-    the translation table is small.
+    Reads its input once, so it also serves streams; the planner broadcasts the table of pairs
+    while it is small.
     """
     pairs = translation_pairs(translations)
     hit = (F.col(text) == F.col("source_text")) & has_ethiopic(F.col(text))
-    out = df.join(_small(pairs, translations), hit, "left")
+    out = df.join(pairs, hit, "left")
     return (out.withColumn("translated", F.col("translated_text").isNotNull())
             .withColumn(text, F.coalesce(F.col("translated_text"), F.col(text)))
             .drop("source_text", "translated_text"))
@@ -133,7 +127,7 @@ def untranslated_texts(store: DataFrame, translations: DataFrame) -> DataFrame:
     """Distinct flagged texts without a stored translation, with their row count and first row."""
     flagged = store.where(has_ethiopic(F.col("content")))
     pairs = translation_pairs(translations).select("source_text")
-    missing = flagged.join(_small(pairs, translations), F.col("content") == F.col("source_text"), "left_anti")
+    missing = flagged.join(pairs, F.col("content") == F.col("source_text"), "left_anti")
     return (missing.groupBy(F.col("content").alias("text"))
             .agg(F.count(F.lit(1)).alias("rows"), F.min("ingest_seq").alias("first_seq")))
 
@@ -150,7 +144,7 @@ def ethiopic_share_by_bank(store: DataFrame, bank_apps: DataFrame, translations:
     """Per bank: rows, Ethiopic rows, rows a stored translation covers, distinct uncovered texts."""
     pairs = translation_pairs(translations).select("source_text", F.lit(True).alias("_covered"))
     df = (with_bank(store, bank_apps)
-          .join(_small(pairs, translations), F.col("content") == F.col("source_text"), "left")
+          .join(pairs, F.col("content") == F.col("source_text"), "left")
           .withColumn("_eth", has_ethiopic(F.col("content")))
           .withColumn("_cov", F.col("_eth") & F.col("_covered").isNotNull()))
     return df.groupBy("bank").agg(
@@ -231,14 +225,10 @@ def drop_repeats(store: DataFrame) -> DataFrame:
 
 
 def clean_reviews(store: DataFrame, bank_apps: DataFrame, translations: DataFrame) -> DataFrame:
-    """Landed payloads to the clean review table: keep first per id, drop incomplete, translate, days.
-
-    Translation never makes a text null, so only the rows that stay are translated.
-    """
-    raw = ingest_store_reviews(drop_incomplete(drop_repeats(store)), bank_apps)
-    return (translate_each(raw, translations)
-            .select("ingest_seq", "id", "review", "rating", review_day(F.col("date")).alias("date"),
-                    "bank", "source"))
+    """Landed payloads to the clean review table: translate, keep first per id, drop incomplete, days."""
+    translated = translate_each(store, translations, "content").drop("translated")
+    return (ingest_store_reviews(drop_incomplete(drop_repeats(translated)), bank_apps)
+            .select("ingest_seq", "id", "review", "rating", review_day(F.col("date")).alias("date"), "bank", "source"))
 
 
 def surviving_rows(store: DataFrame) -> DataFrame:

@@ -405,11 +405,9 @@ UNION ALL SELECT NULL, true, count(*), sum(a) / count(*) FROM t
 
 def bank_short_names(enriched: DataFrame, bank_apps: DataFrame) -> DataFrame:
     """Each distinct trimmed bank of the reviews with its short display name (null if none)."""
-    from revlens.functions.lookup import sized_broadcast
     banks = enriched.select(trim_space(F.col("bank")).alias("bank")).where(F.col("bank").isNotNull()).distinct()
     names = (bank_apps.where(F.col("bank_name").isNotNull())
              .groupBy("bank_name").agg(F.min_by("short_name", "bank_id").alias("short_name")))
-    names = sized_broadcast(names)
     return banks.join(names, banks["bank"] == names["bank_name"], "left").select("bank", "short_name")
 
 

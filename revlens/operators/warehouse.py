@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.lookup import sized_broadcast
 from revlens.functions.rounding import exact_mean, round_ratio
 from revlens.functions.sqltext import exact_mean_sql, round_ratio_sql, units_sql
 
@@ -29,7 +28,7 @@ def bank_ids(bank_apps: DataFrame) -> DataFrame:
 
 def resolve_bank_id(df: DataFrame, bank_apps: DataFrame, bank: str = "bank") -> DataFrame:
     """Add ``bank_id`` (exact name match, null when unknown) and ``resolved``."""
-    ids = sized_broadcast(bank_ids(bank_apps))
+    ids = bank_ids(bank_apps)
     out = df.join(ids, df[bank] == ids["bank_name"], "left").drop("bank_name")
     return out.withColumn("resolved", F.col("bank_id").isNotNull())
 
@@ -93,7 +92,7 @@ def validate_constraints(bank_apps: DataFrame, enriched: DataFrame) -> DataFrame
         bank_apps.where(_too_long("bank_name", NAME_MAX) | _too_long("app_id", NAME_MAX))
         .select(F.col("bank_id").alias("row_key"), F.lit("length").alias("rule")),
     ]
-    names = sized_broadcast(bank_apps.where(F.col("bank_name").isNotNull()).select("bank_name").distinct())
+    names = bank_apps.where(F.col("bank_name").isNotNull()).select("bank_name").distinct()
     firsts = enriched.groupBy("review_id").agg(F.min("ingest_seq").alias("_first"))
     seq = F.col("ingest_seq").alias("row_key")
     reviews = [
@@ -265,7 +264,7 @@ GROUP BY b.bank_id, b.bank_name
 
 
 def _named(banks: DataFrame, df: DataFrame) -> DataFrame:
-    return sized_broadcast(banks.select("bank_id", "bank_name")).join(df, "bank_id")
+    return banks.select("bank_id", "bank_name").join(df, "bank_id")
 
 
 def sentiment_share(banks: DataFrame, reviews: DataFrame) -> DataFrame:
