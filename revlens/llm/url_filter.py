@@ -31,12 +31,12 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, UPPER, LOWER), F.coalesce(path, F.lit(""))
 
 
-def judge_urls(pages: DataFrame, url_col: str = "url", rules: tuple[tuple[str, str, str], ...] = RULES, depth: int = 4,
+def judge_urls(pages: DataFrame, url_col: str = "url", rules: tuple[tuple[str, str, str], ...] = RULES, depth: int | None = None,
                min_count: int = 20, contrast: float = 0.2, prior: float = 5.0, reject: float = 0.7) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` (the longest that fits, or null), ``template`` and ``verdict``.
 
-    Templates have up to ``depth`` segments; what follows belongs to the last one. A segment
-    becomes a branch of its own with ``min_count`` addresses over all hosts and a blocked share
+    Templates grow by one segment at a time while ``min_count`` addresses have another one, or up
+    to ``depth`` segments; what follows belongs to the last one. A segment becomes a branch of its own with ``min_count`` addresses over all hosts and a blocked share
     that differs by ``contrast`` from its siblings'. Shares count ``prior`` addresses besides
     a host's own, blocked as often as in the same place on all hosts; a template is blocked
     from a share of ``reject`` on.
@@ -60,7 +60,8 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: tuple[tuple[str, s
                      F.lit("").alias("template")))
     sums = lambda name="": [F.sum(c).alias(name + c) for c in ("labelled", "blocked")]
     share = lambda blocked, labelled, usual: (blocked + prior * usual) / (labelled + prior)
-    for level in range(depth):
+    level = 0
+    while level != depth and (known.where(F.size("parts") > level).agg(F.sum("n")).first()[0] or 0) >= min_count:
         known = known.withColumn("part", F.get("parts", F.lit(level)))
         own = known.where("part is not null").groupBy("host", "template", "part").agg(F.sum("n").alias("total"), *sums())
         alike = own.groupBy("template", "part").agg(F.sum("total").alias("common"), *sums("alike_")).where(F.col("common") >= min_count)
@@ -77,16 +78,17 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: tuple[tuple[str, s
         path = fresh_work_path(pages.sparkSession, "llm", f"url-templates-{level}")
         known.write.parquet(path)  # else every level would repeat the plans of those before it
         known = pages.sparkSession.read.parquet(path)
+        level += 1
     overall = known.agg((F.coalesce(F.sum("blocked"), F.lit(0)) / F.greatest(F.sum("labelled"), F.lit(1))).alias("overall"))
     templates = known.groupBy("host", "template").agg(*sums())
     alike = (templates.groupBy("template").agg(*sums("alike_")).join(F.broadcast(overall))
              .select("template", share(F.col("alike_blocked"), F.col("alike_labelled"), F.col("overall")).alias("usual")))
     judged = templates.join(alike, "template").select(
-        "host", "template", (share(F.col("blocked"), F.col("labelled"), F.col("usual")) >= reject).alias("rejected"))
+        "host", "template", (share(F.col("blocked"), F.col("labelled"), F.col("usual")) >= reject).alias("_rejected"))
     found = known.select("host", "path", "template").join(judged, ["host", "template"])
     return (rows.join(found, ["host", "path"], "left")
-            .withColumns({"rule": fits, "verdict": F.coalesce(verdicts, F.when(F.col("rejected"), "block").otherwise("allow"))})
-            .drop("rejected"))
+            .withColumns({"rule": fits, "verdict": F.coalesce(verdicts, F.when(F.col("_rejected"), "block").otherwise("allow"))})
+            .drop("_rejected"))
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -46,3 +46,10 @@ def test_hosts_and_branches_without_rules(spark):
     assert {(r.host + "/" + r.path.split("/")[1], r.verdict) for r in got} == {
         ("a.com/de", "block"), ("a.com/en", "allow"), ("b.com/ads", "block"), ("b.com/news", "allow"),
         ("c.net/ads", "block"), ("c.net/news", "allow")}
+
+
+def test_deep_branches_and_clashing_names(spark):
+    rules = (("shop.net", "/1/2/3/4/ads/1", "block"), ("shop.net", "/1/2/3/4/news/1", "allow"))
+    urls = [(f"http://{host}/1/2/3/4/{part}/{i}", "x") for host in ("shop.net", "other.net") for part in ("ads", "news") for i in range(100, 300)]
+    got = judge_urls(spark.createDataFrame(urls, "url string, rejected string"), rules=rules).collect()
+    assert {(r.path.split("/")[5], r.verdict, r.rejected) for r in got} == {("ads", "block", "x"), ("news", "allow", "x")}
