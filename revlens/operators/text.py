@@ -228,3 +228,31 @@ def frequent_terms(tokens: DataFrame, support: float = 0.01,
     return (counts.join(totals, group)
             .where(F.col("count") >= F.lit(support) * F.col("_t"))
             .select(group, "term", "count"))
+
+
+# ---------------------------------------------------------------- rising terms
+
+def rising_terms(docs: DataFrame, last: Column, recent_days: int = 28, earlier_days: int = 84, top_n: int = 10,
+                 group: str = "bank", date: str = "date", tokens: str = "tokens") -> DataFrame:
+    """Terms that a larger share of each group's documents hold lately than before.
+
+    The recent days end with ``last``, a column with the same date in every row; the earlier days
+    lie right before them. A term's score is the log-likelihood ratio of its documents in both
+    periods, rounded half to even to 6 places. Returns ranks ``1..top_n``; groups without
+    documents in either period have none.
+    """
+    age = F.date_diff(last, F.col(date))
+    dated = (docs.where(F.col(group).isNotNull() & (age >= 0) & (age < recent_days + earlier_days))
+             .select(group, (age < recent_days).alias("new"), F.array_distinct(tokens).alias("terms")))
+    sizes = dated.groupBy(group).agg(F.count_if("new").alias("n1"), F.count_if(~F.col("new")).alias("n0")).where("n1 > 0 and n0 > 0")
+    counts = (dated.select(group, "new", F.explode_outer("terms").alias("term")).where(F.col("term").isNotNull())
+              .groupBy(group, "term").agg(F.count_if("new").alias("recent"), F.count_if(~F.col("new")).alias("earlier"))
+              .join(sizes, group).where(F.col("recent") * F.col("n0") > F.col("earlier") * F.col("n1")))
+    recent, earlier, n1, n0 = map(F.col, ("recent", "earlier", "n1", "n0"))
+    held = recent + earlier
+    cells = ((recent, n1, held), (earlier, n0, held), (n1 - recent, n1, n1 + n0 - held), (n0 - earlier, n0, n1 + n0 - held))
+    ratio = sum((F.when(o > 0, o * F.log(o * (n1 + n0) / (size * kind))).otherwise(0.0) for o, size, kind in cells), F.lit(0.0))
+    scored = counts.withColumn("score", F.bround(2 * ratio, 6))
+    order = Window.partitionBy(group).orderBy(F.col("score").desc(), F.col("term").asc())
+    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n)
+            .select(group, "rank", "term", "recent", "earlier", "score"))

@@ -180,3 +180,28 @@ def test_happy_unhappy_themes(spark, folder):
     got = {(r["bank"], r["kind"], r["rank"]): (r["theme"], r["count"])
            for r in text_jobs.happy_unhappy_themes(spark, d).collect()}
     assert got == want
+
+
+def test_rising_complaints(spark, folder):
+    d, rows = folder
+    stops, lemmas = bf.stop_set(d, "basic"), bf.noun_lemmas(d)
+    last = max(r["date"] for r in rows if r["date"] is not None)
+    size, held = Counter(), Counter()
+    for r in rows:
+        if r["date"] is None or r["bank"] is None or (r["lexicon_label"] or "").strip().lower() != "negative":
+            continue
+        age, bank = (last - r["date"]).days, r["bank"].strip()
+        if age < 112:
+            size[bank, age < 28] += 1
+            held.update((bank, t, age < 28) for t in set(bf.lemmatize(bf.remove_stopwords(bf.tokenize(r["review"]), stops), lemmas)))
+    scored = defaultdict(list)
+    for bank, term in {k[:2] for k in held}:
+        n1, n0, a, b = size[bank, True], size[bank, False], held[bank, term, True], held[bank, term, False]
+        if n1 and n0 and a / n1 > b / n0:
+            cells = ((a, n1, a + b), (b, n0, a + b), (n1 - a, n1, n1 + n0 - a - b), (n0 - b, n0, n1 + n0 - a - b))
+            scored[bank].append((-round(2 * sum(o * math.log(o * (n1 + n0) / (n * k)) for o, n, k in cells if o), 6), term, a, b))
+    want = {(bank, i + 1): (t, a, b, -s) for bank, found in scored.items() for i, (s, t, a, b) in enumerate(sorted(found)[:10])}
+    got = {(r.bank, r["rank"]): (r.term, r.recent, r.earlier, r.score) for r in text_jobs.rising_complaints(spark, d).collect()}
+    assert want and got.keys() == want.keys()
+    for k in want:
+        assert got[k][:3] == want[k][:3] and math.isclose(got[k][3], want[k][3], abs_tol=2e-6)
