@@ -9,7 +9,9 @@ from above. Documents that may link by these bounds form families, and only with
 are the sorted sets fetched, once for each document, and intersected.
 
 A tile returns a link from every linked document to the smallest one of its group, never all
-pairs. Large tiles and families are cut into blocks, each pair of blocks being its own task.
+pairs. In a large tile or family, all documents are first compared with one of them. Those that
+link with it are connected, so they need no comparison with each other, only with the others.
+What remains is cut into blocks, each pair of blocks being its own task.
 """
 
 from __future__ import annotations
@@ -86,29 +88,65 @@ def _links(met: DataFrame, sets: DataFrame, rows: DataFrame, kind: str, size: in
     member = F.xxhash64("id", "guest")
     tiles = (seats.groupBy("key", "band")
              .agg(F.count("*").alias("seats"), F.count_if(~F.col("guest")).alias("own"),
-                  F.sum(F.col("n") + SEAT_LOAD).alias("load"),
+                  F.sum(F.col("n") + SEAT_LOAD).alias("load"), F.min(F.when(~F.col("guest"), F.col("id"))).alias("pivot"),
                   F.bit_xor(member).alias("who_a"), F.bit_xor(F.xxhash64(member, F.lit(1))).alias("who_b"))
              .where("seats > 1 and own > 0")
              # The same documents often meet under many shingles: one tile is enough.
-             .groupBy("band", "seats", "who_a", "who_b").agg(F.min("key").alias("key"), F.max("load").alias("load"))
-             .select("key", "band", F.ceil(F.col("load") / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    seats = _blocks(seats.join(tiles, ["key", "band"])).join(sets.select("id", "marks").dropDuplicates(["id"]), "id")
+             .groupBy("band", "seats", "who_a", "who_b").agg(F.min("key").alias("key"), F.max("load").alias("load"), F.min("pivot").alias("pivot"))
+             .select("key", "band", "pivot", (F.col("load") > BLOCK_SHINGLES).alias("large")))
+    marks = sets.select("id", "marks").dropDuplicates(["id"])
+    seats = seats.join(tiles, ["key", "band"])
+    heads = marks.join(sizes, "id").select(F.col("id").alias("pivot"), F.col("n").alias("pivot_n"), F.col("marks").alias("pivot_marks"))
+    heads = tiles.where("large").select("pivot").distinct().join(heads, "pivot")
+    compared = _stored(seats.where("large").join(marks, "id").join(heads, "pivot")
+                       .withColumn("met", _may_link(percent)("n", "marks", "pivot_n", "pivot_marks"))
+                       .select("key", "band", "id", "n", "guest", "pivot", "met"), "compared-seats")
+    seats = (_blocks(seats.where("not large"), compared, ["key", "band"], ["guest"])).join(marks, "id")
     schema = f"a {kind}, b {kind}"
-    families = connected_components(
-        seats.groupBy("key", "band", "i", "j").applyInArrow(_possible(percent), schema).distinct())
+    families = connected_components(seats.groupBy("key", "band", "i", "j").applyInArrow(_possible(percent), schema)
+                                    .unionByName(_pivot_links(compared)).distinct())
 
-    members = (rows.join(families, "id").mapInArrow(_shingles(size), f"id {kind}, family {kind}, shingles array<long>")
-               .dropDuplicates(["id"]))
-    sizes = (families.withColumnRenamed("component", "family").join(sizes, "id").groupBy("family")
-             .agg(F.ceil(F.sum(F.col("n") + SEAT_LOAD) / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    return _blocks(members.join(sizes, "family")).groupBy("family", "i", "j").applyInArrow(_compare(percent), schema)
+    members = _stored(rows.join(families, "id").mapInArrow(_shingles(size), f"id {kind}, family {kind}, shingles array<long>")
+                      .dropDuplicates(["id"]).withColumn("n", F.size("shingles").cast("long")), "family-members")
+    large = (members.groupBy("family").agg((F.sum(F.col("n") + SEAT_LOAD) > BLOCK_SHINGLES).alias("large")))
+    seats = members.select("family", "id", "n").join(large, "family")
+    heads = (large.where("large").join(members.where("id = family"), "family")
+             .select("family", F.col("n").alias("pivot_n"), F.col("shingles").alias("pivot_shingles")))
+    both = F.size(F.array_intersect("shingles", "pivot_shingles"))
+    compared = _stored(members.join(heads, "family").withColumn("both", both)
+                       .withColumn("met", 100 * F.col("both") >= percent * (F.col("n") + F.col("pivot_n") - F.col("both")))
+                       .select("family", "id", "n", F.col("family").alias("pivot"), "met"), "compared-members")
+    seats = _blocks(seats.where("not large"), compared, ["family"], []).join(members.select("id", "shingles"), "id")
+    return (seats.groupBy("family", "i", "j").applyInArrow(_compare(percent), schema)
+            .unionByName(_pivot_links(compared)))
 
 
-def _blocks(seats: DataFrame) -> DataFrame:
-    """Deal the documents of large groups into blocks; each goes to all pairs (i, j) with its own."""
-    return (seats.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}))
+def _stored(frame: DataFrame, name: str) -> DataFrame:
+    path = fresh_work_path(frame.sparkSession, "llm", name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
+def _pivot_links(compared: DataFrame) -> DataFrame:
+    return compared.where("met and id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
+
+
+def _blocks(small: DataFrame, compared: DataFrame, group: list[str], more: list[str]) -> DataFrame:
+    """Deal documents into pairs of blocks (i, j), so that all pairs not yet connected meet.
+
+    A small group is one block. In a large one, whose documents are ``compared`` with its pivot,
+    those that have not ``met`` it go to all blocks, and those that have only to blocks of the
+    others. Where all have met it, nothing remains.
+    """
+    blocks = lambda who: F.ceil(F.coalesce(F.sum(F.when(who, F.col("n") + SEAT_LOAD)), F.lit(0)) / BLOCK_SHINGLES).cast("int")
+    counts = compared.groupBy(group).agg(blocks(~F.col("met")).alias("open"), blocks(F.col("met")).alias("closed")).where("open > 0")
+    spread = F.xxhash64("id")
+    block = F.when(F.col("met"), F.col("open") + F.pmod(spread, "closed")).otherwise(F.pmod(spread, "open")).cast("int")
+    upto = F.when(F.col("met"), F.col("open") - 1).otherwise(F.col("open") + F.col("closed") - 1)
+    columns = [*group, "id", "n", *more, "block"]
+    large = (compared.join(counts, group).withColumn("block", block).select(*columns, F.explode(F.sequence(F.lit(0), upto)).alias("other")))
+    return (small.withColumn("block", F.lit(0)).select(*columns, F.lit(0).alias("other")).unionByName(large)
+            .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other"))
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -228,6 +266,18 @@ class _Tile:
         return pa.table({"a": self.ids[linked], "b": least[linked]})
 
 
+def _may_link(percent: int):
+    """Whether the bitmaps of two documents do not rule out a link."""
+    @F.arrow_udf("boolean")
+    def run(n: pa.Array, marks: pa.Array, pivot_n: pa.Array, pivot_marks: pa.Array) -> pa.Array:
+        found = []
+        for a, x, b, y in zip(n.to_pylist(), marks, pivot_n.to_pylist(), pivot_marks):
+            pair = _Tile(np.arange(2), np.array([a, b]), [np.frombuffer(m.as_buffer(), np.uint64) for m in (x, y)], np.zeros(2), percent)
+            found.append(len(pair.partners(0, np.array([False, True]))) > 0)
+        return pa.array(found, pa.bool_())
+    return run
+
+
 def _possible(percent: int):
     """Links that the bitmaps of a tile do not rule out."""
     def run(seats: pa.Table) -> pa.Table:
