@@ -3,6 +3,9 @@
 Every stage is a function of the session, the documents kept so far and the folder with the
 other input tables. ``run`` writes each stage's result as Parquet and goes on from there, so a
 lost executor never costs more than one stage.
+
+Verdicts belong to rows, not to ids: rows with a null or repeated id are judged like any other. An
+empty table stays empty.
 """
 
 from __future__ import annotations
@@ -16,15 +19,26 @@ from revlens.llm import decontamination, jaccard_join, line_dedup, piece_codec,
 from revlens.session import fresh_work_path
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents as a written table of ``doc`` (the whole row) and ``row``, a number of its own."""
+    path = fresh_work_path(spark, "corpus", "numbered")
+    docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; null and empty texts do not."""
     model = quality_rules.train_line_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    judged = quality_rules.judge_quality(docs, model)
-    return docs.join(judged.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(spark, docs)
+    good = quality_rules.judge_quality(rows, model, "row", "doc.text").where("kept").select("row")
+    return rows.join(good, "row", "left_semi").select("doc.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that others repeat; the length column follows the text."""
+    """Documents without the lines that others repeat; the length column follows the text.
+
+    Rows with one id count as one document here, and rows without an id stay whole.
+    """
     out = line_dedup.drop_shared_lines(docs)
     text = F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("text"))
     out = out.withColumn("text", text)
@@ -34,15 +48,17 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    groups = jaccard_join.similarity_groups(docs)
-    return docs.join(groups.where("doc_id > component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One document, the first in the table, of each group of near duplicates; all without words stay."""
+    rows = _numbered(spark, docs)
+    groups = jaccard_join.similarity_groups(rows, "row", "doc.text")
+    return rows.join(groups.where("row > component_id").select("row"), "row", "left_anti").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in benchmark passages."""
-    found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(spark, docs)
+    found = decontamination.contamination(rows.select("row", "doc.text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row")
+    return rows.join(found.where("contaminated").select("row"), "row", "left_anti").select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
