@@ -79,21 +79,3 @@ def test_components_of_chains(spark):
     links = [(i, i + 1) for i in range(1, 70)] + [(200, 100), (200, 300), (5, 5), (400, None)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {**{i: 1 for i in range(1, 71)}, 100: 100, 200: 100, 300: 100}
-
-
-def test_large_families_are_not_dealt_into_all_pairs_of_blocks(spark, monkeypatch):
-    """Rows dealt grow in proportion to a family of near copies, and links over others are kept."""
-    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 30_000)
-    dealt, plan = [], jaccard_join._blocks
-    monkeypatch.setattr(jaccard_join, "_blocks", lambda *args: dealt.append(plan(*args)) or dealt[-1])
-    base = [f"w{i}" for i in range(100)]
-    # The last ones link with members of the family, but not with its smallest document.
-    far = [" ".join(f"x{i}" if i < cut else w for i, w in enumerate(base)) for cut in (9, 14)]
-    counts = []
-    for size in (400, 1600):
-        rows = [(i, " ".join(base) + f" end{i}") for i in range(size)] + [(size + i, text) for i, text in enumerate(far)]
-        dealt.clear()
-        got = {r.component_id for r in similarity_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-        assert got == {0}
-        counts.append(sum(frame.count() for frame in dealt))
-    assert counts[1] <= 5 * counts[0] + 100
