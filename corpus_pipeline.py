@@ -4,8 +4,8 @@ Every stage is a function of the session, the documents kept so far and the fold
 other input tables. ``run`` writes each stage's result as Parquet and goes on from there, so a
 lost executor never costs more than one stage.
 
-Verdicts belong to rows, not to ids: rows with a null or repeated id are judged like any other. An
-empty table stays empty.
+Quality and contamination are judged row by row, also where ids are null or repeated. An empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -48,10 +48,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the first in the table, of each group of near duplicates; all without words stay."""
-    rows = _numbered(spark, docs)
-    groups = jaccard_join.similarity_groups(rows, "row", "doc.text")
-    return rows.join(groups.where("row > component_id").select("row"), "row", "left_anti").select("doc.*")
+    """One document, that with the smallest id, of each group of near duplicates.
+
+    Rows without an id, and rows that repeat the id that stays, all stay.
+    """
+    groups = jaccard_join.similarity_groups(docs)
+    return docs.join(groups.where("doc_id > component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
