@@ -1,146 +1,58 @@
 """Structured Streaming cleaning of payloads as they land.
 
-Payload files are read from a landing folder (oldest first). Each row gets its bank and,
-for flagged texts, its stored translation (stream-static joins). Deduplication is a
-stateful operator keyed by review id (``applyInPandasWithState``): the state holds the
-first landed row of the id so far, complete or not, without its text. When a micro-batch brings a row that
-landed earlier than the kept one, the operator emits changes to the clean table: ``-1``
-for the old row if it was clean, ``+1`` for the new row if it is clean. Before the
-shuffle into that operator, each Arrow chunk keeps only its earliest row per id, so a
-review id holding a large share of the rows sends one row per chunk. State lives in
-Spark's checkpointed state store, so the work per micro-batch grows with the batch, not
-with everything seen so far.
-
-``foreachBatch`` appends each micro-batch's changes to a change log and folds them into
-two small running aggregates: reviews per (bank, rating), and count and rating sum per
-(bank, calendar month of the review). A late row moves its own (possibly old) month; no
-row is dropped for lateness, unlike a watermark-bounded window. Each micro-batch's
-outputs go to a new attempt folder and become visible through a commit marker, so a
-replayed micro-batch (after a restart from the checkpoint) neither loses nor
-double-counts rows. The clean table is read from the change log: the rows whose changes
-sum to one. :meth:`CleanStream.compact` writes the current clean table as a base, so
-later reads apply only the changes committed after it.
+Payload files are read from a landing folder (oldest first), in micro-batches of limited size
+however many files they are. Of each micro-batch, the payloads that are the first landed of their
+review id so far get their bank and, for flagged texts, their stored translation, and are appended
+to a log. Incomplete ones are logged too, since they also decide about their id. A payload that
+landed earlier than the one known for its id names the row that it replaces.
+
+The log is the table of review ids seen so far: a micro-batch compares hashes of its ids with it,
+so nothing has to fit in memory and no id costs a call of its own. Running counts per bank, rating and
+calendar month of the review follow from the rows that a micro-batch adds and replaces. A late
+row moves its own (possibly old) month; no row is dropped for lateness, unlike a
+watermark-bounded window.
+
+Each micro-batch's outputs go to a new attempt folder and become visible through a commit
+marker, so a replayed micro-batch (after a restart from the checkpoint) neither loses nor
+double-counts rows. The clean table holds the complete rows of the log that no later one
+replaces. :meth:`CleanStream.compact` writes the log without replaced rows as a base, so later
+reads need only the rows committed after it.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revlens.operators import clean as ops
-from revlens.session import python_workers_see_package
 from revlens.sources.files import write_parquet
 from revlens.sources.tables import STORE_REVIEWS
 from revlens.sources.warehouse import path_exists
+from revlens.streaming.first_landed import first_landed
 from revlens.streaming.markers import list_names, read_marker, write_marker
 
-# A row as it arrives.
-KEPT = T.StructType([
-    T.StructField("ingest_seq", T.LongType()),
-    T.StructField("review", T.StringType()),
-    T.StructField("rating", T.IntegerType()),
-    T.StructField("date", T.TimestampNTZType()),
-    T.StructField("bank", T.StringType()),
-    T.StructField("source", T.StringType()),
-])
-
-# What the state remembers of the first row of a review id: enough to take it back.
-STATE = T.StructType([
-    T.StructField("ingest_seq", T.LongType()),
-    T.StructField("complete", T.BooleanType()),
-    T.StructField("rating", T.IntegerType()),
-    T.StructField("date", T.TimestampNTZType()),
-    T.StructField("bank", T.StringType()),
-])
-
-# A change to the clean table: +1 adds a row, -1 removes it (and names neither text nor source).
-CHANGE = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("sign", T.IntegerType()),
-    *KEPT.fields,
-])
-
-# Group key standing for the null review id (all null ids form one group).
-NULL_ID_KEY = "\u0000null-id"
-
-
-def _value(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and pd.isna(v):
-        return None
-    if v is pd.NaT:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v
-
-
-def _complete(row: tuple) -> bool:
-    return row[1] is not None and row[2] is not None
-
-
-def first_landed_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per review id: keep the earliest landed row; emit clean-table changes when it moves."""
-    kept = tuple(state.get) if state.exists else None
-    best = None
-    review_id = None
-    for frame in frames:
-        if frame.empty:
-            continue
-        row = frame.loc[frame["ingest_seq"].idxmin()]
-        cand = tuple(_value(row[c]) for c in KEPT.fieldNames())
-        # pandas holds a nullable integer column as floats; keep the stars an integer.
-        cand = cand[:2] + (None if cand[2] is None else int(cand[2]),) + cand[3:]
-        review_id = _value(row["id"])
-        if best is None or cand[0] < best[0]:
-            best = cand
-    if best is None or (kept is not None and kept[0] <= best[0]):
-        return
-    changes = []
-    if kept is not None and kept[1]:
-        seq, _, rating, date, bank = kept
-        changes.append((review_id, -1, seq, None, rating, date, bank, None))
-    if _complete(best):
-        changes.append((review_id, 1, *best))
-    state.update((best[0], _complete(best), *best[2:5]))
-    if changes:
-        yield pd.DataFrame(changes, columns=CHANGE.fieldNames())
-
-
-KEYED = T.StructType([T.StructField("_key", T.StringType()), T.StructField("id", T.StringType()), *KEPT.fields])
-
-
-def earliest_per_key(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Within each Arrow chunk, keep only the earliest landed row of every key.
-
-    A stateless pre-reduction before the shuffle into the stateful operator: a review id
-    holding a large share of the rows sends at most one row per chunk.
-    """
-    for frame in frames:
-        if frame.empty:
-            yield frame
-            continue
-        yield frame.loc[frame.groupby("_key", sort=False)["ingest_seq"].idxmin()]
+# What a later payload of the same review id may have to take back.
+_KNOWN = "ingest_seq long, complete boolean, rating int, date timestamp_ntz, bank string"
+# The first landed payload of a review id; ``before`` is the row it replaces.
+LOG = f"id string, review string, source string, {_KNOWN}, before struct<{_KNOWN.replace(' ', ':').replace(',:', ',')}>"
+
+# Micro-batches are cut at this size of their files.
+BYTES_PER_TRIGGER = 1 << 30
 
 
 class CleanStream:
     """A restartable cleaning stream from ``landing`` with its outputs below ``root``."""
 
     def __init__(self, spark: SparkSession, landing: str, root: str, bank_apps: DataFrame,
-                 translations: DataFrame, files_per_trigger: int = 1):
+                 translations: DataFrame, bytes_per_trigger: int = BYTES_PER_TRIGGER):
         self.spark = spark
         self.landing = landing
         self.root = root.rstrip("/")
         self.bank_apps = bank_apps
         self.translations = translations
-        self.files_per_trigger = files_per_trigger
+        self.bytes_per_trigger = bytes_per_trigger
 
     # ------------------------------------------------------------ versions
 
@@ -158,44 +70,35 @@ class CleanStream:
 
     # ------------------------------------------------------------ the stream
 
-    def changes_stream(self) -> DataFrame:
-        python_workers_see_package(self.spark)
-        source = (self.spark.readStream.schema(STORE_REVIEWS)
-                  .option("maxFilesPerTrigger", str(self.files_per_trigger))
-                  .option("recursiveFileLookup", "true")
-                  .parquet(self.landing))
-        raw = ops.ingest_store_reviews(source, self.bank_apps)
-        rows = ops.translate_each(raw, self.translations).drop("translated")
-        keyed = rows.withColumn("_key", F.coalesce(F.col("id"), F.lit(NULL_ID_KEY)))
-        reduced = keyed.select("_key", "id", *KEPT.fieldNames()).mapInPandas(earliest_per_key, KEYED)
-        return (reduced
-                .groupBy("_key")
-                .applyInPandasWithState(first_landed_changes, CHANGE, STATE, "append",
-                                        GroupStateTimeout.NoTimeout))
-
-    def _on_batch(self, changes: DataFrame, epoch: int) -> None:
+    def payloads(self) -> DataFrame:
+        return (self.spark.readStream.schema(STORE_REVIEWS)
+                .option("maxBytesPerTrigger", str(self.bytes_per_trigger))
+                .option("recursiveFileLookup", "true")
+                .parquet(self.landing))
+
+    def _on_batch(self, payloads: DataFrame, epoch: int) -> None:
         version = epoch + 1
         if path_exists(self.spark, self._commit_path(version)):
             return
         attempt = uuid.uuid4().hex
-        written = write_parquet(changes, self._path("changes", version, attempt))
+        known = self.log(upto=version - 1).select(F.col("id").alias("review_id"), "ingest_seq", "complete", "rating", "date", "bank")
+        firsts = first_landed(payloads, known, self._path("repeats", version, attempt))
+        rows = ops.translate_each(ops.with_bank(firsts, self.bank_apps), self.translations, "content")
+        written = write_parquet(rows.select(
+            F.col("review_id").alias("id"), F.col("content").alias("review"), "source", "ingest_seq",
+            F.expr("content is not null and score is not null").alias("complete"), F.col("score").alias("rating"),
+            F.col("at").alias("date"), "bank",
+            F.when(F.col("before").isNotNull(), F.struct(*[f"before.{c}" for c in ("ingest_seq", "complete", "rating", "date", "bank")]))
+            .alias("before")), self._path("log", version, attempt))
+        month = lambda date: F.trunc(date, "month").alias("month")
+        tallies = (written.where("complete").select("bank", "rating", month("date"), F.lit(1).alias("reviews"))
+                   .unionByName(written.where("before.complete")
+                                .select("before.bank", "before.rating", month("before.date"), F.lit(-1).alias("reviews"))))
         prev = max((v for v in self.committed() if v < version), default=None)
-        counts = written.groupBy("bank", "rating").agg(F.sum("sign").cast("long").alias("reviews"))
-        dated = written.where(F.col("date").isNotNull() & F.col("bank").isNotNull())
-        months = (dated.groupBy("bank", F.trunc("date", "month").alias("month"))
-                  .agg(F.sum("sign").cast("long").alias("reviews"),
-                       F.sum(F.col("sign") * F.col("rating")).cast("long").alias("rating_sum")))
         if prev is not None:
-            counts = self._read("bank_rating_counts", prev).unionByName(counts)
-            months = self._read("monthly_sums", prev).unionByName(months)
-        counts = (counts.groupBy("bank", "rating").agg(F.sum("reviews").cast("long").alias("reviews"))
-                  .where(F.col("reviews") != 0))
-        months = (months.groupBy("bank", "month")
-                  .agg(F.sum("reviews").cast("long").alias("reviews"),
-                       F.sum("rating_sum").cast("long").alias("rating_sum"))
-                  .where(F.col("reviews") != 0))
-        write_parquet(counts, self._path("bank_rating_counts", version, attempt))
-        write_parquet(months, self._path("monthly_sums", version, attempt))
+            tallies = self._read("tallies", prev).unionByName(tallies)
+        write_parquet(tallies.groupBy("bank", "rating", "month").agg(F.sum("reviews").alias("reviews")).where("reviews != 0"),
+                      self._path("tallies", version, attempt))
         write_marker(self.spark, self._commit_path(version), attempt)
 
     def _read(self, name: str, version: int) -> DataFrame:
@@ -203,7 +106,7 @@ class CleanStream:
 
     def run_available(self, timeout_s: float | None = None) -> None:
         """Process every file landed so far, then stop (the checkpoint keeps the position)."""
-        query = (self.changes_stream().writeStream.foreachBatch(self._on_batch)
+        query = (self.payloads().writeStream.foreachBatch(self._on_batch)
                  .option("checkpointLocation", f"{self.root}/_checkpoint")
                  .trigger(availableNow=True)
                  .start())
@@ -222,19 +125,21 @@ class CleanStream:
         versions = [int(n) for n in list_names(self.spark, f"{self.root}/_bases") if n.isdigit()]
         return max(versions) if versions else None
 
-    def changes(self, after: int | None = None, upto: int | None = None) -> DataFrame:
-        """Committed changes to the clean table, of versions in (``after``, ``upto``]."""
-        versions = [v for v in self.committed()
-                    if (after is None or v > after) and (upto is None or v <= upto)]
-        if not versions:
-            return self.spark.createDataFrame([], CHANGE)
-        paths = [self._path("changes", v, self._attempt(v)) for v in versions]
-        return self.spark.read.schema(CHANGE).parquet(*paths)
+    def log(self, upto: int | None = None) -> DataFrame:
+        """First landed payloads as of version ``upto``: the latest base and what was committed after it."""
+        base = self.latest_base()
+        if base is not None and upto is not None and base > upto:
+            base = None
+        paths = [self._path("log", v, self._attempt(v)) for v in self.committed()
+                 if (base is None or v > base) and (upto is None or v <= upto)]
+        if base is not None:
+            paths.append(self._path("base", base, read_marker(self.spark, self._base_marker(base)).strip()))
+        return self.spark.read.schema(LOG).parquet(*paths) if paths else self.spark.createDataFrame([], LOG)
 
     def compact(self) -> int | None:
-        """Write the clean table as of the latest committed version as a new base.
+        """Write the log as of the latest committed version, without replaced rows, as a new base.
 
-        Later reads start from the base and apply only the changes committed after it.
+        Later reads start from the base and add only the rows committed after it.
         Returns the version compacted (None when nothing is committed).
         """
         versions = self.committed()
@@ -244,35 +149,20 @@ class CleanStream:
         if path_exists(self.spark, self._base_marker(version)):
             return version
         attempt = uuid.uuid4().hex
-        rows = self._net(self._as_changes(version))
+        rows = self._standing(self.log(version)).withColumn("before", F.lit(None).cast(self.log().schema["before"].dataType))
         write_parquet(rows, self._path("base", version, attempt))
         write_marker(self.spark, self._base_marker(version), attempt)
         return version
 
-    def _as_changes(self, upto: int | None = None) -> DataFrame:
-        base = self.latest_base()
-        if base is not None and (upto is None or base <= upto):
-            attempt = read_marker(self.spark, self._base_marker(base)).strip()
-            rows = self.spark.read.schema(CHANGE).parquet(self._path("base", base, attempt))
-        else:
-            base, rows = None, self.spark.createDataFrame([], CHANGE)
-        return rows.unionByName(self.changes(after=base, upto=upto))
-
-    def _net(self, changes: DataFrame) -> DataFrame:
-        """Rows whose changes sum to one, as +1 changes (each row is keyed by ``ingest_seq``)."""
-        net = (changes.groupBy("ingest_seq")
-               .agg(F.sum("sign").alias("_n"),
-                    F.max_by(F.struct("id", *[c for c in KEPT.fieldNames() if c != "ingest_seq"]), "sign")
-                    .alias("_r")))
-        return (net.where(F.col("_n") == 1)
-                .select("_r.id", F.lit(1).alias("sign"), "ingest_seq", "_r.review", "_r.rating", "_r.date",
-                        "_r.bank", "_r.source"))
+    def _standing(self, log: DataFrame) -> DataFrame:
+        """Rows of the log that no other one replaces."""
+        replaced = log.where("before is not null").select(F.col("id").alias("_id"), F.col("before.ingest_seq").alias("_seq"))
+        return log.join(replaced, F.col("id").eqNullSafe(F.col("_id")) & (F.col("ingest_seq") == F.col("_seq")), "left_anti")
 
     def clean(self) -> DataFrame:
-        """The clean table: the latest base plus the changes committed after it."""
-        rows = self._net(self._as_changes())
-        return rows.select("ingest_seq", "id", "review", "rating", ops.review_day(F.col("date")).alias("date"),
-                           "bank", "source")
+        """The clean table after everything committed so far."""
+        return self._standing(self.log()).where("complete").select(
+            "ingest_seq", "id", "review", "rating", ops.review_day(F.col("date")).alias("date"), "bank", "source")
 
     def _latest(self, name: str) -> DataFrame:
         versions = self.committed()
@@ -281,8 +171,9 @@ class CleanStream:
         return self._read(name, versions[-1])
 
     def bank_rating_counts(self) -> DataFrame:
-        return self._latest("bank_rating_counts")
+        return self._latest("tallies").groupBy("bank", "rating").agg(F.sum("reviews").alias("reviews"))
 
     def monthly_ratings(self) -> DataFrame:
-        sums = self._latest("monthly_sums")
-        return sums.select("bank", "month", "reviews", (F.col("rating_sum") / F.col("reviews")).alias("avg_rating"))
+        dated = self._latest("tallies").where("bank is not null and month is not null")
+        return (dated.groupBy("bank", "month").agg(F.sum("reviews").alias("reviews"), F.sum(F.col("rating") * F.col("reviews")).alias("_sum"))
+                .select("bank", "month", "reviews", (F.col("_sum") / F.col("reviews")).alias("avg_rating")))

@@ -8,9 +8,11 @@ import datetime as dt
 import pytest
 
 from revlens.session import fresh_work_path
-from revlens.sources.tables import STORE_REVIEWS
+from revlens.sources.tables import STORE_REVIEWS, read_table
 from revlens.streaming.alert_stream import AlertStream
+from revlens.streaming.clean_stream import CleanStream
 from revlens.streaming.first_landed import first_landed
+from revlens.streaming.incremental import IncrementalCleaner
 
 NOON = dt.datetime(2025, 3, 1, 12)
 
@@ -30,7 +32,6 @@ def landing(spark):
 
 
 def test_alert_stream_takes_small_files_together(spark, data_root, landing):
-    from revlens.sources.tables import read_table
     root, *tables = landing
     stream = AlertStream(spark, f"{root}/landing", f"{root}/job", *tables, read_table(spark, f"{data_root}/sf0.001", "sentiment_lexicon"))
     stream.run_available()
@@ -44,3 +45,12 @@ def test_first_landed_keeps_null_ids_copies_and_earlier_rows_apart(spark):
     out = first_landed(spark.createDataFrame(rows, STORE_REVIEWS), known, fresh_work_path(spark, "test", "repeats"))
     got = {(r.review_id, r.ingest_seq, r.before and r.before.mark) for r in out.collect()}
     assert got == {("late", 2, "x"), ("new", 4, None), (None, 6, "z")} and out.count() == 3
+
+
+def test_incremental_cleaner_takes_small_files_together_and_once(spark, landing):
+    root, *tables = landing
+    for _ in range(2):
+        cleaner = IncrementalCleaner(spark, f"{root}/landing", f"{root}/job", *tables)
+        cleaner.run()
+        assert cleaner.stream.committed() == [1]
+        assert sorted(r.ingest_seq for r in cleaner.clean().collect()) == [0, 1, 2, 3, 5, 7]
