@@ -54,3 +54,20 @@ def test_incremental_cleaner_takes_small_files_together_and_once(spark, landing)
         cleaner.run()
         assert cleaner.stream.committed() == [1]
         assert sorted(r.ingest_seq for r in cleaner.clean().collect()) == [0, 1, 2, 3, 5, 7]
+
+
+@pytest.fixture
+def corrected(spark, landing):
+    """The cleaning stream after a second batch whose payloads landed earlier than known ones."""
+    root, *tables = landing
+    CleanStream(spark, f"{root}/landing", f"{root}/job", *tables).run_available()
+    rows = [payload(-1, "a", None), payload(-2, "b", "bad app", 1), payload(8, "c", "late copy", 2), payload(9, "f", score=4)]
+    spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), STORE_REVIEWS).write.parquet(f"{root}/landing/b1")
+    stream = CleanStream(spark, f"{root}/landing", f"{root}/job", *tables)
+    stream.run_available()
+    assert stream.committed() == [1, 2]
+    return stream
+
+
+def test_earlier_payloads_correct_the_counts(corrected):
+    assert {tuple(r) for r in corrected.bank_rating_counts().collect()} == {("Bank A", 5, 4), ("Bank A", 1, 1), ("Bank A", 4, 1)}
