@@ -71,3 +71,10 @@ def corrected(spark, landing):
 
 def test_earlier_payloads_correct_the_counts(corrected):
     assert {tuple(r) for r in corrected.bank_rating_counts().collect()} == {("Bank A", 5, 4), ("Bank A", 1, 1), ("Bank A", 4, 1)}
+
+
+def test_earlier_payloads_correct_the_clean_table(corrected):
+    want = {("b", "bad app"), ("c", "good app"), ("d", "good app"), (None, "good app"), ("e", "good app"), ("f", "good app")}
+    assert {(r.id, r.review) for r in corrected.clean().collect()} == want
+    corrected.compact()
+    assert {(r.id, r.review) for r in corrected.clean().collect()} == want
