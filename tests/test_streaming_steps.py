@@ -78,3 +78,7 @@ def test_earlier_payloads_correct_the_clean_table(corrected):
     assert {(r.id, r.review) for r in corrected.clean().collect()} == want
     corrected.compact()
     assert {(r.id, r.review) for r in corrected.clean().collect()} == want
+
+
+def test_earlier_payloads_correct_the_months(corrected):
+    assert [tuple(r) for r in corrected.monthly_ratings().collect()] == [("Bank A", dt.date(2025, 3, 1), 6, 25 / 6)]
