@@ -82,3 +82,21 @@ def test_earlier_payloads_correct_the_clean_table(corrected):
 
 def test_earlier_payloads_correct_the_months(corrected):
     assert [tuple(r) for r in corrected.monthly_ratings().collect()] == [("Bank A", dt.date(2025, 3, 1), 6, 25 / 6)]
+
+
+def test_new_payloads_are_not_shuffled(spark, capsys):
+    """The batch is too large to broadcast, the list of its repeated ids is not."""
+    root = fresh_work_path(spark, "test", "unmoved")
+    rows = [payload(seq, f"id {seq % 1990}", f"text {seq} " * 40) for seq in range(2000)]
+    spark.createDataFrame(rows, STORE_REVIEWS).coalesce(1).write.parquet(f"{root}/batch")
+    batch = spark.read.parquet(f"{root}/batch")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        out = first_landed(batch, batch.limit(0).select("review_id", "ingest_seq"), f"{root}/repeats")
+        out.explain()
+        assert out.count() == 1990
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    anti = [line for line in capsys.readouterr().out.splitlines() if "LeftAnti" in line]
+    assert anti and all("BroadcastHashJoin" in line for line in anti)
