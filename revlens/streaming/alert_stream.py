@@ -64,6 +64,8 @@ class AlertStream:
     def _on_batch(self, payloads: DataFrame, epoch: int) -> None:
         # A repeated micro-batch starts from the same shares and sums and gives the same changes.
         firsts = first_landed(payloads, self._known(before=epoch), f"{self.root}/repeats/epoch={epoch}")
+        # Scoring takes much longer than moving the texts, and a batch may have landed in one or two files.
+        firsts = firsts.repartition(self.spark.sparkContext.defaultParallelism)
         shares = write_version(self._scored(firsts), f"{self.root}/shares/epoch={epoch}")
         signed = (shares.where("total is not null").select("bank", "date", F.lit(1).alias("reviews"), "total")
                   .unionByName(shares.where("before.total is not null")
