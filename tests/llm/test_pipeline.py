@@ -46,6 +46,14 @@ def test_which_rows_stay(spark, folder, stage):
     assert stage(spark, docs.limit(0), folder).count() == 0
 
 
+def test_texts_are_not_shuffled_to_drop_near_copies(spark, folder, capsys):
+    path = fresh_work_path(spark, "test", "near-copies")
+    spark.createDataFrame([(1, GOOD[0], "x"), (2, GOOD[0], "x"), (3, GOOD[1], "x")], SCHEMA).write.parquet(path)
+    corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(path), folder).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_shared_lines_go_and_lengths_follow(spark, folder):
     line = "a line that three documents share"
     docs = spark.createDataFrame([(i, f"{line}\nown {i}", 40) for i in range(3)] + [(None, line, 33)], "doc_id long, text string, n_chars int")
