@@ -1,7 +1,8 @@
 """Structured Streaming cleaning of payloads as they land.
 
 Payload files are read from a landing folder (oldest first), in micro-batches of limited size
-however many files they are. Of each micro-batch, the payloads that are the first landed of their
+however many files they are. The stream itself carries only the names of the files, so that each step
+of a micro-batch reads just the columns it needs. Of each micro-batch, the payloads that are the first landed of their
 review id so far get their bank and, for flagged texts, their stored translation, and are appended
 to a log. Incomplete ones are logged too, since they also decide about their id. A payload that
 landed earlier than the one known for its id names the row that it replaces.
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import clean as ops
-from revlens.sources.files import write_parquet
+from revlens.sources.files import read_files, write_parquet
 from revlens.sources.tables import STORE_REVIEWS
 from revlens.sources.warehouse import path_exists
 from revlens.streaming.first_landed import first_landed
@@ -70,16 +71,19 @@ class CleanStream:
 
     # ------------------------------------------------------------ the stream
 
-    def payloads(self) -> DataFrame:
-        return (self.spark.readStream.schema(STORE_REVIEWS)
+    def landed_files(self) -> DataFrame:
+        """Paths of the payload files as they land; the files are not opened for this."""
+        return (self.spark.readStream.format("binaryFile")
+                .schema("path string, modificationTime timestamp, length long, content binary")
                 .option("maxBytesPerTrigger", str(self.bytes_per_trigger))
                 .option("recursiveFileLookup", "true")
-                .parquet(self.landing))
+                .load(self.landing).select("path"))
 
-    def _on_batch(self, payloads: DataFrame, epoch: int) -> None:
+    def _on_batch(self, files: DataFrame, epoch: int) -> None:
         version = epoch + 1
         if path_exists(self.spark, self._commit_path(version)):
             return
+        payloads = read_files(self.spark, STORE_REVIEWS, [r.path for r in files.collect()])
         attempt = uuid.uuid4().hex
         known = self.log(upto=version - 1).select(F.col("id").alias("review_id"), "ingest_seq", "complete", "rating", "date", "bank")
         firsts = first_landed(payloads, known, self._path("repeats", version, attempt))
@@ -106,7 +110,7 @@ class CleanStream:
 
     def run_available(self, timeout_s: float | None = None) -> None:
         """Process every file landed so far, then stop (the checkpoint keeps the position)."""
-        query = (self.payloads().writeStream.foreachBatch(self._on_batch)
+        query = (self.landed_files().writeStream.foreachBatch(self._on_batch)
                  .option("checkpointLocation", f"{self.root}/_checkpoint")
                  .trigger(availableNow=True)
                  .start())

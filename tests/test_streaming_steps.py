@@ -8,7 +8,9 @@ import datetime as dt
 import pytest
 
 from revlens.session import fresh_work_path
+from revlens.sources.files import read_files
 from revlens.sources.tables import STORE_REVIEWS, read_table
+from revlens.streaming import clean_stream
 from revlens.streaming.alert_stream import AlertStream
 from revlens.streaming.clean_stream import CleanStream
 from revlens.streaming.first_landed import first_landed
@@ -84,6 +86,26 @@ def test_earlier_payloads_correct_the_months(corrected):
     assert [tuple(r) for r in corrected.monthly_ratings().collect()] == [("Bank A", dt.date(2025, 3, 1), 6, 25 / 6)]
 
 
+def test_steps_read_only_their_columns(spark, landing, monkeypatch, capsys):
+    root, *tables = landing
+
+    def explained(batch, known, repeats):
+        batch.select("review_id").explain()
+        return first_landed(batch, known, repeats)
+
+    monkeypatch.setattr(clean_stream, "first_landed", explained)
+    CleanStream(spark, f"{root}/landing", f"{root}/job", *tables).run_available()
+    assert "ReadSchema: struct<review_id:string>" in capsys.readouterr().out
+
+
+def test_file_names_may_look_like_patterns(spark):
+    root = fresh_work_path(spark, "test", "names")
+    for name in ("b[0]", "b0", "b*"):
+        spark.createDataFrame([payload(len(name), name)], STORE_REVIEWS).coalesce(1).write.parquet(f"{root}/{name}")
+    assert [r.review_id for r in read_files(spark, STORE_REVIEWS, [f"{root}/b[0]"]).collect()] == ["b[0]"]
+    assert [r.review_id for r in read_files(spark, STORE_REVIEWS, [f"{root}/b*"]).collect()] == ["b*"]
+
+
 def test_new_payloads_are_not_shuffled(spark, capsys):
     """The batch is too large to broadcast, the list of its repeated ids is not."""
     root = fresh_work_path(spark, "test", "unmoved")
