@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import clean as ops
-from revlens.sources.files import read_files, write_parquet
+from revlens.sources.files import read_files, write_parquet, write_version
 from revlens.sources.tables import STORE_REVIEWS
 from revlens.sources.warehouse import path_exists
 from revlens.streaming.first_landed import first_landed
@@ -159,8 +159,13 @@ class CleanStream:
         return version
 
     def _standing(self, log: DataFrame) -> DataFrame:
-        """Rows of the log that no other one replaces."""
-        replaced = log.where("before is not null").select(F.col("id").alias("_id"), F.col("before.ingest_seq").alias("_seq"))
+        """Rows of the log that no other one replaces.
+
+        The replaced ones are written first, so that the planner knows how few they are and leaves
+        all other rows where they are read.
+        """
+        replaced = write_version(log.where("before is not null").select(F.col("id").alias("_id"), F.col("before.ingest_seq").alias("_seq")),
+                                 f"{self.root}/replaced")
         return log.join(replaced, F.col("id").eqNullSafe(F.col("_id")) & (F.col("ingest_seq") == F.col("_seq")), "left_anti")
 
     def clean(self) -> DataFrame:

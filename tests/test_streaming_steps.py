@@ -106,6 +106,12 @@ def test_file_names_may_look_like_patterns(spark):
     assert [r.review_id for r in read_files(spark, STORE_REVIEWS, [f"{root}/b*"]).collect()] == ["b*"]
 
 
+def test_the_clean_table_is_read_without_a_shuffle(corrected, capsys):
+    corrected.clean().explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_new_payloads_are_not_shuffled(spark, capsys):
     """The batch is too large to broadcast, the list of its repeated ids is not."""
     root = fresh_work_path(spark, "test", "unmoved")
