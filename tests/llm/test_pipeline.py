@@ -46,6 +46,16 @@ def test_which_rows_stay(spark, folder, stage):
     assert stage(spark, docs.limit(0), folder).count() == 0
 
 
+def test_texts_are_neither_copied_nor_shuffled_to_judge_quality(spark, folder, capsys):
+    path = fresh_work_path(spark, "test", "judged")
+    spark.createDataFrame([(1, GOOD[0], "x"), (2, "too short", "x")], SCHEMA).write.parquet(path)
+    good = corpus_pipeline.keep_good_documents(spark, spark.read.parquet(path), folder)
+    good.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "Join" not in plan
+    assert {file.rsplit("/", 2)[-2] for file in good.inputFiles()} == {path.rsplit("/", 1)[-1]}
+
+
 def test_texts_are_not_shuffled_to_drop_near_copies(spark, folder, capsys):
     path = fresh_work_path(spark, "test", "near-copies")
     spark.createDataFrame([(1, GOOD[0], "x"), (2, GOOD[0], "x"), (3, GOOD[1], "x")], SCHEMA).write.parquet(path)
