@@ -38,6 +38,8 @@ from revlens.streaming.markers import list_names, read_marker, write_marker
 _KNOWN = "ingest_seq long, complete boolean, rating int, date timestamp_ntz, bank string"
 # The first landed payload of a review id; ``before`` is the row it replaces.
 LOG = f"id string, review string, source string, {_KNOWN}, before struct<{_KNOWN.replace(' ', ':').replace(',:', ',')}>"
+# Running counts of complete reviews.
+TALLIES = "bank string, rating int, month date, reviews long"
 
 # Micro-batches are cut at this size of their files.
 BYTES_PER_TRIGGER = 1 << 30
@@ -85,28 +87,25 @@ class CleanStream:
             return
         payloads = read_files(self.spark, STORE_REVIEWS, [r.path for r in files.collect()])
         attempt = uuid.uuid4().hex
-        known = self.log(upto=version - 1).select(F.col("id").alias("review_id"), "ingest_seq", "complete", "rating", "date", "bank")
+        known = self.log(upto=version - 1).selectExpr("id as review_id", "ingest_seq", "complete", "rating", "date", "bank")
         firsts = first_landed(payloads, known, self._path("repeats", version, attempt))
         rows = ops.translate_each(ops.with_bank(firsts, self.bank_apps), self.translations, "content")
         written = write_parquet(rows.select(
-            F.col("review_id").alias("id"), F.col("content").alias("review"), "source", "ingest_seq",
-            F.expr("content is not null and score is not null").alias("complete"), F.col("score").alias("rating"),
-            F.col("at").alias("date"), "bank",
-            F.when(F.col("before").isNotNull(), F.struct(*[f"before.{c}" for c in ("ingest_seq", "complete", "rating", "date", "bank")]))
-            .alias("before")), self._path("log", version, attempt))
-        month = lambda date: F.trunc(date, "month").alias("month")
-        tallies = (written.where("complete").select("bank", "rating", month("date"), F.lit(1).alias("reviews"))
-                   .unionByName(written.where("before.complete")
-                                .select("before.bank", "before.rating", month("before.date"), F.lit(-1).alias("reviews"))))
+            F.expr("review_id as id"), F.expr("content as review"), "source", "ingest_seq",
+            F.expr("content is not null and score is not null as complete"), F.expr("score as rating"), F.expr("at as date"), "bank",
+            F.col("before").dropFields("review_id").alias("before")), self._path("log", version, attempt))
+        tallies = (written.where("complete").selectExpr("bank", "rating", "trunc(date, 'month') as month", "1L as reviews")
+                   .union(written.where("before.complete")
+                          .selectExpr("before.bank", "before.rating", "trunc(before.date, 'month')", "-1L")))
         prev = max((v for v in self.committed() if v < version), default=None)
         if prev is not None:
-            tallies = self._read("tallies", prev).unionByName(tallies)
+            tallies = self._tallies(prev).union(tallies)
         write_parquet(tallies.groupBy("bank", "rating", "month").agg(F.sum("reviews").alias("reviews")).where("reviews != 0"),
                       self._path("tallies", version, attempt))
         write_marker(self.spark, self._commit_path(version), attempt)
 
-    def _read(self, name: str, version: int) -> DataFrame:
-        return self.spark.read.parquet(self._path(name, version, self._attempt(version)))
+    def _tallies(self, version: int) -> DataFrame:
+        return self.spark.read.schema(TALLIES).parquet(self._path("tallies", version, self._attempt(version)))
 
     def run_available(self, timeout_s: float | None = None) -> None:
         """Process every file landed so far, then stop (the checkpoint keeps the position)."""
@@ -173,16 +172,16 @@ class CleanStream:
         return self._standing(self.log()).where("complete").select(
             "ingest_seq", "id", "review", "rating", ops.review_day(F.col("date")).alias("date"), "bank", "source")
 
-    def _latest(self, name: str) -> DataFrame:
+    def _latest_tallies(self) -> DataFrame:
         versions = self.committed()
         if not versions:
             raise ValueError("nothing has been processed yet")
-        return self._read(name, versions[-1])
+        return self._tallies(versions[-1])
 
     def bank_rating_counts(self) -> DataFrame:
-        return self._latest("tallies").groupBy("bank", "rating").agg(F.sum("reviews").alias("reviews"))
+        return self._latest_tallies().groupBy("bank", "rating").agg(F.sum("reviews").alias("reviews"))
 
     def monthly_ratings(self) -> DataFrame:
-        dated = self._latest("tallies").where("bank is not null and month is not null")
+        dated = self._latest_tallies().where("bank is not null and month is not null")
         return (dated.groupBy("bank", "month").agg(F.sum("reviews").alias("reviews"), F.sum(F.col("rating") * F.col("reviews")).alias("_sum"))
                 .select("bank", "month", "reviews", (F.col("_sum") / F.col("reviews")).alias("avg_rating")))

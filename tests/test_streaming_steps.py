@@ -49,6 +49,15 @@ def test_first_landed_keeps_null_ids_copies_and_earlier_rows_apart(spark):
     assert got == {("late", 2, "x"), ("new", 4, None), (None, 6, "z")} and out.count() == 3
 
 
+def test_repeated_ids_are_settled_in_one_aggregation(spark, capsys):
+    """New and known rows of an id meet in one group, so no join of their own brings them together."""
+    known = spark.createDataFrame([("a", 9)], "review_id string, ingest_seq long")
+    batch = spark.createDataFrame([payload(1, "a"), payload(2, "b")], STORE_REVIEWS)
+    first_landed(batch, known, fresh_work_path(spark, "test", "repeats")).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and all("LeftSemi" in line or "LeftAnti" in line for line in joins)
+
+
 def test_incremental_cleaner_takes_small_files_together_and_once(spark, landing):
     root, *tables = landing
     for _ in range(2):
